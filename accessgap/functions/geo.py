@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Planar distance factors of the study: kilometres per degree of latitude and
@@ -100,25 +100,51 @@ class TransverseMercator:
         origin_arc = rectifying_radius * xi0
         return rectifying_radius, origin_arc, beta, delta
 
-    def to_lonlat(self, x: str | Column, y: str | Column) -> tuple[Column, Column]:
-        """Grid easting/northing in metres to (lon, lat) in degrees."""
+    def add_lonlat(
+        self, df: DataFrame, x: str, y: str, lon: str = "lon", lat: str = "lat"
+    ) -> DataFrame:
+        """Append ``lon``/``lat`` in degrees for grid easting ``x``/northing ``y`` in metres.
+
+        Built as a chain of narrow projections, each series term computed
+        once, so the generated code stays small.
+        """
         radius, origin_arc, beta, delta = self._coefficients()
         k_a = self.scale * radius
-        xi = (_col(y) - F.lit(self.false_northing_m) + F.lit(self.scale * origin_arc)) / F.lit(k_a)
-        eta = (_col(x) - F.lit(self.false_easting_m)) / F.lit(k_a)
+        tmp = []
+
+        def put(frame: DataFrame, name: str, value: Column) -> DataFrame:
+            tmp.append(name)
+            return frame.withColumn(name, value)
+
+        out = put(
+            df,
+            "_tm_xi",
+            (_col(y) - F.lit(self.false_northing_m) + F.lit(self.scale * origin_arc)) / F.lit(k_a),
+        )
+        out = put(out, "_tm_eta", (_col(x) - F.lit(self.false_easting_m)) / F.lit(k_a))
+        xi, eta = F.col("_tm_xi"), F.col("_tm_eta")
+        for j in range(1, len(beta) + 1):
+            out = put(out, f"_tm_s{j}", F.sin(xi * (2 * j)))
+            out = put(out, f"_tm_c{j}", F.cos(xi * (2 * j)))
+            out = put(out, f"_tm_sh{j}", F.sinh(eta * (2 * j)))
+            out = put(out, f"_tm_ch{j}", F.cosh(eta * (2 * j)))
         xi_p = xi
         eta_p = eta
         for j, b in enumerate(beta, start=1):
-            xi_p = xi_p - F.lit(b) * F.sin(xi * (2 * j)) * F.cosh(eta * (2 * j))
-            eta_p = eta_p - F.lit(b) * F.cos(xi * (2 * j)) * F.sinh(eta * (2 * j))
-        chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
-        phi = chi
+            xi_p = xi_p - F.lit(b) * F.col(f"_tm_s{j}") * F.col(f"_tm_ch{j}")
+            eta_p = eta_p - F.lit(b) * F.col(f"_tm_c{j}") * F.col(f"_tm_sh{j}")
+        out = put(out, "_tm_xip", xi_p)
+        out = put(out, "_tm_etap", eta_p)
+        out = put(out, "_tm_chi", F.asin(F.sin(F.col("_tm_xip")) / F.cosh(F.col("_tm_etap"))))
+        phi = F.col("_tm_chi")
         for j, d in enumerate(delta, start=1):
-            phi = phi + F.lit(d) * F.sin(chi * (2 * j))
-        lam = F.atan2(F.sinh(eta_p), F.cos(xi_p))
-        lon = F.lit(self.origin_lon_deg) + F.degrees(lam)
-        lat = F.degrees(phi)
-        return lon, lat
+            phi = phi + F.lit(d) * F.sin(F.col("_tm_chi") * (2 * j))
+        out = out.withColumn(
+            lon,
+            F.lit(self.origin_lon_deg)
+            + F.degrees(F.atan2(F.sinh(F.col("_tm_etap")), F.cos(F.col("_tm_xip")))),
+        ).withColumn(lat, F.degrees(phi))
+        return out.drop(*tmp)
 
 
 # The metre grid of the zone table (EPSG:5181): GRS80 ellipsoid, origin
@@ -134,8 +160,13 @@ KOREA_CENTRAL_GRID = TransverseMercator(
 )
 
 
-def grid_to_lonlat(
-    x: str | Column, y: str | Column, grid: TransverseMercator = KOREA_CENTRAL_GRID
-) -> tuple[Column, Column]:
-    """Reproject metre-grid points to longitude and latitude in degrees."""
-    return grid.to_lonlat(x, y)
+def add_grid_lonlat(
+    df: DataFrame,
+    x: str = "x",
+    y: str = "y",
+    lon: str = "lon",
+    lat: str = "lat",
+    grid: TransverseMercator = KOREA_CENTRAL_GRID,
+) -> DataFrame:
+    """Append longitude and latitude in degrees reprojected from metre-grid points."""
+    return grid.add_lonlat(df, x, y, lon, lat)

@@ -79,6 +79,7 @@ def nearest_neighbours(
     km_per_deg_lon: float = KM_PER_DEG_LON,
     base_cell_km: float | None = None,
     strategy: str = "auto",
+    targets_valid: bool = False,
 ) -> DataFrame:
     """For each point, the nearest target (ties: smaller ``target_id``).
 
@@ -88,7 +89,10 @@ def nearest_neighbours(
     targets give no rows.
 
     ``strategy`` is ``"auto"`` (broadcast small target tables, grid
-    otherwise), ``"broadcast"`` or ``"grid"``.
+    otherwise), ``"broadcast"`` or ``"grid"``.  ``targets_valid`` skips the
+    target coordinate check for targets known to be finite, such as
+    reprojected points, whose long expressions the check would otherwise
+    repeat.
     """
     spark = points.sparkSession
     pts = points.where(valid_point(point_lon, point_lat)).select(
@@ -96,7 +100,8 @@ def nearest_neighbours(
         F.col(point_lon).alias("_lon"),
         F.col(point_lat).alias("_lat"),
     )
-    tgt = targets.where(valid_point(target_lon, target_lat)).select(
+    checked = targets if targets_valid else targets.where(valid_point(target_lon, target_lat))
+    tgt = checked.select(
         F.col(target_id).alias("_tid"),
         F.col(target_lon).alias("_tlon"),
         F.col(target_lat).alias("_tlat"),
@@ -206,6 +211,7 @@ def all_pairs(
     target_lon: str = "lon",
     target_lat: str = "lat",
     distance_col: str = "distance_km",
+    targets_valid: bool = False,
 ) -> DataFrame:
     """Every valid point with every valid target and their planar distance.
 
@@ -216,7 +222,8 @@ def all_pairs(
     pts = points.where(valid_point(point_lon, point_lat)).select(
         F.col(point_id).alias("_pid"), F.col(point_lon).alias("_lon"), F.col(point_lat).alias("_lat")
     )
-    tgt = targets.where(valid_point(target_lon, target_lat)).select(
+    checked = targets if targets_valid else targets.where(valid_point(target_lon, target_lat))
+    tgt = checked.select(
         F.col(target_id).alias("_tid"), F.col(target_lon).alias("_tlon"), F.col(target_lat).alias("_tlat")
     )
     return pts.crossJoin(tgt).select(

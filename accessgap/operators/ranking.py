@@ -153,7 +153,13 @@ def average_rank(df: DataFrame, col: str, out: str, n_rows: int) -> DataFrame:
 
 
 def ordinal_rank(
-    df: DataFrame, score: str, tie_key: str, out: str = "rank", *, descending: bool = True
+    df: DataFrame,
+    score: str,
+    tie_key: str,
+    out: str = "rank",
+    *,
+    descending: bool = True,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Add ``out``: 1-based position by ``score`` (descending by default), ties by ``tie_key``.
 
@@ -163,7 +169,7 @@ def ordinal_rank(
     key = F.col(score)
     tagged = df.withColumn("_k1", -key if descending else key)
     keys = tagged.select("_k1", F.col(tie_key).alias("_k2")).withColumn("_one", F.lit(1))
-    ranked = rows_below(keys, ["_k1", "_k2"], "_one", "_below")
+    ranked = rows_below(keys, ["_k1", "_k2"], "_one", "_below", n_values=n_rows)
     return (
         tagged.join(ranked.select("_k1", "_k2", "_below"), (tagged["_k1"].eqNullSafe(ranked["_k1"])) & (tagged[tie_key] == ranked["_k2"]))
         .withColumn(out, F.col("_below") + F.lit(1))

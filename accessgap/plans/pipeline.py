@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from accessgap.functions.geo import grid_to_lonlat, valid_point
+from accessgap.functions.geo import add_grid_lonlat, valid_point
 from accessgap.functions.numeric import (
     DEFAULT_WEIGHTS,
     lenient_double,
@@ -124,8 +124,7 @@ def parse_zone_points(zones: DataFrame, x_text: str, y_text: str) -> DataFrame:
 
 def add_lonlat(df: DataFrame, x: str = "x", y: str = "y") -> DataFrame:
     """Append ``lon`` and ``lat`` reprojected from the metre grid."""
-    lon, lat = grid_to_lonlat(F.col(x), F.col(y))
-    return df.withColumn("lon", lon).withColumn("lat", lat)
+    return add_grid_lonlat(df, x, y)
 
 
 def reproject_zone_table(zones: DataFrame) -> DataFrame:
@@ -135,7 +134,11 @@ def reproject_zone_table(zones: DataFrame) -> DataFrame:
 
 
 def zone_lonlat(zone_pop: DataFrame) -> DataFrame:
-    """Zone population rows with usable points, reprojected to lon/lat."""
+    """Zone population rows with usable points, reprojected to lon/lat.
+
+    Finite metre coordinates always give finite degrees, so the result needs
+    no further coordinate check.
+    """
     parsed = parse_zone_points(zone_pop, "x_text", "y_text")
     return add_lonlat(
         parsed.select("zone_code", "zone_name", "x", "y", "area_m2", "total_population")
@@ -158,6 +161,7 @@ def nearest_zone_of(points: DataFrame, zones_ll: DataFrame) -> DataFrame:
         target_id="zone_code",
         carry=("zone_name", "total_population"),
         distance_col="zone_distance_km",
+        targets_valid=True,
     )
     return nz.withColumnRenamed("total_population", "zone_population")
 
