@@ -409,3 +409,35 @@ def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_station_of(
         _all_stops_points(spark, data_dir), _raw(spark, data_dir, tb.RAIL_STATIONS)
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views
+# under their own names; tests compare each query with its statement.
+
+_HOUR_SUM = " + ".join(f"HR_{h}_GET_{side}_NOPE" for h in range(24) for side in ("ON", "OFF"))
+
+STOP_DEMAND_SQL = f"""
+WITH s AS (
+  SELECT NODE_ID AS stop_id, STOPS_NO AS stop_no, STOPS_NM AS stop_name, XCRD AS lon, YCRD AS lat
+  FROM (SELECT *, row_number() OVER (PARTITION BY NODE_ID
+                   ORDER BY STOPS_NO NULLS FIRST, STOPS_NM NULLS FIRST, XCRD NULLS FIRST,
+                            YCRD NULLS FIRST, STOPS_TYPE NULLS FIRST) AS rn
+        FROM bus_stops WHERE NODE_ID IS NOT NULL)
+  WHERE rn = 1
+), d AS (
+  SELECT STOPS_ID AS stop_id, CAST(SUM({_HOUR_SUM}) AS BIGINT) AS total_passengers
+  FROM bus_ridership GROUP BY STOPS_ID
+)
+SELECT s.stop_id, s.stop_no, s.stop_name, s.lon, s.lat, d.total_passengers
+FROM s JOIN d ON s.stop_id = d.stop_id
+"""
+
+ZONE_POPULATION_SQL = """
+SELECT z.ADSTRD_CD AS zone_code, z.ADSTRD_NM AS zone_name, z.XCNTS_VALUE AS x_text,
+       z.YDNTS_VALUE AS y_text, z.RELM_AR AS area_m2, p.total_population
+FROM admin_zones z
+JOIN (SELECT ADSTRD_CODE_SE, CAST(SUM(TOT_LVPOP_CO) AS DECIMAL(28, 4)) AS total_population
+      FROM living_population GROUP BY ADSTRD_CODE_SE) p
+  ON z.ADSTRD_CD = p.ADSTRD_CODE_SE
+"""
