@@ -143,16 +143,17 @@ def nearest_neighbours(
         )
         return empty.select(*out_cols)
 
-    # Solve each distinct coordinate once.
+    # Solve each distinct coordinate once.  Every level's results and the
+    # points still open are checkpointed, which keeps each level's plan
+    # small and lets a lost executor recompute one level, not the loop.
     locs = pts.select("_lon", "_lat").distinct()
-    locs = locs.withColumn("_x", F.col("_lon") * F.lit(km_per_deg_lon)).withColumn(
-        "_y", F.col("_lat") * F.lit(km_per_deg_lat)
+    pending = (
+        locs.withColumn("_x", F.col("_lon") * F.lit(km_per_deg_lon))
+        .withColumn("_y", F.col("_lat") * F.lit(km_per_deg_lat))
+        .checkpoint()
     )
-    locs = locs.persist()
-    pending = locs
     remaining = pending.count()
     settled: list[DataFrame] = []
-    held: list[DataFrame] = [locs]
     while remaining > 0:
         size = cell_km
         near = pending.select(
@@ -185,11 +186,9 @@ def nearest_neighbours(
             .agg(F.min_by(best_struct, F.struct("_d", "_tid")).alias("_b"))
             .select("_lon", "_lat", "_b.*")
         )
-        done = best.where(F.col("_d") <= F.lit(size * (1.0 - _SAFETY))).persist()
-        held.append(done)
+        done = best.where(F.col("_d") <= F.lit(size * (1.0 - _SAFETY))).checkpoint()
         settled.append(done)
-        pending = pending.join(done.select("_lon", "_lat"), ["_lon", "_lat"], "left_anti").persist()
-        held.append(pending)
+        pending = pending.join(done.select("_lon", "_lat"), ["_lon", "_lat"], "left_anti").checkpoint()
         remaining = pending.count()
         cell_km = size * 4.0
 

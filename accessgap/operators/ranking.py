@@ -45,7 +45,7 @@ def rows_below(
     weight: str,
     out: str = "below",
     *,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_bucket: int | None = None,
     n_values: int | None = None,
 ) -> DataFrame:
     """Add ``out``: the total ``weight`` of all rows whose key sorts before this one.
@@ -53,6 +53,7 @@ def rows_below(
     ``values`` holds distinct keys (ascending order, NULLs first) and a
     non-negative weight per key.
     """
+    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     n = values.count() if n_values is None else n_values
     order = [F.col(k).asc_nulls_first() for k in keys]
     if n <= rows_per_bucket:

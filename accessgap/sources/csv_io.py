@@ -23,8 +23,17 @@ _COMMON = {
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
 }
+# A quoted empty field is read as this marker and turned back into "" after
+# parsing, since the reader would otherwise take it for NULL.
+_EMPTY_MARK = "\u0000empty\u0000"
 WRITE_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": '""'}
-READ_OPTIONS = {**_COMMON, "nullValue": "", "emptyValue": "", "multiLine": "true", "mode": "PERMISSIVE"}
+READ_OPTIONS = {
+    **_COMMON,
+    "nullValue": "",
+    "emptyValue": _EMPTY_MARK,
+    "multiLine": "true",
+    "mode": "PERMISSIVE",
+}
 
 
 def write_csv_parts(df: DataFrame, path: str, sort_by: list[str] | None = None) -> None:
@@ -50,6 +59,7 @@ def export_single_csv(
 
 
 def _parse(c: Column, dtype: T.DataType) -> Column:
+    c = F.when(c == F.lit(_EMPTY_MARK), F.lit("")).otherwise(c)
     if isinstance(dtype, T.StringType):
         return c
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType)):

@@ -30,6 +30,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[4]")
         .appName("accessgap-tests")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
