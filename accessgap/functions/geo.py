@@ -110,41 +110,35 @@ class TransverseMercator:
         """
         radius, origin_arc, beta, delta = self._coefficients()
         k_a = self.scale * radius
-        tmp = []
-
-        def put(frame: DataFrame, name: str, value: Column) -> DataFrame:
-            tmp.append(name)
-            return frame.withColumn(name, value)
-
-        out = put(
-            df,
-            "_tm_xi",
-            (_col(y) - F.lit(self.false_northing_m) + F.lit(self.scale * origin_arc)) / F.lit(k_a),
-        )
-        out = put(out, "_tm_eta", (_col(x) - F.lit(self.false_easting_m)) / F.lit(k_a))
+        xi = (_col(y) - F.lit(self.false_northing_m) + F.lit(self.scale * origin_arc)) / F.lit(k_a)
+        eta = (_col(x) - F.lit(self.false_easting_m)) / F.lit(k_a)
+        out = df.withColumns({"_tm_xi": xi, "_tm_eta": eta})
         xi, eta = F.col("_tm_xi"), F.col("_tm_eta")
+        terms = {}
         for j in range(1, len(beta) + 1):
-            out = put(out, f"_tm_s{j}", F.sin(xi * (2 * j)))
-            out = put(out, f"_tm_c{j}", F.cos(xi * (2 * j)))
-            out = put(out, f"_tm_sh{j}", F.sinh(eta * (2 * j)))
-            out = put(out, f"_tm_ch{j}", F.cosh(eta * (2 * j)))
-        xi_p = xi
-        eta_p = eta
+            terms[f"_tm_s{j}"] = F.sin(xi * (2 * j))
+            terms[f"_tm_c{j}"] = F.cos(xi * (2 * j))
+            terms[f"_tm_sh{j}"] = F.sinh(eta * (2 * j))
+            terms[f"_tm_ch{j}"] = F.cosh(eta * (2 * j))
+        out = out.withColumns(terms)
+        xi_p, eta_p = xi, eta
         for j, b in enumerate(beta, start=1):
             xi_p = xi_p - F.lit(b) * F.col(f"_tm_s{j}") * F.col(f"_tm_ch{j}")
             eta_p = eta_p - F.lit(b) * F.col(f"_tm_c{j}") * F.col(f"_tm_sh{j}")
-        out = put(out, "_tm_xip", xi_p)
-        out = put(out, "_tm_etap", eta_p)
-        out = put(out, "_tm_chi", F.asin(F.sin(F.col("_tm_xip")) / F.cosh(F.col("_tm_etap"))))
-        phi = F.col("_tm_chi")
+        out = out.withColumns({"_tm_xip": xi_p, "_tm_etap": eta_p})
+        xi_p, eta_p = F.col("_tm_xip"), F.col("_tm_etap")
+        out = out.withColumns(
+            {
+                "_tm_chi": F.asin(F.sin(xi_p) / F.cosh(eta_p)),
+                lon: F.lit(self.origin_lon_deg) + F.degrees(F.atan2(F.sinh(eta_p), F.cos(xi_p))),
+            }
+        )
+        chi = F.col("_tm_chi")
+        phi = chi
         for j, d in enumerate(delta, start=1):
-            phi = phi + F.lit(d) * F.sin(F.col("_tm_chi") * (2 * j))
-        out = out.withColumn(
-            lon,
-            F.lit(self.origin_lon_deg)
-            + F.degrees(F.atan2(F.sinh(F.col("_tm_etap")), F.cos(F.col("_tm_xip")))),
-        ).withColumn(lat, F.degrees(phi))
-        return out.drop(*tmp)
+            phi = phi + F.lit(d) * F.sin(chi * (2 * j))
+        out = out.withColumn(lat, F.degrees(phi))
+        return out.drop(*[c for c in out.columns if c.startswith("_tm_")])
 
 
 # The metre grid of the zone table (EPSG:5181): GRS80 ellipsoid, origin
