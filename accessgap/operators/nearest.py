@@ -40,7 +40,7 @@ _PROBE_CELL_KM = 2.0
 # Unsettled points at or below this count are broadcast to the targets.
 _BROADCAST_POINTS = 100_000
 # Target tables at or below this many rows are broadcast whole.
-BROADCAST_TARGETS = 4096
+BROADCAST_TARGETS = 1024
 
 
 def _cell(v, size_km: float):
@@ -107,10 +107,6 @@ def nearest_neighbours(
         F.col(target_lat).alias("_tlat"),
         *[F.col(c).alias(f"_c_{i}") for i, c in enumerate(carry)],
     )
-    tgt_xy = tgt.withColumn("_x", F.col("_tlon") * F.lit(km_per_deg_lon)).withColumn(
-        "_y", F.col("_tlat") * F.lit(km_per_deg_lat)
-    )
-
     out_cols = [
         F.col("_pid").alias(point_id),
         F.col("_tid").alias(target_id),
@@ -119,6 +115,8 @@ def nearest_neighbours(
     ]
     best_struct = F.struct("_tid", *[f"_c_{i}" for i in range(len(carry))], "_d")
     if strategy == "auto":
+        # The count that checks the size also fills the cache the join reads.
+        tgt = tgt.persist()
         strategy = "broadcast" if tgt.count() <= BROADCAST_TARGETS else "grid"
     if strategy == "broadcast":
         pairs = pts.crossJoin(F.broadcast(tgt)).withColumn(
@@ -130,6 +128,9 @@ def nearest_neighbours(
         )
         return best.select("_pid", "_b.*").select(*out_cols)
 
+    tgt_xy = tgt.withColumn("_x", F.col("_tlon") * F.lit(km_per_deg_lon)).withColumn(
+        "_y", F.col("_tlat") * F.lit(km_per_deg_lat)
+    )
     cell_km = base_cell_km or _base_cell_km(tgt_xy)
     if cell_km is None:
         empty = pts.limit(0).select(
