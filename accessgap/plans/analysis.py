@@ -30,6 +30,8 @@ from accessgap.workspace import job_dir
 # Scenario tables larger than this are rejected: each scenario is one
 # ranking pass.
 MAX_SCENARIOS = 1000
+# Inputs up to this many rows are ranked per scenario with one window.
+WINDOW_ROWS = 100_000
 
 REPORT_REQUIRED = ("lon", "lat", "total_passengers", "distance_km", "robust_score")
 
@@ -146,11 +148,13 @@ def rank_scenarios(
     ``scenarios`` holds scenario_id, w_pop, w_on and w_dist, applied as
     given.  For each scenario, stops are ordered by dynamic_score descending
     (ties: smaller stop_id) and the first ``k`` kept (all when ``k`` is None).
-    Each scenario is a top-k pass over the stops, so no stop-by-scenario
-    product is formed.
+    Each scenario is one pass over the stops, so no stop-by-scenario product
+    is formed: a top-k pass when ``k`` is set; otherwise a window over a
+    small input, or the distributed ordinal rank over a large one.
     """
     base = select_zones(scored, zones).select("stop_id", "p_norm", "b_norm", "d_norm").persist()
     order = [F.col("dynamic_score").desc(), F.col("stop_id").asc()]
+    n_rows = base.count() if k is None else None
     parts = []
     for sid, w_pop, w_on, w_dist in _scenario_rows(scenarios):
         scored_s = base.select(
@@ -160,22 +164,21 @@ def rank_scenarios(
         )
         if k is not None:
             scored_s = scored_s.orderBy(*order).limit(k)
+        elif n_rows > WINDOW_ROWS:
+            scored_s = ordinal_rank(scored_s, "dynamic_score", "stop_id", "rank", n_rows=n_rows)
         parts.append(scored_s)
     if not parts:
-        empty = scored.sparkSession.createDataFrame(
+        return scored.sparkSession.createDataFrame(
             [], "scenario_id int, rank int, stop_id string, dynamic_score double"
         )
-        return empty
     allp = parts[0]
     for p in parts[1:]:
         allp = allp.unionByName(p)
-    w = Window.partitionBy("scenario_id").orderBy(*order)
-    return allp.select(
-        "scenario_id",
-        F.row_number().over(w).cast("int").alias("rank"),
-        "stop_id",
-        "dynamic_score",
-    )
+    if k is None and n_rows > WINDOW_ROWS:
+        rank = F.col("rank")
+    else:
+        rank = F.row_number().over(Window.partitionBy("scenario_id").orderBy(*order))
+    return allp.select("scenario_id", rank.cast("int").alias("rank"), "stop_id", "dynamic_score")
 
 
 def dashboard_view(

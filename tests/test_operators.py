@@ -278,3 +278,24 @@ def test_single_file_export_with_bom(spark):
     assert raw.startswith(b"\xef\xbb\xbfrank,name")
     schema = T.StructType([T.StructField("rank", T.IntegerType()), T.StructField("name", T.StringType())])
     assert [tuple(r) for r in read_csv_named(spark, path, schema).collect()] == [(1, "a"), (2, "b")]
+
+
+def test_scenario_ranking_paths_agree(spark, monkeypatch):
+    from accessgap.plans import analysis
+
+    rnd = random.Random(8)
+    rows = [(f"s{i:04d}", rnd.random(), rnd.random(), rnd.choice([0.5, rnd.random()])) for i in range(300)]
+    df = spark.createDataFrame(rows, "stop_id string, p_norm double, b_norm double, d_norm double")
+    sc = spark.createDataFrame([(1, 0.3, 0.4, 0.3), (2, 0.0, 0.0, 1.0)], "scenario_id int, w_pop double, w_on double, w_dist double")
+    windowed = sorted(tuple(r) for r in analysis.rank_scenarios(df, sc).collect())
+    monkeypatch.setattr(analysis, "WINDOW_ROWS", 10)
+    distributed = sorted(tuple(r) for r in analysis.rank_scenarios(df, sc).collect())
+    assert windowed == distributed
+    for sid, w in ((1, (0.3, 0.4, 0.3)), (2, (0.0, 0.0, 1.0))):
+        order = sorted(rows, key=lambda r: (-(w[0] * r[1] + w[1] * r[2] + w[2] * r[3]), r[0]))
+        got = [r[2] for r in windowed if r[0] == sid]
+        assert got == [r[0] for r in order]
+    top = analysis.rank_scenarios(df, sc, k=5).collect()
+    assert len(top) == 10 and max(r["rank"] for r in top) == 5
+    with pytest.raises(ValueError):
+        analysis.rank_scenarios(df, spark.createDataFrame([(1, -0.1, 0.5, 0.6)], "scenario_id int, w_pop double, w_on double, w_dist double"))
