@@ -58,3 +58,8 @@ def land_all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per service and period: fetches, failures, repeats, records landed, proper end."""
     return pg.fetch_audit(_pages(spark, data_dir))
+
+
+def crawl_followup_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Requests still owed by the crawl: failed starts and data that has not ended."""
+    return pg.followup_requests(_pages(spark, data_dir))

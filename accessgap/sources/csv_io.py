@@ -101,3 +101,14 @@ def read_csv_named(spark: SparkSession, path: str, schema: T.StructType) -> Data
     if missing:
         raise ValueError(f"columns missing from {path}: {missing}")
     return raw.select(*[_parse(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields])
+
+
+def register_csv_view(spark: SparkSession, name: str, path: str, schema: T.StructType) -> DataFrame:
+    """Define (or replace) temp view ``name`` over a CSV folder, columns by position.
+
+    Header lines are skipped, quoted values stay intact and numbers are
+    parsed leniently into the schema's types.
+    """
+    df = read_csv_typed(spark, path, schema)
+    df.createOrReplaceTempView(name)
+    return df

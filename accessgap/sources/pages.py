@@ -332,3 +332,44 @@ def fetch_audit(pages: DataFrame) -> DataFrame:
             F.coalesce("ended", F.lit(False)).alias("ended"),
         )
     )
+
+
+def followup_requests(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Requests a follow-up crawl still has to make, per the paging rules.
+
+    'never_succeeded': a start before the end of the data whose every fetch
+    failed.  'not_ended': the next start after the last page read, for a
+    service and period whose data has not reached an end page (and that is
+    below the cap).  Columns: service, period, start_idx, end_idx, reason.
+    """
+    meta = page_metadata(pages).where("known")
+    accepted, ends, missing = page_choice(meta)
+    failed = missing.select(
+        "service",
+        "_pkey",
+        "start_idx",
+        F.lit("never_succeeded").alias("reason"),
+    )
+    caps = meta.select("service", "cap").distinct()
+    last = accepted.groupBy("service", "_pkey").agg(F.max("start_idx").alias("last_start"))
+    open_groups = (
+        ends.where(F.col("stop_at").isNull() & F.col("last_at").isNull())
+        .join(last, ["service", "_pkey"])
+        .join(caps, "service")
+        .select(
+            "service",
+            "_pkey",
+            (F.col("last_start") + F.lit(page_size)).cast("int").alias("start_idx"),
+            "cap",
+        )
+        .where(F.col("cap").isNull() | (F.col("start_idx") < F.col("cap")))
+        .select("service", "_pkey", "start_idx", F.lit("not_ended").alias("reason"))
+    )
+    both = failed.unionByName(open_groups)
+    return both.select(
+        "service",
+        F.when(F.col("_pkey") == "", F.lit(None).cast("string")).otherwise(F.col("_pkey")).alias("period"),
+        F.col("start_idx").cast("int").alias("start_idx"),
+        (F.col("start_idx") + F.lit(page_size - 1)).cast("int").alias("end_idx"),
+        "reason",
+    )

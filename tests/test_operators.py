@@ -299,3 +299,14 @@ def test_scenario_ranking_paths_agree(spark, monkeypatch):
     assert len(top) == 10 and max(r["rank"] for r in top) == 5
     with pytest.raises(ValueError):
         analysis.rank_scenarios(df, spark.createDataFrame([(1, -0.1, 0.5, 0.6)], "scenario_id int, w_pop double, w_on double, w_dist double"))
+
+
+def test_csv_view_binds_columns_by_position(spark):
+    from accessgap.sources.csv_io import register_csv_view
+
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "part-0.csv"), "w", encoding="utf-8") as f:
+        f.write("a,b,c,d,e\n00007,\"x, y\",1.25,12.0,\n")
+    register_csv_view(spark, "typed_view_test", folder, ROUND_TRIP_SCHEMA)
+    row = spark.sql("SELECT * FROM typed_view_test").collect()[0]
+    assert tuple(row) == ("00007", "x, y", 1.25, 12, None)

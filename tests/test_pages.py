@@ -220,3 +220,21 @@ def test_records_keep_text_and_null(spark):
     assert got[0]["BLDN_ID"] == "007"
     assert got[0]["LAT"] is None and got[0]["LOT"] is None
     assert got[0]["BLDN_NM"] is None
+
+
+def test_followup_requests(spark):
+    rid, stops = pg.RIDERSHIP_SERVICE, pg.STOPS_SERVICE
+    pages = [
+        _page(1, rid, "202505", 1, 200, _body(rid, 1000), 0),
+        _page(2, rid, "202505", 1001, 500, "<html>down</html>", 1),
+        _page(3, rid, "202505", 2001, 200, _body(rid, 3), 2),
+        _page(4, rid, "202506", 1, 200, _body(rid, 1000), 3),
+        _page(5, stops, None, 1, 200, _body(stops, 1000), 4),
+        _page(6, stops, None, 1001, 200, END, 5),
+    ]
+    df = spark.createDataFrame(pages, SCHEMA)
+    got = sorted(tuple(r) for r in pg.followup_requests(df).collect())
+    assert got == [
+        (rid, "202505", 1001, 2000, "never_succeeded"),
+        (rid, "202506", 1001, 2000, "not_ended"),
+    ]
