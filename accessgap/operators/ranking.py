@@ -23,6 +23,8 @@ ROWS_PER_BUCKET = 2_000_000
 SAMPLES_PER_BUCKET = 64
 # Distinct values small enough to broadcast back to the rows.
 BROADCAST_VALUES = 1_000_000
+# Row counts small enough to rank in a single task with a plain window.
+SINGLE_TASK_ROWS = 200_000
 
 
 def _bucket_expr(df: DataFrame, keys: list[str], bounds: list[tuple]) -> Column:
@@ -128,6 +130,26 @@ def attach_values(rows: DataFrame, table: DataFrame, col: str, n_values: int) ->
     return rows.join(right, rows[col].eqNullSafe(right["_v"])).drop("_v")
 
 
+def add_norms(df: DataFrame, cols: dict[str, str], n_rows: int) -> DataFrame:
+    """Add a percent-rank norm for each ``{column: output}`` over ``n_rows`` rows.
+
+    Up to ``SINGLE_TASK_ROWS`` rows, one task applies ``percent_rank`` windows
+    (the same (rank - 1) / (N - 1), NULLs first); above it each norm comes
+    from the bucketed running count.
+    """
+    if n_rows <= SINGLE_TASK_ROWS:
+        out = df
+        for col, name in cols.items():
+            w = Window.orderBy(F.col(col).asc_nulls_first())
+            out = out.withColumn(name, F.percent_rank().over(w))
+        return out
+    out = df
+    for col, name in cols.items():
+        table, n_values = percent_rank_table(df, col, name, n_rows)
+        out = attach_values(out, table, col, n_values)
+    return out
+
+
 def percent_rank_norm(df: DataFrame, col: str, out: str, n_rows: int) -> DataFrame:
     """Add ``out`` = (rows with a strictly smaller ``col``) / (N - 1), 0 when N = 1.
 
@@ -144,6 +166,12 @@ def average_rank(df: DataFrame, col: str, out: str, n_rows: int) -> DataFrame:
     Rows with NULL in ``col`` must have been removed; ``n_rows`` is the row
     count of ``df``.
     """
+    if n_rows <= SINGLE_TASK_ROWS:
+        # First and last 1-based position of the value: the mean of its ranks.
+        first = F.rank().over(Window.orderBy(F.col(col).asc()))
+        after = F.rank().over(Window.orderBy(F.col(col).desc())) - F.lit(1)
+        last = F.lit(n_rows) - after
+        return df.withColumn(out, (first + last) / F.lit(2.0))
     values = df.groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
     n_values = _distinct_bound(values, n_rows)
     ranked = rows_below(values, [col], "_n", "_below", n_values=n_values)
@@ -168,6 +196,10 @@ def ordinal_rank(
     scores held by many rows still spread over many buckets.
     """
     key = F.col(score)
+    if n_rows is not None and n_rows <= SINGLE_TASK_ROWS:
+        order = key.desc_nulls_last() if descending else key.asc_nulls_first()
+        w = Window.orderBy(order, F.col(tie_key).asc())
+        return df.withColumn(out, F.row_number().over(w).cast("long"))
     tagged = df.withColumn("_k1", -key if descending else key)
     keys = tagged.select("_k1", F.col(tie_key).alias("_k2")).withColumn("_one", F.lit(1))
     ranked = rows_below(keys, ["_k1", "_k2"], "_one", "_below", n_values=n_rows)

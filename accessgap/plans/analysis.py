@@ -72,6 +72,17 @@ def complete_report_rows(report: DataFrame) -> DataFrame:
 # Scoring every eligible stop.
 
 
+def score_eligible(
+    access: DataFrame,
+    *,
+    min_km: float = pl.MIN_KM,
+    weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
+) -> tuple[DataFrame, int]:
+    """Norms and weighted score of every eligible stop, and the number N of them."""
+    normed, n = pl.with_norms(pl.eligible(access, min_km))
+    return normed.withColumn("robust_score", weighted_score("p_norm", "b_norm", "d_norm", weights)), n
+
+
 def score_all(
     access: DataFrame,
     *,
@@ -79,8 +90,7 @@ def score_all(
     weights: tuple[float, float, float] = DEFAULT_WEIGHTS,
 ) -> DataFrame:
     """Norms, weighted score, overall rank and N for every eligible stop."""
-    normed, n = pl.with_norms(pl.eligible(access, min_km))
-    scored = normed.withColumn("robust_score", weighted_score("p_norm", "b_norm", "d_norm", weights))
+    scored, n = score_eligible(access, min_km=min_km, weights=weights)
     ranked = ordinal_rank(scored, "robust_score", "stop_id", "rank", n_rows=n)
     return ranked.select(
         *SCORED_COLUMNS,
@@ -357,7 +367,7 @@ def zone_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_rollup_all_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every eligible stop rolled up root -> zone -> stop name."""
-    scored = score_all(pl.access_frame(spark, data_dir))
+    scored, _ = score_eligible(pl.access_frame(spark, data_dir))
     return hierarchy_rollup(scored.where(F.col("total_passengers").isNotNull()))
 
 

@@ -28,7 +28,7 @@ from accessgap.functions.numeric import (
     weighted_score,
 )
 from accessgap.operators.nearest import nearest_neighbours
-from accessgap.operators.ranking import attach_values, percent_rank_table
+from accessgap.operators.ranking import add_norms
 from accessgap.operators.totals import distinct_stops, stop_demand, zone_population
 from accessgap.sources import tables as tb
 from accessgap.sources.csv_io import (
@@ -183,7 +183,8 @@ def access_table(stop_dem: DataFrame, zones_ll: DataFrame, stations: DataFrame)
     Population is truncated toward zero to bigint; the station distance is
     rounded half up to 2 decimals; the zone distance stays unrounded.
     """
-    points = stop_dem.where(valid_point("lon", "lat"))
+    # Both nearest-neighbour searches and the final join read the same stops.
+    points = stop_dem.where(valid_point("lon", "lat")).persist()
     nz = nearest_zone_of(points.select("stop_id", "lon", "lat"), zones_ll)
     ns = nearest_station_of(points.select("stop_id", "lon", "lat"), stations)
     return (
@@ -213,15 +214,8 @@ def with_norms(rows: DataFrame) -> tuple[DataFrame, int]:
     """Add p_norm, b_norm and d_norm (exact percent ranks) over ``rows``; returns N too."""
     base = rows.persist()
     n = base.count()
-    out = base
-    for col, name in (
-        ("total_population", "p_norm"),
-        ("total_passengers", "b_norm"),
-        ("distance_km", "d_norm"),
-    ):
-        table, n_values = percent_rank_table(base, col, name, n)
-        out = attach_values(out, table, col, n_values)
-    return out, n
+    norms = {"total_population": "p_norm", "total_passengers": "b_norm", "distance_km": "d_norm"}
+    return add_norms(base, norms, n), n
 
 
 def top_report(

@@ -135,6 +135,7 @@ def test_percent_rank_edge_cases(spark):
 @pytest.mark.parametrize("rows_per_bucket", [ranking.ROWS_PER_BUCKET, 13])
 def test_ordinal_rank_with_hot_ties(spark, monkeypatch, rows_per_bucket):
     monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", rows_per_bucket)
+    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0 if rows_per_bucket < 100 else ranking.SINGLE_TASK_ROWS)
     rnd = random.Random(9)
     # A third of the rows share one score.
     rows = [(f"s{i:04d}", 0.5 if i % 3 == 0 else rnd.random()) for i in range(300)]
@@ -158,7 +159,10 @@ def test_approx_norm_within_bound(spark):
     assert all(len(s) == 1 for s in by_value.values())
 
 
-def test_correlation_matches_pandas(spark):
+@pytest.mark.parametrize("single_task", [True, False])
+def test_correlation_matches_pandas(spark, monkeypatch, single_task):
+    if not single_task:
+        monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
     rnd = random.Random(2)
     rows = [(rnd.randint(0, 20) * 1.0, rnd.random() * 100) for _ in range(200)] + [(None, 1.0), (2.0, None)]
     df = spark.createDataFrame(rows, "x double, y double")
@@ -310,3 +314,17 @@ def test_csv_view_binds_columns_by_position(spark):
     register_csv_view(spark, "typed_view_test", folder, ROUND_TRIP_SCHEMA)
     row = spark.sql("SELECT * FROM typed_view_test").collect()[0]
     assert tuple(row) == ("00007", "x, y", 1.25, 12, None)
+
+
+@pytest.mark.parametrize("single_task", [True, False])
+def test_add_norms_paths_agree(spark, monkeypatch, single_task):
+    if not single_task:
+        monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
+        monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 11)
+    rnd = random.Random(12)
+    rows = [(i, rnd.choice([None, 1, 2, 2, 3]) if i % 3 else rnd.randint(0, 40), rnd.random()) for i in range(250)]
+    df = spark.createDataFrame(rows, "id int, a long, b double")
+    got = {r["id"]: (r["na"], r["nb"]) for r in ranking.add_norms(df, {"a": "na", "b": "nb"}, len(rows)).collect()}
+    ea, eb = _pandas_norm([r[1] for r in rows]), _pandas_norm([r[2] for r in rows])
+    for i in range(len(rows)):
+        assert math.isclose(got[i][0], ea[i], abs_tol=1e-15) and math.isclose(got[i][1], eb[i], abs_tol=1e-15)
