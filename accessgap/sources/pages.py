@@ -185,7 +185,9 @@ def land_records(pages: DataFrame, services: list[str] | None = None, *, check:
     separate rows.
     """
     scoped = pages if services is None else pages.where(F.col("service").isin(services))
-    meta = page_metadata(scoped)
+    # Per-page facts are small; keeping them saves parsing every body again
+    # for the failure check.
+    meta = page_metadata(scoped).persist()
     accepted, _, missing = page_choice(meta)
     if check:
         _check_missing(missing)
