@@ -72,6 +72,30 @@ def hourly_profile(ridership: DataFrame) -> DataFrame:
     )
 
 
+def peak_hours(profile: DataFrame) -> DataFrame:
+    """Each stop's busiest hour of day (ties: earlier hour) and its share of the day.
+
+    ``profile`` is the hourly profile; an hour's volume is boardings plus
+    alightings, NULL counted as 0.  Stops with no volume get a NULL share.
+    """
+    vol = profile.select(
+        "stop_id",
+        "hour",
+        (F.coalesce("boardings", F.lit(0)) + F.coalesce("alightings", F.lit(0))).alias("volume"),
+    )
+    per_stop = vol.groupBy("stop_id").agg(
+        F.max_by(F.struct("hour", "volume"), F.struct("volume", -F.col("hour"))).alias("_p"),
+        F.sum("volume").alias("day_volume"),
+    )
+    return per_stop.select(
+        "stop_id",
+        F.col("_p.hour").alias("peak_hour"),
+        F.col("_p.volume").cast("long").alias("peak_volume"),
+        F.col("day_volume").cast("long").alias("day_volume"),
+        F.when(F.col("day_volume") > 0, F.col("_p.volume") / F.col("day_volume")).alias("peak_share"),
+    )
+
+
 def catchment(stop_dem: DataFrame, stops_all: DataFrame, stations: DataFrame) -> DataFrame:
     """Stops grouped by their nearest rail station, with demand and distances."""
     points = stops_all.where(valid_point("lon", "lat")).select("stop_id", "lon", "lat")
@@ -126,6 +150,11 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_profile(tb.read_table(spark, data_dir, tb.BUS_RIDERSHIP))
 
 
+def peak_hour_stops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop's busiest hour of day and that hour's share of its daily volume."""
+    return peak_hours(hourly_profile(tb.read_table(spark, data_dir, tb.BUS_RIDERSHIP)))
+
+
 def station_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stop assigned to its nearest rail station; per station, stops and demand."""
     stops_all = distinct_stops(tb.read_table(spark, data_dir, tb.BUS_STOPS))

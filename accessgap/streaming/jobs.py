@@ -20,12 +20,25 @@ from accessgap.sources import tables as tb
 from accessgap.workspace import job_dir
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory()
+
+
 def _stream_of(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None):
-    schema = spark.read.parquet(tb.table_path(data_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A file stream over one table: its folder of part files, or a single file.
+
+    New part files added to the table's folder are picked up by later runs.
+    """
+    path = tb.table_path(data_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    if _is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def _batch_writer(updates_dir: str):
@@ -55,7 +68,11 @@ def running_totals(
         .start()
     )
     _run_to_end(query)
-    return latest_totals(stream.sparkSession, updates, key, value_name, value_type)
+    spark = stream.sparkSession
+    if not _is_folder(spark, updates):
+        key_type = stream.schema[key].dataType.simpleString()
+        return spark.createDataFrame([], f"`{key}` {key_type}, `{value_name}` {value_type}")
+    return latest_totals(spark, updates, key, value_name, value_type)
 
 
 def latest_totals(
@@ -114,7 +131,10 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         .start()
     )
     _run_to_end(query)
-    pages = spark.read.parquet(staged).drop("batch_id")
+    if _is_folder(spark, staged):
+        pages = spark.read.parquet(staged).drop("batch_id")
+    else:
+        pages = spark.createDataFrame([], stream.schema)
     records = pg.land_records(pages, list(pg.PAGE_RULES))
     path = f"{out}/landed"
     records.write.mode("overwrite").parquet(path)

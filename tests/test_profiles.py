@@ -98,3 +98,20 @@ def test_zone_population_profile(spark, data_root, folder):
         val = got[(code, "FEMALE", "F30T34")]
         assert (val is None and exp is None) or math.isclose(val, exp, rel_tol=1e-9)
     assert len(got) == 28 * pop["ADSTRD_CODE_SE"].nunique()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_peak_hours(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    rid = read(data_dir, "bus_ridership")
+    got = {r["stop_id"]: r for r in profiles.peak_hour_stops(spark, data_dir).collect()}
+    for sid, g in list(rid.groupby("STOPS_ID"))[:25]:
+        vols = [
+            int(g[f"HR_{h}_GET_ON_NOPE"].fillna(0).sum() + g[f"HR_{h}_GET_OFF_NOPE"].fillna(0).sum())
+            for h in range(24)
+        ]
+        best = max(range(24), key=lambda h: (vols[h], -h))
+        r = got[sid]
+        assert r["peak_hour"] == best and r["peak_volume"] == vols[best] and r["day_volume"] == sum(vols)
+        if sum(vols):
+            assert math.isclose(r["peak_share"], vols[best] / sum(vols))

@@ -45,3 +45,27 @@ def test_stream_land_pages_equals_batch(spark, copy_dir):
     batch = landing.land_all_pages(spark, copy_dir)
     got = sorted((_record_key(r), dict(r["record"])) for r in streamed.collect())
     assert got == sorted((_record_key(r), dict(r["record"])) for r in batch.collect())
+
+
+def test_stream_over_a_folder_table_resumes_after_new_parts(spark, data_root):
+    """A table stored as a folder of parts; a part arriving later is added once."""
+    folder = tempfile.mkdtemp(prefix="stream-folder-")
+    rid = spark.read.parquet(f"{data_root}/sf0.01/bus_ridership.parquet")
+    first, second = rid.randomSplit([0.5, 0.5], seed=3)
+    first.write.parquet(f"{folder}/bus_ridership.parquet")
+    part_one = jobs.stream_stop_demand(spark, folder)
+    same_rows(spark_rows(part_one), spark_rows(audit.stop_demand_totals(spark, folder)))
+    second.write.mode("append").parquet(f"{folder}/bus_ridership.parquet")
+    both = jobs.stream_stop_demand(spark, folder)
+    same_rows(spark_rows(both), spark_rows(audit.stop_demand_totals(spark, folder)))
+    same_rows(spark_rows(both), spark_rows(audit.stop_demand_totals(spark, f"{data_root}/sf0.01")))
+
+
+def test_stream_of_an_empty_table(spark, data_root):
+    folder = tempfile.mkdtemp(prefix="stream-empty-")
+    spark.read.parquet(f"{data_root}/sf0.01/living_population.parquet").limit(0).write.parquet(
+        f"{folder}/living_population.parquet"
+    )
+    got = jobs.stream_zone_population(spark, folder)
+    assert got.count() == 0
+    assert got.columns == ["zone_code", "total_population"]
