@@ -210,6 +210,50 @@ def ordinal_rank(
     )
 
 
+def approx_norms(
+    df: DataFrame,
+    cols: dict[str, str],
+    n_rows: int,
+    *,
+    levels: int = 256,
+    accuracy: int = 100_000,
+) -> DataFrame:
+    """Approximate percent-rank norms for each ``{column: output}`` in one pass.
+
+    One aggregate computes, per column, ``levels + 1`` quantiles with
+    ``percentile_approx`` (rank error 1/``accuracy``) and the non-NULL
+    count; the rows are never shuffled.  A value's share of smaller rows is
+    read off the number of quantiles below it (error at most about
+    1/(2*levels) + 1/accuracy) and scaled like the exact norm.  Equal values
+    get equal norms; norms are clipped to [0, 1]; NULL counts as smallest.
+    """
+    qs = [i / levels for i in range(levels + 1)]
+    aggs = []
+    for i, col in enumerate(cols):
+        aggs.append(F.percentile_approx(F.col(col), qs, accuracy).alias(f"q{i}"))
+        aggs.append(F.count(F.col(col)).alias(f"n{i}"))
+    stats = df.agg(*aggs).first() if cols else None
+    out = df
+    for i, (col, name) in enumerate(cols.items()):
+        quantiles, n_non_null = stats[f"q{i}"], stats[f"n{i}"]
+        if n_rows <= 1 or not quantiles:
+            out = out.withColumn(name, F.lit(0.0))
+            continue
+        n_null = n_rows - n_non_null
+        q_arr = F.array(*[F.lit(float(q)) for q in quantiles])
+        v = F.col(col).cast("double")
+        below_q = F.size(F.filter(q_arr, lambda q: q < v))
+        share = F.when(below_q == 0, F.lit(0.0)).otherwise(
+            F.least(F.lit(1.0), (below_q.cast("double") - F.lit(0.5)) / F.lit(float(levels)))
+        )
+        below = F.lit(float(n_null)) + share * F.lit(float(n_non_null))
+        norm = F.when(F.col(col).isNull(), F.lit(0.0)).otherwise(
+            F.least(F.lit(1.0), F.greatest(F.lit(0.0), below / F.lit(float(n_rows - 1))))
+        )
+        out = out.withColumn(name, norm)
+    return out
+
+
 def approx_percent_rank_norm(
     df: DataFrame,
     col: str,
@@ -219,31 +263,5 @@ def approx_percent_rank_norm(
     levels: int = 256,
     accuracy: int = 100_000,
 ) -> DataFrame:
-    """Approximate ``percent_rank_norm`` in one aggregate pass and no shuffle of rows.
-
-    ``percentile_approx`` returns ``levels + 1`` quantiles with rank error
-    1/``accuracy``; a value's share of smaller rows is read off the number of
-    quantiles below it (error at most about 1/(2*levels) + 1/accuracy), then
-    scaled like the exact norm.  Equal values get equal norms and norms are
-    clipped to [0, 1].
-    """
-    qs = [i / levels for i in range(levels + 1)]
-    stats = df.agg(
-        F.percentile_approx(F.col(col), qs, accuracy).alias("q"),
-        F.count(F.col(col)).alias("nn"),
-    ).first()
-    quantiles, n_non_null = stats["q"], stats["nn"]
-    n_null = n_rows - n_non_null
-    if n_rows <= 1 or not quantiles:
-        return df.withColumn(out, F.lit(0.0))
-    q_arr = F.array(*[F.lit(float(q)) for q in quantiles])
-    v = F.col(col).cast("double")
-    below_q = F.size(F.filter(q_arr, lambda q: q < v))
-    share = F.when(below_q == 0, F.lit(0.0)).otherwise(
-        F.least(F.lit(1.0), (below_q.cast("double") - F.lit(0.5)) / F.lit(float(levels)))
-    )
-    below = F.lit(float(n_null)) + share * F.lit(float(n_non_null))
-    norm = F.when(F.col(col).isNull(), F.lit(0.0)).otherwise(
-        F.least(F.lit(1.0), F.greatest(F.lit(0.0), below / F.lit(float(n_rows - 1))))
-    )
-    return df.withColumn(out, norm)
+    """Approximate ``percent_rank_norm`` for one column; see ``approx_norms``."""
+    return approx_norms(df, {col: out}, n_rows, levels=levels, accuracy=accuracy)

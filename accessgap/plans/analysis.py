@@ -20,7 +20,7 @@ from accessgap.functions.numeric import (
     weighted_score,
 )
 from accessgap.operators.nearest import nearest_neighbours
-from accessgap.operators.ranking import approx_percent_rank_norm, ordinal_rank
+from accessgap.operators.ranking import approx_norms, ordinal_rank
 from accessgap.operators.rollup import hierarchy_rollup
 from accessgap.operators.stats import correlation, linear_fit
 from accessgap.plans import pipeline as pl
@@ -112,13 +112,8 @@ def approx_score_all(
     """
     base = pl.eligible(access, min_km).persist()
     n = base.count()
-    out = base
-    for col, name in (
-        ("total_population", "p_norm"),
-        ("total_passengers", "b_norm"),
-        ("distance_km", "d_norm"),
-    ):
-        out = approx_percent_rank_norm(out, col, name, n)
+    norms = {"total_population": "p_norm", "total_passengers": "b_norm", "distance_km": "d_norm"}
+    out = approx_norms(base, norms, n)
     return out.withColumn("robust_score", weighted_score("p_norm", "b_norm", "d_norm", weights))
 
 
