@@ -10,7 +10,6 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from accessgap.functions.geo import add_grid_lonlat, planar_km

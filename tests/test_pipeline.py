@@ -10,7 +10,7 @@ import pytest
 
 from accessgap.plans import analysis, pipeline
 from tests.helpers import same_rows, spark_rows
-from tests.model import Study, distance, finite
+from tests.model import Study, finite
 
 FOLDERS = ["sf0.01", "odd", "sf0.001"]
 
