@@ -119,7 +119,10 @@ def nearest_neighbours(
         tgt = tgt.persist()
         strategy = "broadcast" if tgt.count() <= BROADCAST_TARGETS else "grid"
     if strategy == "broadcast":
-        pairs = pts.crossJoin(F.broadcast(tgt)).withColumn(
+        # Every point costs up to BROADCAST_TARGETS distances, so spread the
+        # points over the cluster's cores whatever partitioning they came in.
+        spread = pts.repartition(spark.sparkContext.defaultParallelism, "_pid")
+        pairs = spread.crossJoin(F.broadcast(tgt)).withColumn(
             "_d",
             planar_km("_lon", "_lat", "_tlon", "_tlat", km_per_deg_lat, km_per_deg_lon),
         )
