@@ -114,9 +114,10 @@ def nearest_neighbours(
         F.col("_d").alias(distance_col),
     ]
     best_struct = F.struct("_tid", *[f"_c_{i}" for i in range(len(carry))], "_d")
+    # Targets are read once per level or by the size check and the join, so
+    # they are kept; the count that checks the size also fills the cache.
+    tgt = tgt.persist()
     if strategy == "auto":
-        # The count that checks the size also fills the cache the join reads.
-        tgt = tgt.persist()
         strategy = "broadcast" if tgt.count() <= BROADCAST_TARGETS else "grid"
     if strategy == "broadcast":
         # Every point costs up to BROADCAST_TARGETS distances, so spread the
