@@ -168,3 +168,84 @@ def station_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_population_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Population per zone by sex and age band, summed over the year."""
     return band_profile(tb.read_table(spark, data_dir, tb.LIVING_POPULATION))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views
+# under their own names; tests compare each query with its statement.
+
+_HOUR_SUM = " + ".join(f"HR_{h}_GET_{side}_NOPE" for h in range(24) for side in ("ON", "OFF"))
+
+MONTHLY_STOP_DEMAND_SQL = f"""
+WITH r AS (
+  SELECT STOPS_ID, USE_YM, {_HOUR_SUM} AS row_total,
+         coalesce(date_diff('day',
+                            last_day(try_strptime(USE_YM || '01', '%Y%m%d')::DATE),
+                            try_strptime(JOB_YMD, '%Y%m%d')::DATE) > {LATE_AFTER_DAYS}, false) AS late
+  FROM bus_ridership
+)
+SELECT STOPS_ID AS stop_id, USE_YM AS month, COUNT(*) AS rows,
+       CAST(SUM(row_total) AS BIGINT) AS total_passengers,
+       CAST(SUM(CASE WHEN late THEN 1 ELSE 0 END) AS BIGINT) AS late_rows,
+       CAST(SUM(CASE WHEN late THEN row_total END) AS BIGINT) AS late_passengers
+FROM r GROUP BY STOPS_ID, USE_YM
+"""
+
+HOURLY_DEMAND_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT STOPS_ID AS stop_id, {h} AS hour,
+       CAST(SUM(HR_{h}_GET_ON_NOPE) AS BIGINT) AS boardings,
+       CAST(SUM(HR_{h}_GET_OFF_NOPE) AS BIGINT) AS alightings
+FROM bus_ridership GROUP BY STOPS_ID"""
+    for h in range(24)
+)
+
+PEAK_HOUR_STOPS_SQL = f"""
+WITH p AS ({HOURLY_DEMAND_PROFILE_SQL}),
+v AS (SELECT stop_id, hour, coalesce(boardings, 0) + coalesce(alightings, 0) AS volume FROM p),
+ranked AS (
+  SELECT stop_id, hour, volume,
+         row_number() OVER (PARTITION BY stop_id ORDER BY volume DESC, hour ASC) AS rn,
+         SUM(volume) OVER (PARTITION BY stop_id) AS day_volume
+  FROM v
+)
+SELECT stop_id, CAST(hour AS INTEGER) AS peak_hour, CAST(volume AS BIGINT) AS peak_volume,
+       CAST(day_volume AS BIGINT) AS day_volume,
+       CASE WHEN day_volume > 0 THEN volume / day_volume END AS peak_share
+FROM ranked WHERE rn = 1
+"""
+
+ZONE_POPULATION_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT ADSTRD_CODE_SE AS zone_code, '{c.split("_")[0]}' AS sex, '{c.split("_")[1]}' AS age_band,
+       SUM({c}) AS population
+FROM living_population GROUP BY ADSTRD_CODE_SE"""
+    for c in pg.POPULATION_BAND_FIELDS
+)
+
+STATION_CATCHMENT_SQL = f"""
+WITH s AS (
+  SELECT NODE_ID AS stop_id, XCRD AS lon, YCRD AS lat
+  FROM (SELECT *, row_number() OVER (PARTITION BY NODE_ID
+                   ORDER BY STOPS_NO NULLS FIRST, STOPS_NM NULLS FIRST, XCRD NULLS FIRST,
+                            YCRD NULLS FIRST, STOPS_TYPE NULLS FIRST) AS rn
+        FROM bus_stops WHERE NODE_ID IS NOT NULL)
+  WHERE rn = 1 AND lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat)
+), st AS (
+  SELECT BLDN_ID, LOT, LAT FROM rail_stations
+  WHERE LOT IS NOT NULL AND LAT IS NOT NULL AND isfinite(LOT) AND isfinite(LAT)
+), near AS (
+  SELECT s.stop_id,
+         arg_min(st.BLDN_ID, (sqrt(pow((s.lat - st.LAT) * 111.0, 2) + pow((s.lon - st.LOT) * 88.0, 2)), st.BLDN_ID)) AS station_id,
+         min(sqrt(pow((s.lat - st.LAT) * 111.0, 2) + pow((s.lon - st.LOT) * 88.0, 2))) AS km
+  FROM s CROSS JOIN st GROUP BY s.stop_id
+), demand AS (
+  SELECT STOPS_ID AS stop_id, SUM({_HOUR_SUM}) AS total FROM bus_ridership GROUP BY STOPS_ID
+), names AS (
+  SELECT BLDN_ID, min(BLDN_NM) AS station_name FROM rail_stations GROUP BY BLDN_ID
+)
+SELECT near.station_id, names.station_name, COUNT(*) AS n_stops,
+       CAST(SUM(demand.total) AS BIGINT) AS total_passengers,
+       AVG(near.km) AS mean_km, MAX(near.km) AS max_km
+FROM near LEFT JOIN demand ON near.stop_id = demand.stop_id
+LEFT JOIN names ON names.BLDN_ID = near.station_id
+GROUP BY near.station_id, names.station_name
+"""
