@@ -160,6 +160,10 @@ def page_choice(meta: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     before_end = (F.col("stop_at").isNull() | (F.col("start_idx") < F.col("stop_at"))) & (
         F.col("last_at").isNull() | (F.col("start_idx") <= F.col("last_at"))
     )
+    # One row per service and period: a few hundred per crawled year however
+    # many regions a period's pages cover, so it is broadcast and a period
+    # holding most of the pages causes no skew.
+    ends = F.broadcast(ends)
     accepted = latest.join(ends, ["service", "_pkey"]).where(before_end)
     fetched_starts = scoped.select("service", "_pkey", "start_idx").distinct()
     missing = (
