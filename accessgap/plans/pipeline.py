@@ -37,7 +37,7 @@ from accessgap.sources.csv_io import (
     read_csv_typed,
     write_csv_parts,
 )
-from accessgap.workspace import job_dir
+from accessgap.workspace import job_dir, run_stage
 
 MIN_KM = 1.0
 TOP_K = 100
@@ -295,18 +295,53 @@ def run_report(
     return read_csv_named(spark, path, REPORT_SCHEMA)
 
 
-def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def pipeline_stages(spark: SparkSession, data_dir: str, out_dir: str) -> list[tuple]:
+    """The stages in order: (output folder, input paths, write function)."""
+
+    def raw(name: str) -> str:
+        return tb.table_path(data_dir, name)
+
+    return [
+        (
+            f"{out_dir}/stop_demand",
+            [raw(tb.BUS_STOPS), raw(tb.BUS_RIDERSHIP)],
+            lambda: run_stop_demand(spark, data_dir, out_dir),
+        ),
+        (
+            f"{out_dir}/zone_population",
+            [raw(tb.ADMIN_ZONES), raw(tb.LIVING_POPULATION)],
+            lambda: run_zone_population(spark, data_dir, out_dir),
+        ),
+        (
+            f"{out_dir}/zone_lonlat",
+            [f"{out_dir}/zone_population"],
+            lambda: run_zone_lonlat(spark, f"{out_dir}/zone_population", out_dir),
+        ),
+        (
+            f"{out_dir}/access",
+            [f"{out_dir}/stop_demand", f"{out_dir}/zone_lonlat", raw(tb.RAIL_STATIONS)],
+            lambda: run_access(spark, data_dir, f"{out_dir}/stop_demand", f"{out_dir}/zone_lonlat", out_dir),
+        ),
+        (
+            f"{out_dir}/report",
+            [f"{out_dir}/access"],
+            lambda: run_report(spark, f"{out_dir}/access", out_dir),
+        ),
+    ]
+
+
+def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str, *, resume: bool = True) -> DataFrame:
     """All stages in order, each from the previous stage's written output.
 
-    The first failing stage stops the run.  Every output is replaced whole,
-    so starting again after a stop ends with the outputs of an uninterrupted
-    run.
+    The first failing stage stops the run.  Every output is written whole,
+    and after a successful write the stage records a signature of its input
+    files; started again after a stop, the run skips each stage whose output
+    is complete for unchanged inputs and re-runs the rest, ending with the
+    outputs of an uninterrupted run.
     """
-    run_stop_demand(spark, data_dir, out_dir)
-    run_zone_population(spark, data_dir, out_dir)
-    run_zone_lonlat(spark, f"{out_dir}/zone_population", out_dir)
-    run_access(spark, data_dir, f"{out_dir}/stop_demand", f"{out_dir}/zone_lonlat", out_dir)
-    return run_report(spark, f"{out_dir}/access", out_dir)
+    for folder, inputs, write in pipeline_stages(spark, data_dir, out_dir):
+        run_stage(spark, folder, inputs, write, resume=resume)
+    return read_csv_named(spark, f"{out_dir}/report", REPORT_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
