@@ -85,8 +85,12 @@ def latest_totals(
     )
 
 
-def stream_stop_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-stop demand totals kept up to date from a stream of ridership rows."""
+def stream_stop_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-stop demand totals kept up to date from a stream of ridership rows.
+
+    Progress and results live in ``out_dir`` (by default the job's folder
+    under the work folder); a later call with the same folder continues.
+    """
     stream = _stream_of(spark, data_dir, tb.BUS_RIDERSHIP)
     cols = require_hour_columns(stream)
     rows = stream.select(F.col("STOPS_ID"), row_total(cols).alias("row_total"))
@@ -94,26 +98,26 @@ def stream_stop_demand(spark: SparkSession, data_dir: str) -> DataFrame:
         rows,
         "STOPS_ID",
         F.col("row_total"),
-        job_dir(spark, "stream_stop_demand", data_dir),
+        out_dir or job_dir(spark, "stream_stop_demand", data_dir),
         value_name="total_passengers",
         value_type="long",
     ).withColumnRenamed("STOPS_ID", "stop_id")
 
 
-def stream_zone_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_zone_population(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-zone population totals kept up to date from a stream of hourly rows."""
     stream = _stream_of(spark, data_dir, tb.LIVING_POPULATION)
     return running_totals(
         stream.select("ADSTRD_CODE_SE", "TOT_LVPOP_CO"),
         "ADSTRD_CODE_SE",
         F.col("TOT_LVPOP_CO"),
-        job_dir(spark, "stream_zone_population", data_dir),
+        out_dir or job_dir(spark, "stream_zone_population", data_dir),
         value_name="total_population",
         value_type="decimal(28,4)",
     ).withColumnRenamed("ADSTRD_CODE_SE", "zone_code")
 
 
-def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_land_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land crawl pages as they arrive, for all five services, restartable.
 
     Pages are staged exactly once per micro-batch; the landed records are
@@ -121,7 +125,7 @@ def stream_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     in any order and retries or repeats that arrive late still resolve to the
     latest successful fetch.
     """
-    out = job_dir(spark, "stream_land_pages", data_dir)
+    out = out_dir or job_dir(spark, "stream_land_pages", data_dir)
     staged = f"{out}/pages"
     stream = _stream_of(spark, data_dir, tb.API_PAGES)
     query = (
