@@ -72,17 +72,53 @@ def running_totals(
     if not _is_folder(spark, updates):
         key_type = stream.schema[key].dataType.simpleString()
         return spark.createDataFrame([], f"`{key}` {key_type}, `{value_name}` {value_type}")
-    return latest_totals(spark, updates, key, value_name, value_type)
+    return latest_totals(spark, out_dir, key, value_name, value_type)
+
+
+# Batches written since the last snapshot before a new snapshot is taken.
+SNAPSHOT_EVERY = 50
+
+
+def _numbered(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers N of the ``prefix=N`` sub-folders of ``folder``."""
+    if not _is_folder(spark, folder):
+        return []
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(jvm_path):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "="):
+            out.append(int(name.split("=", 1)[1]))
+    return out
 
 
 def latest_totals(
-    spark: SparkSession, updates_dir: str, key: str, value_name: str, value_type: str
+    spark: SparkSession, out_dir: str, key: str, value_name: str, value_type: str
 ) -> DataFrame:
-    """The value of each key from the latest batch that updated it."""
-    written = spark.read.parquet(updates_dir)
-    return written.groupBy("_key").agg(F.max_by("_total", "batch_id").alias("_total")).select(
-        F.col("_key").alias(key), F.col("_total").cast(value_type).alias(value_name)
-    )
+    """The value of each key from the latest batch that updated it.
+
+    Reads the latest snapshot and only the batches written after it; when
+    more than ``SNAPSHOT_EVERY`` batches have piled up since, the current
+    totals become a new snapshot, so the cost of reading stays bounded.
+    """
+    updates, snapshots = f"{out_dir}/updates", f"{out_dir}/snapshots"
+    batch_ids = _numbered(spark, updates, "batch_id")
+    taken = _numbered(spark, snapshots, "upto")
+    upto = max(taken) if taken else -1
+    later = spark.read.parquet(updates).where(F.col("batch_id") > upto).select("_key", "_total", "batch_id")
+    if upto >= 0:
+        base = spark.read.parquet(f"{snapshots}/upto={upto}").select(
+            "_key", "_total", F.lit(upto).cast(later.schema["batch_id"].dataType).alias("batch_id")
+        )
+        later = base.unionByName(later)
+    current = later.groupBy("_key").agg(F.max_by("_total", "batch_id").alias("_total"))
+    newest = max(batch_ids) if batch_ids else -1
+    if sum(1 for b in batch_ids if b > upto) > SNAPSHOT_EVERY:
+        path = f"{snapshots}/upto={newest}"
+        current.write.mode("overwrite").parquet(path)
+        current = spark.read.parquet(path)
+    return current.select(F.col("_key").alias(key), F.col("_total").cast(value_type).alias(value_name))
 
 
 def stream_stop_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import shutil
 import tempfile
 
@@ -9,6 +10,7 @@ import pytest
 
 from accessgap.plans import audit, landing
 from accessgap.streaming import jobs
+from accessgap.workspace import job_dir
 from tests.helpers import same_rows, spark_rows
 
 
@@ -69,3 +71,17 @@ def test_stream_of_an_empty_table(spark, data_root):
     got = jobs.stream_zone_population(spark, folder)
     assert got.count() == 0
     assert got.columns == ["zone_code", "total_population"]
+
+
+def test_snapshots_keep_totals_exact(spark, data_root, monkeypatch):
+    """Many small batches: the totals read through snapshots equal the batch totals."""
+    monkeypatch.setattr(jobs, "SNAPSHOT_EVERY", 2)
+    folder = tempfile.mkdtemp(prefix="stream-many-")
+    rid = spark.read.parquet(f"{data_root}/sf0.01/bus_ridership.parquet")
+    parts = rid.randomSplit([1.0] * 7, seed=5)
+    for part in parts:
+        part.write.mode("append").parquet(f"{folder}/bus_ridership.parquet")
+        got = jobs.stream_stop_demand(spark, folder)
+        same_rows(spark_rows(got), spark_rows(audit.stop_demand_totals(spark, folder)))
+    snapshots = os.path.join(job_dir(spark, "stream_stop_demand", folder), "snapshots")
+    assert len(os.listdir(snapshots)) >= 2
