@@ -76,3 +76,17 @@ def test_crawl_then_land(spark):
     }
     ids = records.where(f"service = '{pg.RIDERSHIP_SERVICE}' AND period = '202501'").select(records.record["ID"]).collect()
     assert len({r[0] for r in ids}) == 2500
+
+
+def test_crawl_plan_covers_caps_and_calendar(spark):
+    capped, periodic = crawl.crawl_plan(spark, 2025)
+    per_service = {r["service"]: r["count"] for r in capped.groupBy("service").count().collect()}
+    assert per_service == {pg.STOPS_SERVICE: 13, pg.STATIONS_SERVICE: 2, pg.ZONES_SERVICE: 1}
+    periods = {r["service"]: r["count"] for r in periodic.groupBy("service").count().collect()}
+    assert periods == {pg.RIDERSHIP_SERVICE: 12, pg.POPULATION_SERVICE: 365}
+    short = crawl.crawl_plan(spark, 2024, days=3)[1]
+    assert sorted(r["period"] for r in short.where(f"service = '{pg.POPULATION_SERVICE}'").collect()) == [
+        "20240101",
+        "20240102",
+        "20240103",
+    ]
