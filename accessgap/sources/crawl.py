@@ -182,7 +182,7 @@ def http_fetcher(base_url: str, api_key: str, timeout_s: float = 30.0) -> Fetch:
                 return resp.status, resp.read().decode("utf-8", errors="replace")
         except urllib.error.HTTPError as err:
             return err.code, ""
-        except (urllib.error.URLError, OSError):
+        except (urllib.error.URLError, OSError, ValueError):
             return 599, ""
 
     return fetch

@@ -90,3 +90,10 @@ def test_crawl_plan_covers_caps_and_calendar(spark):
         "20240102",
         "20240103",
     ]
+
+
+def test_http_fetcher_keeps_the_key_out_of_errors():
+    # A made-up key and a base address that is not a URL at all, so no request leaves.
+    fetch = crawl.http_fetcher("not-a-url", "made-up-key")
+    status, body = fetch(pg.ZONES_SERVICE, None, 1, 1000)
+    assert (status, body) == (599, "")
