@@ -258,6 +258,37 @@ def zone_name_list(report: DataFrame) -> DataFrame:
     )
 
 
+def zone_concentration(access: DataFrame, report: DataFrame) -> DataFrame:
+    """Per assigned zone: its stops, its underserved stops, and how over-represented it is.
+
+    lift = (zone's share of the report's stops) / (zone's share of all
+    access stops); above 1 the zone holds more underserved stops than its
+    size alone explains.  NULL when the report is empty.
+    """
+    per_zone = access.groupBy("zone_code").agg(
+        F.first("zone_name", ignorenulls=True).alias("zone_name"),
+        F.count(F.lit(1)).cast("long").alias("stops"),
+    )
+    flagged = report.select("stop_id").join(access.select("stop_id", "zone_code"), "stop_id")
+    in_report = flagged.groupBy("zone_code").agg(F.count(F.lit(1)).cast("long").alias("underserved"))
+    n_all = access.count()
+    n_report = flagged.count()
+    underserved = F.coalesce("underserved", F.lit(0))
+    lift = (
+        (underserved / F.lit(float(n_report))) / (F.col("stops") / F.lit(float(n_all)))
+        if n_report > 0
+        else F.lit(None).cast("double")
+    )
+    return per_zone.join(in_report, "zone_code", "left").select(
+        "zone_code",
+        "zone_name",
+        "stops",
+        underserved.cast("long").alias("underserved"),
+        (underserved / F.col("stops")).alias("underserved_share"),
+        lift.alias("lift"),
+    )
+
+
 def far_assignments(access: DataFrame, zones_all: DataFrame) -> DataFrame:
     """Stops whose assigned populated zone is not the overall nearest zone point."""
     nearest = nearest_neighbours(
@@ -366,6 +397,12 @@ def zone_rollup_all_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     return hierarchy_rollup(scored.where(F.col("total_passengers").isNotNull()))
 
 
+def underserved_zone_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the most underserved stops concentrate in certain zones? Per zone, with a lift."""
+    access = pl.access_frame(spark, data_dir).persist()
+    return zone_concentration(access, pl.underserved_report(access))
+
+
 def far_zone_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops assigned to a populated zone that is not the nearest zone point overall."""
     return far_assignments(pl.access_frame(spark, data_dir), pl.reproject_zones(spark, data_dir))

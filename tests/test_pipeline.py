@@ -187,3 +187,22 @@ def test_dashboard_listing(spark, case):
     dyn = {s: 0.5 * p + 0.5 * b + 0.0 * d for s, p, b, d in zip(rep["stop_id"], rep["p_norm"], rep["b_norm"], rep["d_norm"])}
     order = sorted(dyn, key=lambda s: (-dyn[s], s))
     assert [r["stop_id"] for r in sorted(view, key=lambda r: r["rank"])] == order
+
+
+def test_zone_concentration(spark, case):
+    data_dir, study = case
+    got = {r["zone_code"]: r for r in analysis.underserved_zone_concentration(spark, data_dir).collect()}
+    acc = study.access
+    if not len(acc):
+        assert got == {}
+        return
+    rep_ids = set(study.report()["stop_id"])
+    n_all, n_rep = len(acc), len(rep_ids)
+    for code, g in acc.groupby("zone_code"):
+        under = int(g["stop_id"].isin(rep_ids).sum())
+        r = got[code]
+        assert r["stops"] == len(g) and r["underserved"] == under
+        assert math.isclose(r["underserved_share"], under / len(g))
+        if n_rep:
+            assert math.isclose(r["lift"], (under / n_rep) / (len(g) / n_all))
+    assert set(got) == set(acc["zone_code"])
