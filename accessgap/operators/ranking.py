@@ -2,45 +2,28 @@
 
 A percent rank only needs, for every value, the number of rows with a
 smaller value.  ``rows_below`` computes that over a table of distinct keys
-with weights: keys are cut into ordered buckets at sampled boundaries, each
-bucket takes a running sum of its own rows, and a bucket's offset is the
-total of the buckets before it.  Bucket boundaries are fixed once, as
-literals, so every branch of the plan sees the same buckets.  Small inputs
-fall back to a single running sum, which is the same computation with one
-bucket.
+with weights: Spark's range partitioner cuts the keys into ordered buckets,
+each bucket takes a running sum of its own rows, and a bucket's offset is
+the total of the buckets before it.  The bucketed keys are checkpointed, so
+every branch of the plan sees the same buckets.  Small inputs fall back to a
+single running sum, which is the same computation with one bucket.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Distinct keys per bucket of the running sum.
 ROWS_PER_BUCKET = 2_000_000
-# Sampled keys per bucket when choosing boundaries.
-SAMPLES_PER_BUCKET = 64
 # Distinct values small enough to broadcast back to the rows.
 BROADCAST_VALUES = 1_000_000
 # Row counts small enough to rank in a single task with a plain window.
 SINGLE_TASK_ROWS = 200_000
 
 
-def _bucket_expr(df: DataFrame, keys: list[str], bounds: list[tuple]) -> Column:
-    """Number of boundaries at or below the key: a bucket id monotone in the key."""
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(k) for k in keys])
-    terms = []
-    for b in bounds:
-        lit = F.struct(*[F.lit(v).cast(types[k]).alias(k) for k, v in zip(keys, b)])
-        terms.append(F.when(key >= lit, F.lit(1)).otherwise(F.lit(0)))
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total
-
-
 def rows_below(
     values: DataFrame,
     keys: list[str],
@@ -53,7 +36,12 @@ def rows_below(
     """Add ``out``: the total ``weight`` of all rows whose key sorts before this one.
 
     ``values`` holds distinct keys (ascending order, NULLs first) and a
-    non-negative weight per key.
+    non-negative weight per key.  Up to ``rows_per_bucket`` keys take one
+    running sum.  Above it, Spark's range partitioner cuts the keys into
+    ordered buckets (sampled bounds, binary search per row) and the
+    bucketed keys are checkpointed, so every branch below sees the same
+    buckets; each bucket sums in its own task and adds the total of the
+    buckets before it, a table of one row per bucket.
     """
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     n = values.count() if n_values is None else n_values
@@ -63,19 +51,11 @@ def rows_below(
         return values.withColumn(out, F.coalesce(F.sum(weight).over(w), F.lit(0)).cast("long"))
 
     n_buckets = int(math.ceil(n / rows_per_bucket))
-    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET / n)
-    sample = [
-        tuple(r)
-        for r in values.select(*keys).dropna().sample(False, fraction, seed=17).collect()
-    ]
-    sample.sort()
-    step = max(1, len(sample) // n_buckets)
-    bounds = sorted(set(sample[i] for i in range(step, len(sample), step)))
-    if not bounds:
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return values.withColumn(out, F.coalesce(F.sum(weight).over(w), F.lit(0)).cast("long"))
-
-    tagged = values.withColumn("_bucket", _bucket_expr(values, keys, bounds))
+    tagged = (
+        values.repartitionByRange(n_buckets, *order)
+        .withColumn("_bucket", F.spark_partition_id())
+        .checkpoint()
+    )
     per_bucket = tagged.groupBy("_bucket").agg(F.sum(weight).alias("_bw"))
     offsets = per_bucket.withColumn(
         "_offset",
@@ -127,7 +107,7 @@ def attach_values(rows: DataFrame, table: DataFrame, col: str, n_values: int) ->
     right = table.withColumnRenamed(col, "_v")
     if n_values <= BROADCAST_VALUES:
         right = F.broadcast(right)
-    return rows.join(right, rows[col].eqNullSafe(right["_v"])).drop("_v")
+    return rows.join(right, F.col(col).eqNullSafe(F.col("_v"))).drop("_v")
 
 
 def add_norms(df: DataFrame, cols: dict[str, str], n_rows: int) -> DataFrame:
@@ -202,11 +182,14 @@ def ordinal_rank(
         return df.withColumn(out, F.row_number().over(w).cast("long"))
     tagged = df.withColumn("_k1", -key if descending else key)
     keys = tagged.select("_k1", F.col(tie_key).alias("_k2")).withColumn("_one", F.lit(1))
-    ranked = rows_below(keys, ["_k1", "_k2"], "_one", "_below", n_values=n_rows)
+    ranked = rows_below(keys, ["_k1", "_k2"], "_one", "_below", n_values=n_rows).select(
+        F.col("_k1").alias("_rk1"), F.col("_k2").alias("_rk2"), "_below"
+    )
+    matched = F.col("_k1").eqNullSafe(F.col("_rk1")) & (F.col(tie_key) == F.col("_rk2"))
     return (
-        tagged.join(ranked.select("_k1", "_k2", "_below"), (tagged["_k1"].eqNullSafe(ranked["_k1"])) & (tagged[tie_key] == ranked["_k2"]))
+        tagged.join(ranked, matched)
         .withColumn(out, F.col("_below") + F.lit(1))
-        .drop("_k1", "_k2", "_below")
+        .drop("_k1", "_rk1", "_rk2", "_below")
     )
 
 
