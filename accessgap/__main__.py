@@ -1,7 +1,6 @@
 """Run one job from the command line.
 
     python -m accessgap JOB DATA_DIR [--out PATH] [--format parquet|csv]
-    spark-submit accessgap/__main__.py JOB DATA_DIR --out PATH
 
 The job's result is written to PATH (replacing earlier output) or, without
 ``--out``, its row count is printed.  Jobs that stage their own outputs
