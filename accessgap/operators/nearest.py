@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from accessgap.functions.geo import KM_PER_DEG_LAT, KM_PER_DEG_LON, planar_km, valid_point
+from accessgap.workspace import cut_lineage
 
 # Settled distances must clear the cell size by this relative margin, which
 # covers the rounding of scaled coordinates against the distance formula.
@@ -152,10 +153,10 @@ def nearest_neighbours(
     # points still open are checkpointed, which keeps each level's plan
     # small and lets a lost executor recompute one level, not the loop.
     locs = pts.select("_lon", "_lat").distinct()
-    pending = (
-        locs.withColumn("_x", F.col("_lon") * F.lit(km_per_deg_lon))
-        .withColumn("_y", F.col("_lat") * F.lit(km_per_deg_lat))
-        .checkpoint()
+    pending = cut_lineage(
+        locs.withColumn("_x", F.col("_lon") * F.lit(km_per_deg_lon)).withColumn(
+            "_y", F.col("_lat") * F.lit(km_per_deg_lat)
+        )
     )
     remaining = pending.count()
     settled: list[DataFrame] = []
@@ -191,9 +192,9 @@ def nearest_neighbours(
             .agg(F.min_by(best_struct, F.struct("_d", "_tid")).alias("_b"))
             .select("_lon", "_lat", "_b.*")
         )
-        done = best.where(F.col("_d") <= F.lit(size * (1.0 - _SAFETY))).checkpoint()
+        done = cut_lineage(best.where(F.col("_d") <= F.lit(size * (1.0 - _SAFETY))))
         settled.append(done)
-        pending = pending.join(done.select("_lon", "_lat"), ["_lon", "_lat"], "left_anti").checkpoint()
+        pending = cut_lineage(pending.join(done.select("_lon", "_lat"), ["_lon", "_lat"], "left_anti"))
         remaining = pending.count()
         cell_km = size * 4.0
 

@@ -16,6 +16,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from accessgap.workspace import cut_lineage
+
 # Distinct keys per bucket of the running sum.
 ROWS_PER_BUCKET = 2_000_000
 # Distinct values small enough to broadcast back to the rows.
@@ -51,10 +53,8 @@ def rows_below(
         return values.withColumn(out, F.coalesce(F.sum(weight).over(w), F.lit(0)).cast("long"))
 
     n_buckets = int(math.ceil(n / rows_per_bucket))
-    tagged = (
-        values.repartitionByRange(n_buckets, *order)
-        .withColumn("_bucket", F.spark_partition_id())
-        .checkpoint()
+    tagged = cut_lineage(
+        values.repartitionByRange(n_buckets, *order).withColumn("_bucket", F.spark_partition_id())
     )
     per_bucket = tagged.groupBy("_bucket").agg(F.sum(weight).alias("_bw"))
     offsets = per_bucket.withColumn(

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUBDIR = "accessgap"
 
@@ -26,6 +26,18 @@ def work_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the session's shared work folder and return it.
+
+    The SparkContext's checkpoint folder is taken from the session's
+    ``spark.checkpoint.dir`` when it was set after the context started.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/{_SUBDIR}/checkpoints")
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """A stable output folder for one job over one input folder.
 
