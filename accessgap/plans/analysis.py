@@ -107,8 +107,9 @@ def approx_score_all(
 ) -> DataFrame:
     """Approximate norms (within 0.01) and score for every eligible stop.
 
-    Each norm takes one aggregate pass over the eligible stops and no
-    shuffle of the stops themselves, which suits very large stop sets.
+    All three norms come from one aggregate pass over the eligible stops
+    (quantile sketches) and no shuffle of the stops themselves, which suits
+    very large stop sets.
     """
     base = pl.eligible(access, min_km).persist()
     n = base.count()
