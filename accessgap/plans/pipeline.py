@@ -470,3 +470,86 @@ JOIN (SELECT ADSTRD_CODE_SE, CAST(SUM(TOT_LVPOP_CO) AS DECIMAL(28, 4)) AS total_
       FROM living_population GROUP BY ADSTRD_CODE_SE) p
   ON z.ADSTRD_CD = p.ADSTRD_CODE_SE
 """
+
+
+def _lonlat_sql(x: str, y: str) -> tuple[str, str]:
+    """The zone grid's inverse series as DuckDB expressions (same parameters as the jobs)."""
+    from accessgap.functions.geo import KOREA_CENTRAL_GRID as g
+
+    radius, arc, beta, delta = g._coefficients()
+    k_a = g.scale * radius
+    xi = f"(({y} - {g.false_northing_m!r} + {g.scale * arc!r}) / {k_a!r})"
+    eta = f"(({x} - {g.false_easting_m!r}) / {k_a!r})"
+    xi_p = xi + "".join(f" - {b!r} * sin({2 * j} * {xi}) * cosh({2 * j} * {eta})" for j, b in enumerate(beta, 1))
+    eta_p = eta + "".join(f" - {b!r} * cos({2 * j} * {xi}) * sinh({2 * j} * {eta})" for j, b in enumerate(beta, 1))
+    chi = f"asin(sin({xi_p}) / cosh({eta_p}))"
+    lat = f"degrees({chi}" + "".join(f" + {d!r} * sin({2 * j} * {chi})" for j, d in enumerate(delta, 1)) + ")"
+    lon = f"({g.origin_lon_deg!r} + degrees(atan2(sinh({eta_p}), cos({xi_p}))))"
+    return lon, lat
+
+
+def _access_sql() -> str:
+    lon, lat = _lonlat_sql("z.x", "z.y")
+    dist = "sqrt(pow((s.lat - {b}.lat) * 111.0, 2) + pow((s.lon - {b}.lon) * 88.0, 2))"
+    return f"""
+WITH s AS ({STOP_DEMAND_SQL}),
+sv AS (SELECT * FROM s WHERE lon IS NOT NULL AND lat IS NOT NULL AND isfinite(lon) AND isfinite(lat)),
+zp AS ({ZONE_POPULATION_SQL}),
+zparsed AS (
+  SELECT zone_code, zone_name, total_population,
+         TRY_CAST(regexp_replace(x_text, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS x,
+         TRY_CAST(regexp_replace(y_text, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS y
+  FROM zp
+),
+z AS (SELECT * FROM zparsed WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)),
+zl AS (SELECT zone_code, zone_name, total_population, {lon} AS lon, {lat} AS lat FROM z),
+st AS (SELECT LOT AS lon, LAT AS lat FROM rail_stations
+       WHERE LOT IS NOT NULL AND LAT IS NOT NULL AND isfinite(LOT) AND isfinite(LAT)),
+nz AS (
+  SELECT s.stop_id,
+         arg_min(zl.zone_code, ({dist.format(b="zl")}, zl.zone_code)) AS zone_code,
+         min({dist.format(b="zl")}) AS zone_distance_km
+  FROM sv s CROSS JOIN zl GROUP BY s.stop_id
+),
+ns AS (
+  SELECT s.stop_id, min({dist.format(b="st")}) AS km
+  FROM sv s CROSS JOIN st GROUP BY s.stop_id
+)
+SELECT sv.stop_id, sv.stop_name, nz.zone_code, zl.zone_name, sv.lon, sv.lat,
+       CAST(trunc(zl.total_population) AS BIGINT) AS total_population,
+       nz.zone_distance_km,
+       CAST(round(CAST(CAST(ns.km AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS distance_km,
+       sv.total_passengers
+FROM sv JOIN nz ON sv.stop_id = nz.stop_id
+JOIN zl ON zl.zone_code = nz.zone_code
+JOIN ns ON sv.stop_id = ns.stop_id
+"""
+
+
+ACCESS_TABLE_SQL = _access_sql()
+
+ELIGIBLE_STOPS_SQL = f"SELECT * FROM ({ACCESS_TABLE_SQL}) WHERE distance_km >= 1.0"
+
+SCORED_STOPS_SQL = f"""
+WITH e AS ({ELIGIBLE_STOPS_SQL}),
+n AS (
+  SELECT *,
+         percent_rank() OVER (ORDER BY total_population ASC NULLS FIRST) AS p_norm,
+         percent_rank() OVER (ORDER BY total_passengers ASC NULLS FIRST) AS b_norm,
+         percent_rank() OVER (ORDER BY distance_km ASC NULLS FIRST) AS d_norm
+  FROM e
+),
+sc AS (SELECT *, CAST(0.3 AS DOUBLE) * p_norm + CAST(0.4 AS DOUBLE) * b_norm + CAST(0.3 AS DOUBLE) * d_norm AS robust_score FROM n)
+SELECT stop_id, stop_name, zone_name, lon, lat, total_population, distance_km, total_passengers,
+       p_norm, b_norm, d_norm, robust_score,
+       CAST(row_number() OVER (ORDER BY robust_score DESC, stop_id ASC) AS BIGINT) AS rank,
+       CAST(COUNT(*) OVER () AS BIGINT) AS n_eligible
+FROM sc
+"""
+
+UNDERSERVED_REPORT_SQL = f"""
+SELECT CAST(rank AS INTEGER) AS rank, stop_id, stop_name, zone_name, lon, lat, total_population,
+       distance_km, total_passengers, p_norm, b_norm, d_norm, robust_score
+FROM ({SCORED_STOPS_SQL})
+WHERE rank <= {TOP_K}
+"""
