@@ -429,3 +429,56 @@ def zone_listing(
 ) -> DataFrame:
     """The dashboard's listing of the re-weighted report, best first, at most 100 rows."""
     return listing(dashboard_scenario_job(spark, data_dir, weights, zones))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) over the raw tables registered as views
+# under their own names; tests compare each query with its statement.
+
+_COMPLETE_REPORT_SQL = f"""
+SELECT * FROM ({pl.UNDERSERVED_REPORT_SQL})
+WHERE lon IS NOT NULL AND lat IS NOT NULL AND total_passengers IS NOT NULL
+  AND distance_km IS NOT NULL AND robust_score IS NOT NULL
+"""
+
+MAP_POINTS_SQL = f"""
+SELECT stop_id, stop_name AS label, lon, lat, total_passengers AS size, robust_score AS colour,
+       zone_name, total_population, distance_km
+FROM ({_COMPLETE_REPORT_SQL})
+"""
+
+ZONE_NAMES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY zone_name) AS INTEGER) AS position, zone_name
+FROM (SELECT DISTINCT zone_name FROM ({_COMPLETE_REPORT_SQL}) WHERE zone_name IS NOT NULL)
+"""
+
+ZONE_ROLLUP_SQL = f"""
+SELECT CAST(CASE GROUPING(zone_name, stop_name) WHEN 0 THEN 2 WHEN 1 THEN 1 ELSE 0 END AS INTEGER) AS level,
+       zone_name, stop_name,
+       COUNT(*) AS n_stops,
+       CAST(SUM(total_passengers) AS BIGINT) AS demand,
+       CASE WHEN SUM(total_passengers) <> 0
+            THEN SUM(CAST(total_passengers AS DOUBLE) * robust_score) / SUM(total_passengers) END AS score,
+       CASE WHEN COUNT(distance_km) = COUNT(*) AND MIN(distance_km) = MAX(distance_km)
+            THEN MIN(distance_km) END AS distance_km,
+       CASE WHEN COUNT(total_population) = COUNT(*) AND MIN(total_population) = MAX(total_population)
+            THEN MIN(total_population) END AS total_population
+FROM ({_COMPLETE_REPORT_SQL})
+GROUP BY ROLLUP (zone_name, stop_name)
+"""
+
+FAR_ZONE_ASSIGNMENTS_SQL = f"""
+WITH a AS ({pl.ACCESS_TABLE_SQL}),
+p AS (
+  SELECT a.stop_id, a.zone_code AS assigned_zone_code, a.zone_distance_km AS assigned_km, z.zone_code,
+         sqrt(pow((a.lat - z.lat) * 111.0, 2) + pow((a.lon - z.lon) * 88.0, 2)) AS d
+  FROM a CROSS JOIN ({pl.REPROJECT_ZONES_SQL}) z
+),
+n AS (
+  SELECT stop_id, any_value(assigned_zone_code) AS assigned_zone_code, any_value(assigned_km) AS assigned_km,
+         arg_min(zone_code, (d, zone_code)) AS nearest_zone_code, min(d) AS nearest_km
+  FROM p GROUP BY stop_id
+)
+SELECT stop_id, assigned_zone_code, assigned_km, nearest_zone_code, nearest_km
+FROM n WHERE assigned_zone_code <> nearest_zone_code
+"""

@@ -553,3 +553,52 @@ SELECT CAST(rank AS INTEGER) AS rank, stop_id, stop_name, zone_name, lon, lat, t
 FROM ({SCORED_STOPS_SQL})
 WHERE rank <= {TOP_K}
 """
+
+
+def _parsed_zone_sql(source: str, code: str, x_text: str, y_text: str, extra: str) -> str:
+    lon, lat = _lonlat_sql("x", "y")
+    return f"""
+SELECT {code} AS zone_code, {extra} x, y, {lon} AS lon, {lat} AS lat
+FROM (
+  SELECT *, TRY_CAST(regexp_replace({x_text}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS x,
+            TRY_CAST(regexp_replace({y_text}, '^\\s+|\\s+$', '', 'g') AS DOUBLE) AS y
+  FROM {source}
+)
+WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
+"""
+
+
+REPROJECT_ZONES_SQL = _parsed_zone_sql("admin_zones", "ADSTRD_CD", "XCNTS_VALUE", "YDNTS_VALUE", "")
+
+ZONE_LONLAT_SQL = f"""
+SELECT zone_code, zone_name, x, y, area_m2, total_population, lon, lat
+FROM ({_parsed_zone_sql(f"({ZONE_POPULATION_SQL})", "zone_code", "x_text", "y_text", "zone_name, area_m2, total_population,")})
+"""
+
+_VALID_STOPS_SQL = """
+SELECT NODE_ID AS stop_id, XCRD AS lon, YCRD AS lat
+FROM (SELECT *, row_number() OVER (PARTITION BY NODE_ID
+                 ORDER BY STOPS_NO NULLS FIRST, STOPS_NM NULLS FIRST, XCRD NULLS FIRST,
+                          YCRD NULLS FIRST, STOPS_TYPE NULLS FIRST) AS rn
+      FROM bus_stops WHERE NODE_ID IS NOT NULL)
+WHERE rn = 1 AND XCRD IS NOT NULL AND YCRD IS NOT NULL AND isfinite(XCRD) AND isfinite(YCRD)
+"""
+
+STOP_ZONE_PAIRS_SQL = f"""
+SELECT s.stop_id, z.zone_code,
+       sqrt(pow((s.lat - z.lat) * 111.0, 2) + pow((s.lon - z.lon) * 88.0, 2)) AS distance_km
+FROM ({_VALID_STOPS_SQL}) s CROSS JOIN ({ZONE_LONLAT_SQL}) z
+"""
+
+NEAREST_ZONE_SQL = f"""
+WITH p AS (
+  SELECT s.stop_id, z.zone_code, z.zone_name, z.total_population,
+         sqrt(pow((s.lat - z.lat) * 111.0, 2) + pow((s.lon - z.lon) * 88.0, 2)) AS d
+  FROM ({_VALID_STOPS_SQL}) s CROSS JOIN ({ZONE_LONLAT_SQL}) z
+)
+SELECT stop_id, arg_min(zone_code, (d, zone_code)) AS zone_code,
+       arg_min(zone_name, (d, zone_code)) AS zone_name,
+       arg_min(total_population, (d, zone_code)) AS zone_population,
+       min(d) AS zone_distance_km
+FROM p GROUP BY stop_id
+"""
