@@ -482,3 +482,64 @@ n AS (
 SELECT stop_id, assigned_zone_code, assigned_km, nearest_zone_code, nearest_km
 FROM n WHERE assigned_zone_code <> nearest_zone_code
 """
+
+ZONE_ROLLUP_ALL_STOPS_SQL = ZONE_ROLLUP_SQL.replace(
+    f"FROM ({_COMPLETE_REPORT_SQL})",
+    f"FROM ({pl.SCORED_STOPS_SQL}) WHERE total_passengers IS NOT NULL",
+)
+
+DASHBOARD_SCENARIO_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY dynamic_score DESC, stop_id ASC) AS INTEGER) AS rank,
+       stop_id, stop_name, zone_name, lon, lat, total_population, distance_km, total_passengers,
+       p_norm, b_norm, d_norm, robust_score, dynamic_score
+FROM (
+  SELECT *, CAST(0.3 AS DOUBLE) * p_norm + CAST(0.4 AS DOUBLE) * b_norm + CAST(0.3 AS DOUBLE) * d_norm
+            AS dynamic_score
+  FROM ({_COMPLETE_REPORT_SQL})
+)
+"""
+
+ZONE_LISTING_SQL = f"""
+SELECT rank, stop_id, stop_name, zone_name, distance_km, total_population, total_passengers, dynamic_score
+FROM ({DASHBOARD_SCENARIO_SQL}) WHERE rank <= 100
+"""
+
+
+def _correlation_sql(source: str, x: str, y: str) -> str:
+    return f"""
+WITH p AS (SELECT CAST({x} AS DOUBLE) AS x, CAST({y} AS DOUBLE) AS y FROM ({source})
+           WHERE {x} IS NOT NULL AND {y} IS NOT NULL),
+r AS (SELECT x, y,
+             rank() OVER (ORDER BY x) + (COUNT(*) OVER (PARTITION BY x) - 1) / 2.0 AS rx,
+             rank() OVER (ORDER BY y) + (COUNT(*) OVER (PARTITION BY y) - 1) / 2.0 AS ry
+      FROM p)
+SELECT COUNT(*) AS n,
+       CASE WHEN COUNT(*) >= 2 AND stddev_samp(x) > 0 AND stddev_samp(y) > 0
+            THEN covar_samp(x, y) / (stddev_samp(x) * stddev_samp(y)) END AS pearson,
+       CASE WHEN COUNT(*) >= 2 AND stddev_samp(rx) > 0 AND stddev_samp(ry) > 0
+            THEN covar_samp(rx, ry) / (stddev_samp(rx) * stddev_samp(ry)) END AS spearman
+FROM r
+"""
+
+
+DISTANCE_DEMAND_CORRELATION_SQL = _correlation_sql(_COMPLETE_REPORT_SQL, "distance_km", "total_passengers")
+POPULATION_DEMAND_CORRELATION_SQL = _correlation_sql(_COMPLETE_REPORT_SQL, "total_population", "total_passengers")
+ACCESS_CORRELATIONS_SQL = (
+    f"SELECT 'distance' AS question, * FROM ({_correlation_sql(pl.ACCESS_TABLE_SQL, 'distance_km', 'total_passengers')})"
+    "\nUNION ALL\n"
+    f"SELECT 'population' AS question, * FROM ({_correlation_sql(pl.ACCESS_TABLE_SQL, 'total_population', 'total_passengers')})"
+)
+
+UNDERSERVED_ZONE_CONCENTRATION_SQL = f"""
+WITH a AS ({pl.ACCESS_TABLE_SQL}),
+r AS (SELECT stop_id FROM ({pl.UNDERSERVED_REPORT_SQL})),
+z AS (SELECT zone_code, first(zone_name) FILTER (WHERE zone_name IS NOT NULL) AS zone_name, COUNT(*) AS stops
+      FROM a GROUP BY zone_code),
+u AS (SELECT a.zone_code, COUNT(*) AS underserved FROM a JOIN r ON a.stop_id = r.stop_id GROUP BY a.zone_code),
+t AS (SELECT (SELECT COUNT(*) FROM a) AS n_all, (SELECT COUNT(*) FROM a JOIN r ON a.stop_id = r.stop_id) AS n_rep)
+SELECT z.zone_code, z.zone_name, z.stops, CAST(coalesce(u.underserved, 0) AS BIGINT) AS underserved,
+       coalesce(u.underserved, 0) / z.stops AS underserved_share,
+       CASE WHEN t.n_rep > 0
+            THEN (coalesce(u.underserved, 0) / t.n_rep) / (z.stops / t.n_all) END AS lift
+FROM z LEFT JOIN u ON z.zone_code = u.zone_code CROSS JOIN t
+"""
