@@ -543,3 +543,32 @@ SELECT z.zone_code, z.zone_name, z.stops, CAST(coalesce(u.underserved, 0) AS BIG
             THEN (coalesce(u.underserved, 0) / t.n_rep) / (z.stops / t.n_all) END AS lift
 FROM z LEFT JOIN u ON z.zone_code = u.zone_code CROSS JOIN t
 """
+
+DEMAND_REGRESSION_SQL = f"""
+WITH e AS (
+  SELECT CAST(total_passengers AS DOUBLE) AS y, CAST(total_population AS DOUBLE) AS a,
+         CAST(distance_km AS DOUBLE) AS b
+  FROM ({pl.ELIGIBLE_STOPS_SQL})
+  WHERE total_passengers IS NOT NULL AND total_population IS NOT NULL AND distance_km IS NOT NULL
+),
+m AS (
+  SELECT COUNT(*) AS n, avg(y) AS my, avg(a) AS ma, avg(b) AS mb,
+         covar_pop(a, a) AS vaa, covar_pop(b, b) AS vbb, covar_pop(a, b) AS vab,
+         covar_pop(a, y) AS vay, covar_pop(b, y) AS vby, covar_pop(y, y) AS vyy
+  FROM e
+),
+s AS (
+  SELECT *, vaa * vbb - vab * vab AS det,
+         n >= 3 AND vaa * vbb > 0 AND vaa * vbb - vab * vab > 1e-12 * (vaa * vbb) AS ok
+  FROM m
+),
+c AS (
+  SELECT *, CASE WHEN ok THEN (vbb * vay - vab * vby) / det END AS b1,
+            CASE WHEN ok THEN (vaa * vby - vab * vay) / det END AS b2
+  FROM s
+)
+SELECT n, CASE WHEN ok THEN my - b1 * ma - b2 * mb END AS intercept,
+       b1 AS coef_population, b2 AS coef_distance,
+       CASE WHEN ok AND vyy > 0 THEN 1.0 - (vyy - (b1 * vay + b2 * vby)) / vyy END AS r2
+FROM c
+"""
