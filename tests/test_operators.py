@@ -327,3 +327,13 @@ def test_add_norms_paths_agree(spark, monkeypatch, single_task):
     ea, eb = _pandas_norm([r[1] for r in rows]), _pandas_norm([r[2] for r in rows])
     for i in range(len(rows)):
         assert math.isclose(got[i][0], ea[i], abs_tol=1e-15) and math.isclose(got[i][1], eb[i], abs_tol=1e-15)
+
+
+def test_jobs_that_sum_hours_fail_without_hour_columns(spark):
+    df = spark.createDataFrame([("a", "r", "202501", "20250201")], "STOPS_ID string, RTE_ID string, USE_YM string, JOB_YMD string")
+    with pytest.raises(ValueError):
+        stop_demand_totals(df)
+    from accessgap.operators.totals import ridership_row_totals
+
+    with pytest.raises(ValueError):
+        ridership_row_totals(df)
