@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from accessgap.llm.hashing import joined, mixed, stretch_hashes
+from accessgap.llm.hashing import joined, mixed, stretch_hashes, text_groups
 from accessgap.llm.storage import read_table, stored
 
 CUT_BITS = 4
@@ -63,8 +63,10 @@ def chunk_texts(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
 
 def _chunk_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        text, start, end, digest = chunk_texts(b["text"])
-        yield pd.DataFrame({"doc_id": b["doc_id"].to_numpy()[text], "start": start, "end": end, "digest": digest.view(np.int64)})
+        texts, ids = b["text"].tolist(), b["doc_id"].to_numpy()
+        for group in text_groups(texts):
+            text, start, end, digest = chunk_texts(texts[group])
+            yield pd.DataFrame({"doc_id": ids[group][text], "start": start, "end": end, "digest": digest.view(np.int64)})
 
 
 def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> DataFrame:

@@ -7,14 +7,17 @@ words.  A final mixing step spreads the bits.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-#: Buffers are hashed in stretches of about so many bytes.
-SEGMENT = 1 << 21
+#: Buffers are hashed in stretches of about so many bytes, which fit a core's cache.
+SEGMENT = 1 << 16
+#: Texts are worked on in groups of about so many characters, for the same reason.
+GROUP_CHARS = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
@@ -59,6 +62,18 @@ def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return out
 
 
+def text_groups(texts) -> Iterator[slice]:
+    """Cut a batch of texts into neighbouring groups of moderate size."""
+    first = size = 0
+    for i, t in enumerate(texts):
+        size += len(t or "") + 1
+        if size >= GROUP_CHARS:
+            yield slice(first, i + 1)
+            first, size = i + 1, 0
+    if size:
+        yield slice(first, len(texts))
+
+
 def joined(texts, lower: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, a line feed after each, and where each starts.
 

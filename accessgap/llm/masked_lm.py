@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessgap.llm.hashing import Lookup, word_hashes
+from accessgap.llm.hashing import Lookup, text_groups, word_hashes
 from accessgap.llm.storage import read_table
 
 FREQUENT_WORDS = 47
@@ -111,11 +111,13 @@ def train(docs: DataFrame, words: np.ndarray, rounds: int = ROUNDS) -> np.ndarra
         def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             network, vocabulary, seen = Network(size, start), Lookup(words), 0
             for b in batches:
-                _, around, target = gaps(word_ids(b["text"], vocabulary)[0])
-                order = np.random.default_rng(len(target)).permutation(len(target))
-                for i in range(0, len(order), BATCH):
-                    network.learn(around[order[i : i + BATCH]], target[order[i : i + BATCH]])
-                seen += len(target)
+                texts = b["text"].tolist()
+                for group in text_groups(texts):
+                    _, around, target = gaps(word_ids(texts[group], vocabulary)[0])
+                    order = np.random.default_rng(len(target)).permutation(len(target))
+                    for i in range(0, len(order), BATCH):
+                        network.learn(around[order[i : i + BATCH]], target[order[i : i + BATCH]])
+                    seen += len(target)
             if seen:
                 yield pd.DataFrame({"place": np.arange(len(network.weights)), "total": network.weights.astype(float) * seen, "seen": seen})
 
@@ -152,7 +154,9 @@ def add_scores(docs: DataFrame, words: np.ndarray, weights: np.ndarray) -> DataF
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         network, vocabulary = Network(size, weights), Lookup(words)
         for texts in batches:
-            n, total = log_likelihoods(texts, network, vocabulary)
+            texts = texts.tolist()
+            parts = [log_likelihoods(texts[group], network, vocabulary) for group in text_groups(texts)]
+            n, total = map(np.concatenate, zip(*parts)) if parts else ([], [])
             yield pd.DataFrame({"n_words": n, "log_likelihood": total})
 
     return docs.withColumn("lm", score("text"))

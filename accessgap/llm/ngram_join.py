@@ -26,8 +26,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from accessgap.llm.components import connected_components
-from accessgap.llm.hashing import mixed, ngram_hashes, word_hashes
+from accessgap.llm.components import connected_components, merge_components
+from accessgap.llm.hashing import mixed, ngram_hashes, text_groups, word_hashes
 from accessgap.llm.storage import read_table, stored
 
 NGRAM = 5
@@ -44,15 +44,17 @@ def gram_sets(texts, n: int = NGRAM) -> Iterator[np.ndarray]:
     A text with fewer than ``n`` words has one, all its words; one without
     words has none.
     """
-    words, _, at = word_hashes(texts, lower=True)
-    grams = ngram_hashes(words, n)
-    for start, end in zip(at[:-1], at[1:]):
-        if end - start >= n:
-            yield np.unique(grams[start : end - n + 1])
-        elif end > start:
-            yield ngram_hashes(words[start:end], end - start)
-        else:
-            yield np.empty(0, np.uint64)
+    for group in text_groups(texts):
+        words, _, at = word_hashes(texts[group], lower=True)
+        grams = ngram_hashes(words, n)
+        for start, end in zip(at[:-1], at[1:]):
+            if end - start >= n:
+                ordered = np.sort(grams[start : end - n + 1])
+                yield ordered[np.append(True, ordered[1:] != ordered[:-1])]
+            elif end > start:
+                yield ngram_hashes(words[start:end], end - start)
+            else:
+                yield np.empty(0, np.uint64)
 
 
 def set_key(grams: np.ndarray) -> int:
@@ -62,7 +64,7 @@ def set_key(grams: np.ndarray) -> int:
 
 def _set_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        rows = [(len(s), set_key(s) if len(s) else None) for s in gram_sets(b["text"])]
+        rows = [(len(s), set_key(s) if len(s) else None) for s in gram_sets(b["text"].tolist())]
         yield pd.DataFrame({"doc_id": b["doc_id"], "n": [r[0] for r in rows], "key": pd.array([r[1] for r in rows], "Int64")})
 
 
@@ -86,7 +88,7 @@ def _head_rows(buckets: int):
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
             heads, owners, seen = [], [], set()
-            for s in gram_sets(b["text"]):
+            for s in gram_sets(b["text"].tolist()):
                 key = set_key(s) if len(s) else None
                 if key is None or key in seen:
                     continue
@@ -163,7 +165,7 @@ def possible_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _gram_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for b in batches:
-        grams = list(gram_sets(b["text"]))
+        grams = list(gram_sets(b["text"].tolist()))
         keys = [set_key(s) if len(s) else 0 for s in grams]
         yield pd.DataFrame({"key": b["key"], "n": b["n"], "own": keys, "grams": [s.view(np.int64) for s in grams]})
 
@@ -227,8 +229,8 @@ def count_overlaps(pairs: DataFrame, cut: DataFrame) -> DataFrame:
     )
 
 
-def similar_links(ordered: DataFrame) -> DataFrame:
-    """Links (a, b) between classes that connect the same ones as all links do."""
+def similar_classes(ordered: DataFrame) -> DataFrame:
+    """(node, component) for all classes with links, ``component`` the smallest key they reach."""
     own = F.col("n") - F.col("s")
     length = F.col("n") - F.ceil(F.col("n") * 0.75) + 1 - own
     heads = stored(
@@ -271,7 +273,7 @@ def similar_links(ordered: DataFrame) -> DataFrame:
         .distinct()
         .join(stars, ["a", "b"], "left_anti")
     )
-    return found.unionByName(stored(count_overlaps(stored(rest, "rest"), cut), "found"))
+    return merge_components(labels, stored(count_overlaps(stored(rest, "rest"), cut), "found"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -284,7 +286,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text")
     sets = stored(docs.mapInPandas(_set_rows, "doc_id long, n long, key long"), "sets")
     ordered = ordered_sets(docs, stored(possible_sets(docs, sets), "classes"))
-    labels = connected_components(similar_links(ordered))
+    labels = similar_classes(ordered)
     placed = sets.join(labels, F.col("key") == F.col("node"), "left").select(
         "doc_id", "n", F.coalesce("component", "key").alias("class")
     )
