@@ -12,6 +12,7 @@ on source and block number.  The same seed gives the same mix.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -29,8 +30,6 @@ SEED = 20_250_101
 WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MAX_PASSES = 2.0
-#: Running totals are taken in parts of about so many documents.
-PART_ROWS = 50_000
 
 SPACES = r"[\x20\x09-\x0D]+"
 
@@ -72,10 +71,11 @@ def lay_end_to_end(docs: DataFrame) -> DataFrame:
     """Add ``start``: the words of the same source before each document.
 
     ``docs`` has source, doc_id, size, text_hash.  Documents are dealt into
-    parts by hash, each part sums its own, and the parts' totals are summed in
-    a table with one row per part, so a source of any size is spread out.
+    parts by hash, as many as a part then has documents; each part sums its own,
+    and the parts' totals are summed in turn, so a source of any size is spread
+    out.
     """
-    parts = max(1, docs.count() // PART_ROWS)
+    parts = max(1, isqrt(docs.count()))
     dealt = docs.withColumn("part", F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(parts)).cast("int"))
     totals = dealt.groupBy("source", "part").agg(F.sum("size").alias("words"))
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
