@@ -130,10 +130,13 @@ def find_passages(docs: DataFrame, items: DataFrame, width: int = WINDOW, slop:
     )
     same = lambda w, c: (c["off"] == 0) & (c["start"] >= 0) & (F.slice(w, F.greatest(c["start"], F.lit(0)) + 1, F.size(c["words"])) == c["words"])
     exact = bind(F.struct("words", "candidates"), lambda t: F.filter(t["candidates"], lambda c: same(t["words"], c)))
+    # Texts are smaller than their word lists, so they are split again after the join.
     return (
-        words.dropDuplicates(["doc"])
+        docs.select(doc_key(docs).alias("doc"), "text")
         .join(candidates, F.col("doc") == F.col("found"))
+        .select("doc", lookup_words(F.col("text")).alias("words"), "candidates")
         .select("doc", F.size("candidates").alias("n"), exact.alias("exact"))
+        .dropDuplicates(["doc"])
         .select(
             "doc",
             F.transform("exact", lambda c: F.struct(c["start"].alias("start"), (c["start"] + F.size(c["words"])).alias("end"), c["item_ids"].alias("item_ids"))).alias("hits"),
