@@ -27,17 +27,22 @@ def strip_space(c: str | Column) -> Column:
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
 
 
+#: Decimal numbers as people and services write them; type suffixes and
+#: hexadecimal forms, which a cast would take, are not among them.
+NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def lenient_double(c: str | Column) -> Column:
     """Parse text as a double; empty, unparsable or non-finite text gives NULL."""
     text = strip_space(c)
-    value = text.try_cast("double")
+    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     return F.when(is_finite(value), value)
 
 
 def lenient_number(c: str | Column, type_name: str) -> Column:
     """Parse text as any numeric type; empty or unparsable text gives NULL."""
     text = strip_space(c)
-    return F.when(text != "", text.try_cast(type_name))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(type_name))
 
 
 def hour_columns(df: DataFrame, prefix: str = HOUR_PREFIX) -> list[str]:

@@ -92,6 +92,15 @@ def _rule_columns() -> tuple[Column, Column, Column]:
     return periodised, cap, known
 
 
+#: A bare JSON number and everything before it since the last one; strings are stepped over whole.
+_BARE_NUMBER = r'(\G(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
+
+
+def _numbers_as_text(body: Column) -> Column:
+    """Quote the numbers of a JSON text, so that its reader keeps them as written."""
+    return F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
+
+
 def page_metadata(pages: DataFrame) -> DataFrame:
     """Small per-page facts: success, whether it holds a row list, how many records."""
     env = F.from_json(F.col("body"), _ENVELOPE)
@@ -141,7 +150,7 @@ def page_choice(meta: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         .groupBy("service", "_pkey", "start_idx")
         .agg(
             F.max_by(
-                F.struct("page_id", "period", "has_rows", "n_rows", "periodised"),
+                F.struct("page_id", "fetched_at", "period", "has_rows", "n_rows", "periodised"),
                 F.struct("fetched_at", "page_id"),
             ).alias("_p")
         )
@@ -195,9 +204,10 @@ def land_records(pages: DataFrame, services: list[str] | None = None, *, check:
     accepted, _, missing = page_choice(meta)
     if check:
         _check_missing(missing)
-    chosen = accepted.select("page_id", "periodised")
-    env = F.from_json(F.col("body"), _ENVELOPE)
-    body_rows = scoped.join(chosen, "page_id").select(
+    # Crawls of the same requests share page ids; the fetch time tells them apart.
+    chosen = accepted.select("page_id", "fetched_at", "periodised")
+    env = F.from_json(_numbers_as_text(F.col("body")), _ENVELOPE)
+    body_rows = scoped.join(chosen, ["page_id", "fetched_at"]).select(
         "service",
         "period",
         "start_idx",

@@ -238,3 +238,30 @@ def test_followup_requests(spark):
         (rid, "202505", 1001, 2000, "never_succeeded"),
         (rid, "202506", 1001, 2000, "not_ended"),
     ]
+
+
+def _stop_page(page_id: int, at: dt.datetime, record: str) -> tuple:
+    """A made-up page of the stop service that holds one record."""
+    body = '{"busStopLocationXyInfo": {"list_total_count": 1, "RESULT": {"CODE": "INFO-000"}, "row": [' + record + "]}}"
+    return (page_id, "busStopLocationXyInfo", None, 1, 1000, at, 200, body)
+
+
+PAGE_SCHEMA = (
+    "page_id long, service string, period string, start_idx int, end_idx int, "
+    "fetched_at timestamp, http_status int, body string"
+)
+
+
+def test_numbers_keep_their_text(spark):
+    record = '{"A": 1.50, "B": 1e7, "C": -12345678901234.1234, "D": "no 1.50 \\" 2", "E": null, "F2": 0}'
+    rows = spark.createDataFrame([_stop_page(1, dt.datetime(2026, 1, 5), record)], PAGE_SCHEMA)
+    landed = pg.land_records(rows).collect()
+    assert landed[0]["record"] == {
+        "A": "1.50", "B": "1e7", "C": "-12345678901234.1234", "D": 'no 1.50 " 2', "E": None, "F2": "0",
+    }
+
+
+def test_second_crawl_with_the_same_page_ids_adds_nothing(spark):
+    pages = [_stop_page(1, dt.datetime(2026, 1, day), f'{{"A": {day}}}') for day in (5, 6)]
+    landed = pg.land_records(spark.createDataFrame(pages, PAGE_SCHEMA)).collect()
+    assert [r["record"] for r in landed] == [{"A": "6"}]
