@@ -1,67 +1,116 @@
 """Exact nearest-neighbour joins on a planar metric, without all-pairs work.
 
-Points and targets are placed in square cells of ``c`` km after scaling
-longitude by 88 and latitude by 111, which makes the study's distance a plain
-Euclidean one.  Each point is equi-joined to the targets of its 3 x 3 block of
-cells.  Any target outside that block is more than ``c`` away, so a best
-candidate at a distance of at most ``c`` is the exact nearest target,
-including ties.  Points with no such candidate move to the next level with
-cells four times as large; once a cell is wider than the data set every point
-is settled, so the loop always ends and never drops a point, however far
-from every target it lies.
-
-Work stays proportional to points x (targets per block): coordinates are
-de-duplicated first, so a coordinate shared by many rows (a third of a
-table stacked on 0/0, say) is solved once, and the level-0 cell size is
-chosen from the measured target density.
-
-A target table of at most ``BROADCAST_TARGETS`` rows (checked by a count) is
-instead broadcast, and each point is compared with every target in one
-nested-loop pass: per-point work is bounded by that size and no level loop is
-needed.
+Targets are grouped into square cells, cells into cells four times as wide, and
+so on up to a level with few cells.  Every cell carries the bounding box of its
+targets and an array of what lies in it.  Each point then walks down that tree
+twice:
+
+* first along the one cell per level that promises the closest target, which
+  gives the distance to some real target;
+* then into every cell whose box lies no farther away than that, down to the
+  targets.  A cell that is left out cannot hold the nearest one.
+
+The work per point depends on how many boxes lie about as near as the nearest
+target, not on how far that target is, so points in an area without targets cost
+about as much as others.  Points so far away that distances round to the same
+value tie with every target, and are compared with all of them.
+
+Coordinates are de-duplicated on both sides first, so one that many rows share
+(a third of a table stacked on 0/0, say) is solved once.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from accessgap.functions.geo import KM_PER_DEG_LAT, KM_PER_DEG_LON, planar_km, valid_point
-from accessgap.workspace import cut_lineage
 
-# Settled distances must clear the cell size by this relative margin, which
+# Boxes are kept up to this relative margin beyond the distance found, which
 # covers the rounding of scaled coordinates against the distance formula.
 _SAFETY = 1e-9
-# Aim for about this many targets per level-0 cell.
-_TARGETS_PER_CELL = 2.0
-# Cell size used to measure target density.
-_PROBE_CELL_KM = 2.0
-# Unsettled points at or below this count are broadcast to the targets.
-_BROADCAST_POINTS = 100_000
-# Target tables at or below this many rows are broadcast whole.
-BROADCAST_TARGETS = 1024
-
-
-def _cell(v, size_km: float):
-    return F.floor(v / F.lit(size_km)).cast("long")
-
-
-def _base_cell_km(targets_xy: DataFrame) -> float | None:
-    """Level-0 cell size from the target density; None when there are no targets."""
-    row = targets_xy.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.approx_count_distinct(
-            F.struct(_cell(F.col("_x"), _PROBE_CELL_KM), _cell(F.col("_y"), _PROBE_CELL_KM))
-        ).alias("cells"),
-    ).first()
-    n, cells = row["n"], row["cells"]
-    if not n:
+# Width in km of the smallest cells; each level's cells are four times as wide.
+_FINEST_KM = 1 / 16
+_LEVELS = 10
+# Targets per cell at most, where the finest cells allow it, and cells to start from.
+_CELL_TARGETS = 32
+_TOP_CELLS = 64
+# Cell numbers stop here; boxes hold real coordinates, so outliers stay exact.
+_MAX_CELL = 1e12
+# Scaled coordinates stop here, so that their differences are finite.
+_MAX_KM = 1e306
+
+
+def _bounded(value: Column, limit: float) -> Column:
+    return F.greatest(F.lit(-limit), F.least(F.lit(limit), value))
+
+
+def _scaled(degrees: str, km_per_deg: float) -> Column:
+    return _bounded(F.col(degrees) * F.lit(km_per_deg), _MAX_KM)
+
+
+def _parent(cell: str | Column, levels: int = 1) -> Column:
+    return F.shiftright(cell, 2 * levels)
+
+
+def _tree_levels(targets: DataFrame) -> tuple[int, int] | None:
+    """The levels of the lowest and highest cells to use; None without targets."""
+    cells = targets.groupBy("_cx", "_cy").agg(F.count(F.lit(1)).alias("_n"))
+    per_level = cells.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("level"), _parent("_cx", i).alias("x"), _parent("_cy", i).alias("y"))
+                    for i in range(_LEVELS)
+                ]
+            )
+        ).alias("cell"),
+        "_n",
+    )
+    rows = (
+        per_level.groupBy("cell")
+        .agg(F.sum("_n").alias("_n"))
+        .groupBy("cell.level")
+        .agg(F.count(F.lit(1)).alias("cells"), F.max("_n").alias("fullest"))
+        .collect()
+    )
+    if not rows:
         return None
-    per_cell = n / max(cells, 1)
-    size = _PROBE_CELL_KM * math.sqrt(_TARGETS_PER_CELL / per_cell)
-    return min(max(size, 0.05), 64.0)
+    lowest = max((r["level"] for r in rows if r["fullest"] <= _CELL_TARGETS), default=0)
+    highest = min(
+        (r["level"] for r in rows if r["cells"] <= _TOP_CELLS and r["level"] >= lowest),
+        default=_LEVELS - 1,
+    )
+    return lowest, highest
+
+
+def _boxes(cells: DataFrame) -> DataFrame:
+    """The cells one level up, each with the boxes of the cells in it."""
+    return cells.groupBy(_parent("_cx").alias("_px"), _parent("_cy").alias("_py")).agg(
+        F.collect_list(_box()).alias("_inside"),
+        F.min("_x0").alias("_x0"),
+        F.max("_x1").alias("_x1"),
+        F.min("_y0").alias("_y0"),
+        F.max("_y1").alias("_y1"),
+    ).withColumnsRenamed({"_px": "_cx", "_py": "_cy"})
+
+
+def _box() -> Column:
+    return F.struct("_cx", "_cy", "_x0", "_x1", "_y0", "_y1")
+
+
+def _least_km(box: Column) -> Column:
+    """No target in the box is nearer than this."""
+    dx = F.greatest(box["_x0"] - F.col("_x"), F.col("_x") - box["_x1"], F.lit(0.0))
+    dy = F.greatest(box["_y0"] - F.col("_y"), F.col("_y") - box["_y1"], F.lit(0.0))
+    return F.sqrt(dx * dx + dy * dy)
+
+
+def _most_km(box: Column) -> Column:
+    """No target in the box is farther than this."""
+    dx = F.greatest(F.abs(F.col("_x") - box["_x0"]), F.abs(F.col("_x") - box["_x1"]))
+    dy = F.greatest(F.abs(F.col("_y") - box["_y0"]), F.abs(F.col("_y") - box["_y1"]))
+    return F.sqrt(dx * dx + dy * dy)
 
 
 def nearest_neighbours(
@@ -78,131 +127,114 @@ def nearest_neighbours(
     distance_col: str = "distance_km",
     km_per_deg_lat: float = KM_PER_DEG_LAT,
     km_per_deg_lon: float = KM_PER_DEG_LON,
-    base_cell_km: float | None = None,
-    strategy: str = "auto",
     targets_valid: bool = False,
 ) -> DataFrame:
     """For each point, the nearest target (ties: smaller ``target_id``).
 
     Returns ``point_id``, ``target_id``, the ``carry`` columns of that target
-    and ``distance_col``; one row per point with usable coordinates.  Points
-    and targets with a NULL, NaN or infinite coordinate are left out, and no
-    targets give no rows.
-
-    ``strategy`` is ``"auto"`` (broadcast small target tables, grid
-    otherwise), ``"broadcast"`` or ``"grid"``.  ``targets_valid`` skips the
-    target coordinate check for targets known to be finite, such as
-    reprojected points, whose long expressions the check would otherwise
-    repeat.
+    (of types that can be ordered) and ``distance_col``; one row per point with
+    usable coordinates.  Points and targets with a NULL, NaN or infinite
+    coordinate are left out, and no targets give no rows.
+
+    ``targets_valid`` skips the target coordinate check for targets known to be
+    finite, such as reprojected points, whose long expressions the check would
+    otherwise repeat.
     """
-    spark = points.sparkSession
     pts = points.where(valid_point(point_lon, point_lat)).select(
         F.col(point_id).alias("_pid"),
         F.col(point_lon).alias("_lon"),
         F.col(point_lat).alias("_lat"),
     )
     checked = targets if targets_valid else targets.where(valid_point(target_lon, target_lat))
-    tgt = checked.select(
-        F.col(target_id).alias("_tid"),
-        F.col(target_lon).alias("_tlon"),
-        F.col(target_lat).alias("_tlat"),
-        *[F.col(c).alias(f"_c_{i}") for i, c in enumerate(carry)],
-    )
-    out_cols = [
-        F.col("_pid").alias(point_id),
-        F.col("_tid").alias(target_id),
-        *[F.col(f"_c_{i}").alias(c) for i, c in enumerate(carry)],
-        F.col("_d").alias(distance_col),
-    ]
-    best_struct = F.struct("_tid", *[f"_c_{i}" for i in range(len(carry))], "_d")
-    # Targets are read once per level or by the size check and the join, so
-    # they are kept; the count that checks the size also fills the cache.
-    tgt = tgt.persist()
-    if strategy == "auto":
-        strategy = "broadcast" if tgt.count() <= BROADCAST_TARGETS else "grid"
-    if strategy == "broadcast":
-        # Every point costs up to BROADCAST_TARGETS distances, so spread the
-        # points over the cluster's cores whatever partitioning they came in.
-        spread = pts.repartition(spark.sparkContext.defaultParallelism, "_pid")
-        pairs = spread.crossJoin(F.broadcast(tgt)).withColumn(
-            "_d",
-            planar_km("_lon", "_lat", "_tlon", "_tlat", km_per_deg_lat, km_per_deg_lon),
-        )
-        best = pairs.groupBy("_pid", "_lon", "_lat").agg(
-            F.min_by(best_struct, F.struct("_d", "_tid")).alias("_b")
+    carried = [f"_c_{i}" for i in range(len(carry))]
+    size = F.lit(_FINEST_KM)
+    # One target per coordinate: of several, the smallest id wins every tie.
+    spots = (
+        checked.select(
+            F.col(target_lon).alias("_tlon"),
+            F.col(target_lat).alias("_tlat"),
+            F.struct(
+                F.col(target_id).alias("_tid"), *[F.col(c).alias(n) for c, n in zip(carry, carried)]
+            ).alias("_t"),
         )
-        return best.select("_pid", "_b.*").select(*out_cols)
-
-    tgt_xy = tgt.withColumn("_x", F.col("_tlon") * F.lit(km_per_deg_lon)).withColumn(
-        "_y", F.col("_tlat") * F.lit(km_per_deg_lat)
+        .groupBy("_tlon", "_tlat")
+        .agg(F.min("_t").alias("_t"))
+        .withColumn("_tx", _scaled("_tlon", km_per_deg_lon))
+        .withColumn("_ty", _scaled("_tlat", km_per_deg_lat))
+        .withColumn("_cx", F.floor(_bounded(F.col("_tx") / size, _MAX_CELL)).cast("long"))
+        .withColumn("_cy", F.floor(_bounded(F.col("_ty") / size, _MAX_CELL)).cast("long"))
+        .persist()
     )
-    cell_km = base_cell_km or _base_cell_km(tgt_xy)
-    if cell_km is None:
-        empty = pts.limit(0).select(
-            "_pid",
-            F.lit(None).cast(targets.schema[target_id].dataType).alias("_tid"),
-            *[
-                F.lit(None).cast(targets.schema[c].dataType).alias(f"_c_{i}")
-                for i, c in enumerate(carry)
-            ],
-            F.lit(None).cast("double").alias("_d"),
-        )
-        return empty.select(*out_cols)
-
-    # Solve each distinct coordinate once.  Every level's results and the
-    # points still open are checkpointed, which keeps each level's plan
-    # small and lets a lost executor recompute one level, not the loop.
-    locs = pts.select("_lon", "_lat").distinct()
-    pending = cut_lineage(
-        locs.withColumn("_x", F.col("_lon") * F.lit(km_per_deg_lon)).withColumn(
-            "_y", F.col("_lat") * F.lit(km_per_deg_lat)
+    # Without targets the tree is empty, and so is the result.
+    lowest, highest = _tree_levels(spots) or (0, 0)
+
+    leaves = (
+        spots.withColumn("_cx", _parent("_cx", lowest))
+        .withColumn("_cy", _parent("_cy", lowest))
+        .groupBy("_cx", "_cy")
+        .agg(
+            F.collect_list(F.struct("_tlon", "_tlat", "_t")).alias("_inside"),
+            F.min("_tx").alias("_x0"),
+            F.max("_tx").alias("_x1"),
+            F.min("_ty").alias("_y0"),
+            F.max("_ty").alias("_y1"),
         )
     )
-    remaining = pending.count()
-    settled: list[DataFrame] = []
-    while remaining > 0:
-        size = cell_km
-        near = pending.select(
-            "_lon",
-            "_lat",
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(
-                            (_cell(F.col("_x"), size) + dx).alias("_cx"),
-                            (_cell(F.col("_y"), size) + dy).alias("_cy"),
-                        )
-                        for dx in (-1, 0, 1)
-                        for dy in (-1, 0, 1)
-                    ]
-                )
-            ).alias("_k"),
-        ).select("_lon", "_lat", "_k._cx", "_k._cy")
-        if remaining <= _BROADCAST_POINTS:
-            near = F.broadcast(near)
-        cand_targets = tgt_xy.withColumn("_cx", _cell(F.col("_x"), size)).withColumn(
-            "_cy", _cell(F.col("_y"), size)
-        )
-        cand = near.join(cand_targets, ["_cx", "_cy"]).withColumn(
-            "_d",
-            planar_km("_lon", "_lat", "_tlon", "_tlat", km_per_deg_lat, km_per_deg_lon),
+    levels = [leaves]
+    for _ in range(lowest, highest):
+        levels.append(_boxes(levels[-1]))
+    # One row that holds the boxes of the highest level: few, whatever the number of targets.
+    root = levels[-1].agg(F.collect_list(_box()).alias("_top")).where(F.size("_top") > 0)
+    downwards = [level.select("_cx", "_cy", "_inside") for level in reversed(levels)]
+
+    def distance(target: Column) -> Column:
+        return planar_km(
+            F.col("_lon"), F.col("_lat"), target["_tlon"], target["_tlat"], km_per_deg_lat, km_per_deg_lon
         )
-        best = (
-            cand.groupBy("_lon", "_lat")
-            .agg(F.min_by(best_struct, F.struct("_d", "_tid")).alias("_b"))
-            .select("_lon", "_lat", "_b.*")
+
+    def most_promising(boxes: str) -> Column:
+        return F.array_min(
+            F.transform(boxes, lambda b: F.struct(_most_km(b).alias("km"), b["_cx"].alias("x"), b["_cy"].alias("y")))
         )
-        done = cut_lineage(best.where(F.col("_d") <= F.lit(size * (1.0 - _SAFETY))))
-        settled.append(done)
-        pending = cut_lineage(pending.join(done.select("_lon", "_lat"), ["_lon", "_lat"], "left_anti"))
-        remaining = pending.count()
-        cell_km = size * 4.0
-
-    found = settled[0]
-    for more in settled[1:]:
-        found = found.unionByName(more)
-    result = pts.join(found, ["_lon", "_lat"]).select(*out_cols)
-    return result
+
+    # Each distinct coordinate once.  The rows are small and the work per row is not, so
+    # they are spread over all cores, which adaptive execution would not do by size.
+    places = (
+        pts.select("_lon", "_lat")
+        .repartition(points.sparkSession.sparkContext.defaultParallelism, "_lon", "_lat")
+        .distinct()
+        .withColumn("_x", _scaled("_lon", km_per_deg_lon))
+        .withColumn("_y", _scaled("_lat", km_per_deg_lat))
+        .crossJoin(F.broadcast(root))
+    )
+
+    reached = places
+    for depth, level in enumerate(downwards):
+        cell = reached.withColumn("_cell", most_promising("_inside" if depth else "_top"))
+        reached = cell.select(
+            "_lon", "_lat", "_x", "_y", "_top", F.col("_cell.x").alias("_cx"), F.col("_cell.y").alias("_cy")
+        ).join(level, ["_cx", "_cy"])
+    bounded = reached.withColumn("_reach", F.array_min(F.transform("_inside", distance))).drop("_inside")
+
+    # A filter over exploded rows, not inside the array: there, the distance reached
+    # would be worked out again for every box.
+    kept = ["_lon", "_lat", "_x", "_y", "_reach"]
+    for depth, level in enumerate(downwards):
+        boxes = bounded.select(*kept, F.explode("_inside" if depth else "_top").alias("_b"))
+        near_enough = _least_km(F.col("_b")) <= F.col("_reach") * F.lit(1 + _SAFETY) + F.lit(_SAFETY)
+        bounded = boxes.where(near_enough).select(*kept, "_b._cx", "_b._cy").join(level, ["_cx", "_cy"])
+    best_inside = F.array_min(F.transform("_inside", lambda t: F.struct(distance(t).alias("_d"), t["_t"].alias("_t"))))
+    found = (
+        bounded.select("_lon", "_lat", best_inside.alias("_best"))
+        .groupBy("_lon", "_lat")
+        .agg(F.min("_best").alias("_best"))
+    )
+    return pts.join(found, ["_lon", "_lat"]).select(
+        F.col("_pid").alias(point_id),
+        F.col("_best._t._tid").alias(target_id),
+        *[F.col(f"_best._t.{n}").alias(c) for c, n in zip(carry, carried)],
+        F.col("_best._d").alias(distance_col),
+    )
 
 
 def all_pairs(

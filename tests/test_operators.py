@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from accessgap.functions.geo import add_grid_lonlat, planar_km
 from accessgap.functions.numeric import normalize_weights
-from accessgap.operators import ranking
+from accessgap.operators import nearest, ranking
 from accessgap.operators.nearest import nearest_neighbours
 from accessgap.operators.rollup import hierarchy_rollup
 from accessgap.operators.stats import correlation, linear_fit
 from accessgap.operators.totals import distinct_stops, stop_demand_totals
+from accessgap.plans import analysis
 from accessgap.sources.csv_io import export_single_csv, read_csv_named, read_csv_typed, write_csv_parts
 
 
@@ -45,7 +46,8 @@ def _brute(points, targets):
             continue
         best = None
         for tid, tlon, tlat in targets:
-            d = math.sqrt(((plat - tlat) * 111.0) ** 2 + ((plon - tlon) * 88.0) ** 2)
+            dy, dx = (plat - tlat) * 111.0, (plon - tlon) * 88.0
+            d = math.sqrt(dy * dy + dx * dx)
             if best is None or (d, tid) < best:
                 best = (d, tid)
         if best is not None:
@@ -67,12 +69,16 @@ def _random_case(seed: int):
     return points, targets
 
 
-@pytest.mark.parametrize("strategy", ["broadcast", "grid"])
-def test_nearest_neighbours_equals_brute_force(spark, strategy):
+@pytest.mark.parametrize("cell_targets, top_cells", [(32, 64), (2, 4)])
+def test_nearest_neighbours_equals_brute_force(spark, monkeypatch, cell_targets, top_cells):
+    monkeypatch.setattr(nearest, "_CELL_TARGETS", cell_targets)
+    monkeypatch.setattr(nearest, "_TOP_CELLS", top_cells)
     points, targets = _random_case(3)
+    points.append(("huge", 1e300, -1e200))
+    targets.append(("zz_huge", 1e200, 1e300))
     pdf = spark.createDataFrame(points, "id string, lon double, lat double")
     tdf = spark.createDataFrame(targets, "tid string, lon double, lat double")
-    got = nearest_neighbours(pdf, tdf, point_id="id", target_id="tid", strategy=strategy).collect()
+    got = nearest_neighbours(pdf, tdf, point_id="id", target_id="tid").collect()
     got = {r["id"]: (r["tid"], r["distance_km"]) for r in got}
     exp = _brute(points, targets)
     assert set(got) == set(exp)
@@ -81,11 +87,12 @@ def test_nearest_neighbours_equals_brute_force(spark, strategy):
         assert math.isclose(got[k][1], d, rel_tol=1e-12, abs_tol=1e-12)
 
 
-def test_grid_with_small_cells_still_exact(spark):
+def test_points_far_from_all_targets_meet_few_of_them(spark):
     points, targets = _random_case(11)
+    points = [(pid, lon + 5.0, lat - 3.0) for pid, lon, lat in points[:1500]]
     pdf = spark.createDataFrame(points, "id string, lon double, lat double")
     tdf = spark.createDataFrame(targets, "tid string, lon double, lat double")
-    got = nearest_neighbours(pdf, tdf, point_id="id", target_id="tid", strategy="grid", base_cell_km=0.05).collect()
+    got = nearest_neighbours(pdf, tdf, point_id="id", target_id="tid").collect()
     exp = _brute(points, targets)
     assert {r["id"]: r["tid"] for r in got} == {k: v[0] for k, v in exp.items()}
 
@@ -93,8 +100,7 @@ def test_grid_with_small_cells_still_exact(spark):
 def test_nearest_with_no_targets_gives_no_rows(spark):
     pdf = spark.createDataFrame([("a", 127.0, 37.5)], "id string, lon double, lat double")
     tdf = spark.createDataFrame([], "tid string, lon double, lat double")
-    for strategy in ("auto", "grid"):
-        assert nearest_neighbours(pdf, tdf, point_id="id", target_id="tid", strategy=strategy).count() == 0
+    assert nearest_neighbours(pdf, tdf, point_id="id", target_id="tid").count() == 0
 
 
 def _pandas_norm(values):
@@ -283,25 +289,22 @@ def test_single_file_export_with_bom(spark):
     assert [tuple(r) for r in read_csv_named(spark, path, schema).collect()] == [(1, "a"), (2, "b")]
 
 
-def test_scenario_ranking_paths_agree(spark, monkeypatch):
-    from accessgap.plans import analysis
-
-    rnd = random.Random(8)
-    rows = [(f"s{i:04d}", rnd.random(), rnd.random(), rnd.choice([0.5, rnd.random()])) for i in range(300)]
+def test_scenarios_are_ranked_by_their_shares(spark):
+    rows = [(f"s{i:03d}", (i * 37 % 11) / 10, (i * 13 % 7) / 6, (i * 5 % 9) / 8) for i in range(60)]
     df = spark.createDataFrame(rows, "stop_id string, p_norm double, b_norm double, d_norm double")
-    sc = spark.createDataFrame([(1, 0.3, 0.4, 0.3), (2, 0.0, 0.0, 1.0)], "scenario_id int, w_pop double, w_on double, w_dist double")
-    windowed = sorted(tuple(r) for r in analysis.rank_scenarios(df, sc).collect())
-    monkeypatch.setattr(analysis, "WINDOW_ROWS", 10)
-    distributed = sorted(tuple(r) for r in analysis.rank_scenarios(df, sc).collect())
-    assert windowed == distributed
-    for sid, w in ((1, (0.3, 0.4, 0.3)), (2, (0.0, 0.0, 1.0))):
-        order = sorted(rows, key=lambda r: (-(w[0] * r[1] + w[1] * r[2] + w[2] * r[3]), r[0]))
-        got = [r[2] for r in windowed if r[0] == sid]
-        assert got == [r[0] for r in order]
-    top = analysis.rank_scenarios(df, sc, k=5).collect()
-    assert len(top) == 10 and max(r["rank"] for r in top) == 5
-    with pytest.raises(ValueError):
-        analysis.rank_scenarios(df, spark.createDataFrame([(1, -0.1, 0.5, 0.6)], "scenario_id int, w_pop double, w_on double, w_dist double"))
+    columns = "scenario_id long, w_pop double, w_on double, w_dist double"
+    weights = {1: (0.3, 0.4, 0.3), 2: (0.0, 0.0, 1.0), 3: (0.0, 0.0, 0.5), 4: (0.0, 0.0, 0.0)}
+    scenarios = spark.createDataFrame([(i, *w) for i, w in weights.items()], columns)
+    got = {}
+    for r in sorted(analysis.rank_scenarios(df, scenarios, k=5).collect()):
+        got.setdefault(r["scenario_id"], []).append((r["rank"], r["stop_id"]))
+    for i, w in weights.items():
+        share = normalize_weights(*w)
+        best = sorted((-(share[0] * p + share[1] * b + share[2] * d), s) for s, p, b, d in rows)[:5]
+        assert got[i] == [(n + 1, s) for n, (_, s) in enumerate(best)]
+    for bad in (-0.1, float("nan"), float("inf")):
+        with pytest.raises(Exception, match="weights must be finite"):
+            analysis.rank_scenarios(df, spark.createDataFrame([(1, bad, 0.5, 0.6)], columns)).collect()
 
 
 def test_csv_view_binds_columns_by_position(spark):
