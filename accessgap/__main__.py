@@ -26,6 +26,8 @@ JOBS = {
     "access_table_job": pipeline.access_table_job,
     "underserved_report_job": pipeline.underserved_report_job,
     "dashboard_scenario_job": analysis.dashboard_scenario_job,
+    "scenario_ranking": analysis.scenario_ranking,
+    "report_scenario_sweep": analysis.report_scenario_sweep,
     "reproject_zones": pipeline.reproject_zones,
     "nearest_zone": pipeline.nearest_zone,
     "nearest_station": pipeline.nearest_station,

@@ -14,10 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from accessgap.functions.geo import is_finite
 from accessgap.functions.numeric import (
     DEFAULT_WEIGHTS,
+    ZERO_TOTAL_WEIGHT,
     normalize_weights,
     weighted_score,
+    weighted_score_columns,
 )
 from accessgap.operators.nearest import nearest_neighbours
 from accessgap.operators.ranking import approx_norms, ordinal_rank
@@ -25,14 +28,9 @@ from accessgap.operators.rollup import hierarchy_rollup
 from accessgap.operators.stats import correlation, linear_fit
 from accessgap.plans import pipeline as pl
 from accessgap.sources.csv_io import export_single_csv, read_csv_named
+from accessgap.sources import tables as tb
 from accessgap.workspace import job_dir
 
-# Scenario tables larger than this are rejected: each scenario is one
-# ranking pass.
-MAX_SCENARIOS = 1000
-# Inputs up to this many rows are ranked per scenario with one window.
-WINDOW_ROWS = 100_000
-
 REPORT_REQUIRED = ("lon", "lat", "total_passengers", "distance_km", "robust_score")
 
 SCORED_COLUMNS = [
@@ -122,17 +120,27 @@ def approx_score_all(
 # Scenarios and the dashboard.
 
 
-def _scenario_rows(scenarios: DataFrame) -> list[tuple[int, float, float, float]]:
-    rows = scenarios.select("scenario_id", "w_pop", "w_on", "w_dist").limit(MAX_SCENARIOS + 1).collect()
-    if len(rows) > MAX_SCENARIOS:
-        raise ValueError(f"at most {MAX_SCENARIOS} scenarios are supported")
-    out = []
-    for r in rows:
-        weights = (float(r["w_pop"]), float(r["w_on"]), float(r["w_dist"]))
-        if any(w < 0 for w in weights):
-            raise ValueError(f"scenario {r['scenario_id']} has a negative weight")
-        out.append((int(r["scenario_id"]), *weights))
-    return out
+def scenario_shares(scenarios: DataFrame) -> DataFrame:
+    """scenario_id and its three weights divided by their total (0.333 each without one).
+
+    A missing, negative, NaN or infinite weight fails the job.
+    """
+    weights = [F.col(c) for c in ("w_pop", "w_on", "w_dist")]
+    usable = F.lit(True)
+    for w in weights:
+        usable = usable & is_finite(w) & (w >= 0)
+    total = weights[0] + weights[1] + weights[2]
+    message = F.concat(F.lit("weights must be finite and not negative in scenario "), F.col("scenario_id"))
+    return scenarios.select(
+        "scenario_id",
+        *[
+            F.when(~F.coalesce(usable, F.lit(False)), F.raise_error(message).cast("double"))
+            .when(total > 0, w / total)
+            .otherwise(F.lit(ZERO_TOTAL_WEIGHT))
+            .alias(name)
+            for w, name in zip(weights, ("w_pop", "w_on", "w_dist"))
+        ],
+    )
 
 
 def select_zones(df: DataFrame, zones: Sequence[str] | None) -> DataFrame:
@@ -146,45 +154,37 @@ def rank_scenarios(
     scored: DataFrame,
     scenarios: DataFrame,
     *,
-    k: int | None = None,
+    k: int = pl.TOP_K,
     zones: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Re-rank stops under each scenario's weights with their frozen norms.
-
-    ``scenarios`` holds scenario_id, w_pop, w_on and w_dist, applied as
-    given.  For each scenario, stops are ordered by dynamic_score descending
-    (ties: smaller stop_id) and the first ``k`` kept (all when ``k`` is None).
-    Each scenario is one pass over the stops, so no stop-by-scenario product
-    is formed: a top-k pass when ``k`` is set; otherwise a window over a
-    small input, or the distributed ordinal rank over a large one.
+    """The ``k`` best stops under each scenario's weights, with the stops' frozen norms.
+
+    ``scenarios`` holds scenario_id, w_pop, w_on and w_dist (see
+    ``scenario_shares``).  Stops are ordered by dynamic_score descending, ties by
+    smaller stop_id.
+
+    All scenarios are ranked in one pass.  Scenarios with equal shares have equal
+    rankings, so each different weighting is ranked once: sliders with eleven steps
+    allow at most 1,331 of them, however many scenarios there are, which is what
+    bounds the broadcast.  Every task keeps its own k best per weighting before rows
+    are shuffled.
     """
-    base = select_zones(scored, zones).select("stop_id", "p_norm", "b_norm", "d_norm").persist()
-    order = [F.col("dynamic_score").desc(), F.col("stop_id").asc()]
-    n_rows = base.count() if k is None else None
-    parts = []
-    for sid, w_pop, w_on, w_dist in _scenario_rows(scenarios):
-        scored_s = base.select(
-            F.lit(sid).cast("int").alias("scenario_id"),
+    shares = scenario_shares(scenarios)
+    weights = ["w_pop", "w_on", "w_dist"]
+    order = Window.partitionBy(*weights).orderBy(F.col("dynamic_score").desc(), F.col("stop_id").asc())
+    ranked = (
+        select_zones(scored, zones)
+        .select("stop_id", "p_norm", "b_norm", "d_norm")
+        .crossJoin(F.broadcast(shares.select(*weights).distinct()))
+        .select(
+            *weights,
             "stop_id",
-            weighted_score("p_norm", "b_norm", "d_norm", (w_pop, w_on, w_dist)).alias("dynamic_score"),
+            weighted_score_columns("p_norm", "b_norm", "d_norm", *weights).alias("dynamic_score"),
         )
-        if k is not None:
-            scored_s = scored_s.orderBy(*order).limit(k)
-        elif n_rows > WINDOW_ROWS:
-            scored_s = ordinal_rank(scored_s, "dynamic_score", "stop_id", "rank", n_rows=n_rows)
-        parts.append(scored_s)
-    if not parts:
-        return scored.sparkSession.createDataFrame(
-            [], "scenario_id int, rank int, stop_id string, dynamic_score double"
-        )
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    if k is None and n_rows > WINDOW_ROWS:
-        rank = F.col("rank")
-    else:
-        rank = F.row_number().over(Window.partitionBy("scenario_id").orderBy(*order))
-    return allp.select("scenario_id", rank.cast("int").alias("rank"), "stop_id", "dynamic_score")
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+    )
+    return shares.join(ranked, weights).select("scenario_id", "rank", "stop_id", "dynamic_score")
 
 
 def dashboard_view(
@@ -421,6 +421,18 @@ def dashboard_scenario_job(
     return run_dashboard(spark, f"{out}/report", out, weights=weights, zones=zones)
 
 
+def scenario_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 best of all eligible stops under each of the planners' weightings."""
+    scored, _ = score_eligible(pl.access_frame(spark, data_dir))
+    return rank_scenarios(scored, tb.read_table(spark, data_dir, tb.SCENARIO_WEIGHTS))
+
+
+def report_scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stops of the underserved report in their order under each of the planners' weightings."""
+    report = complete_report_rows(pl.report_frame(spark, data_dir))
+    return rank_scenarios(report, tb.read_table(spark, data_dir, tb.SCENARIO_WEIGHTS))
+
+
 def zone_listing(
     spark: SparkSession,
     data_dir: str,
@@ -572,3 +584,29 @@ SELECT n, CASE WHEN ok THEN my - b1 * ma - b2 * mb END AS intercept,
        CASE WHEN ok AND vyy > 0 THEN 1.0 - (vyy - (b1 * vay + b2 * vby)) / vyy END AS r2
 FROM c
 """
+
+
+def _scenario_sql(source: str) -> str:
+    return f"""
+WITH t AS (SELECT *, w_pop + w_on + w_dist AS total FROM scenario_weights),
+w AS (
+  SELECT scenario_id,
+         CASE WHEN total > 0 THEN w_pop / total ELSE CAST(0.333 AS DOUBLE) END AS w_pop,
+         CASE WHEN total > 0 THEN w_on / total ELSE CAST(0.333 AS DOUBLE) END AS w_on,
+         CASE WHEN total > 0 THEN w_dist / total ELSE CAST(0.333 AS DOUBLE) END AS w_dist
+  FROM t
+),
+d AS (
+  SELECT w.scenario_id, s.stop_id,
+         w.w_pop * s.p_norm + w.w_on * s.b_norm + w.w_dist * s.d_norm AS dynamic_score
+  FROM ({source}) s CROSS JOIN w
+)
+SELECT scenario_id,
+       CAST(row_number() OVER (PARTITION BY scenario_id ORDER BY dynamic_score DESC, stop_id) AS INTEGER) AS rank,
+       stop_id, dynamic_score
+FROM d QUALIFY rank <= 100
+"""
+
+
+SCENARIO_RANKING_SQL = _scenario_sql(pl.SCORED_STOPS_SQL)
+REPORT_SCENARIO_SWEEP_SQL = _scenario_sql(_COMPLETE_REPORT_SQL)

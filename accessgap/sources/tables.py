@@ -10,6 +10,7 @@ ADMIN_ZONES = "admin_zones"
 BUS_RIDERSHIP = "bus_ridership"
 LIVING_POPULATION = "living_population"
 API_PAGES = "api_pages"
+SCENARIO_WEIGHTS = "scenario_weights"
 
 RAW_TABLES = (BUS_STOPS, RAIL_STATIONS, ADMIN_ZONES, BUS_RIDERSHIP, LIVING_POPULATION)
 

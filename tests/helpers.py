@@ -8,7 +8,7 @@ import math
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("bus_stops", "rail_stations", "admin_zones", "bus_ridership", "living_population", "api_pages")
+RAW_TABLES = ("bus_stops", "rail_stations", "admin_zones", "bus_ridership", "living_population", "api_pages", "scenario_weights")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
