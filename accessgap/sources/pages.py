@@ -15,7 +15,8 @@ Which pages count, per service and period, read in ``start_idx`` order:
   first page with fewer than 1,000 records (that page counts) or at the first
   page without the service key (it does not count); population counts starts
   below 12,000 only;
-* a start before the end that never had a successful fetch fails the job.
+* a start before the end that never had a successful fetch, asked for or not, fails
+  the job.
 
 Bodies are parsed map-side; the page choice works on small per-page
 metadata with aggregates only, so no window or single task ever sees a whole
@@ -60,9 +61,8 @@ PAGE_RULES = {
 }
 
 RECORD = T.MapType(T.StringType(), T.StringType())
-_ENVELOPE = T.MapType(
-    T.StringType(), T.StructType([T.StructField("row", T.ArrayType(RECORD))])
-)
+_SECTIONS = T.MapType(T.StringType(), T.StringType())
+_SECTION = T.StructType([T.StructField("row", T.ArrayType(RECORD))])
 
 HOURS = range(24)
 RIDERSHIP_HOUR_FIELDS = [
@@ -101,10 +101,17 @@ def _numbers_as_text(body: Column) -> Column:
     return F.regexp_replace(body, _BARE_NUMBER, '$1"$2"')
 
 
+def _row_list(sections: Column, key: Column) -> Column:
+    """The row list of one top-level key; NULL where the key is missing or holds none."""
+    return F.from_json(F.try_element_at(sections, key), _SECTION)["row"]
+
+
+def _first_key(sections: Column) -> Column:
+    return F.try_element_at(F.map_keys(sections), F.lit(1))
+
+
 def page_metadata(pages: DataFrame) -> DataFrame:
     """Small per-page facts: success, whether it holds a row list, how many records."""
-    env = F.from_json(F.col("body"), _ENVELOPE)
-    first_key = F.try_element_at(F.map_keys(env), F.lit(1))
     periodised, cap, known = _rule_columns()
     parsed = pages.select(
         "page_id",
@@ -113,13 +120,11 @@ def page_metadata(pages: DataFrame) -> DataFrame:
         "start_idx",
         "fetched_at",
         "http_status",
-        env.alias("_env"),
-        first_key.alias("_first"),
+        F.try_parse_json("body").isNotNull().alias("_json"),
+        F.from_json("body", _SECTIONS).alias("_sections"),
     )
-    rows = F.when(
-        periodised,
-        F.when(F.map_contains_key("_env", F.col("service")), F.col("_env")[F.col("service")]["row"]),
-    ).otherwise(F.when(F.col("_first").isNotNull(), F.col("_env")[F.col("_first")]["row"]))
+    key = F.when(periodised, F.col("service")).otherwise(_first_key(F.col("_sections")))
+    rows = _row_list(F.col("_sections"), key)
     return parsed.select(
         "page_id",
         "service",
@@ -128,7 +133,7 @@ def page_metadata(pages: DataFrame) -> DataFrame:
         "start_idx",
         "fetched_at",
         "http_status",
-        ((F.col("http_status") == 200) & F.col("_env").isNotNull()).alias("ok"),
+        ((F.col("http_status") == 200) & F.col("_json")).alias("ok"),
         rows.isNotNull().alias("has_rows"),
         F.coalesce(F.size(rows), F.lit(0)).alias("n_rows"),
         periodised.alias("periodised"),
@@ -163,6 +168,7 @@ def page_choice(meta: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     ends = latest.groupBy("service", "_pkey").agg(
         F.min(no_rows_start).alias("stop_at"),
         F.min(short_start).alias("last_at"),
+        F.max("start_idx").alias("seen_to"),
     )
     # A start counts when it lies before the first page without rows and at
     # or before the first short page.
@@ -179,7 +185,20 @@ def page_choice(meta: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         fetched_starts.join(latest.select("service", "_pkey", "start_idx"), ["service", "_pkey", "start_idx"], "left_anti")
         .join(ends, ["service", "_pkey"], "left")
         .where(before_end)
+        .select("service", "_pkey", "start_idx")
+    )
+    # Starts that the crawl never asked for, though the data goes on behind them.
+    needed_to = F.least("last_at", F.col("stop_at") - 1, "seen_to")
+    skipped = (
+        ends.where(needed_to >= 1)
+        .select(
+            "service",
+            "_pkey",
+            F.explode(F.sequence(F.lit(1), needed_to.cast("int"), F.lit(PAGE_SIZE))).alias("start_idx"),
+        )
+        .join(latest.select("service", "_pkey", "start_idx"), ["service", "_pkey", "start_idx"], "left_anti")
     )
+    missing = missing.unionByName(skipped).distinct()
     return accepted, ends, missing
 
 
@@ -206,16 +225,18 @@ def land_records(pages: DataFrame, services: list[str] | None = None, *, check:
         _check_missing(missing)
     # Crawls of the same requests share page ids; the fetch time tells them apart.
     chosen = accepted.select("page_id", "fetched_at", "periodised")
-    env = F.from_json(_numbers_as_text(F.col("body")), _ENVELOPE)
-    body_rows = scoped.join(chosen, ["page_id", "fetched_at"]).select(
-        "service",
-        "period",
-        "start_idx",
-        F.when(
-            F.col("periodised"), F.element_at(env, F.col("service")).getField("row")
-        ).otherwise(
-            F.element_at(env, F.try_element_at(F.map_keys(env), F.lit(1))).getField("row")
-        ).alias("_rows"),
+    body_rows = (
+        scoped.join(chosen, ["page_id", "fetched_at"])
+        .withColumn("_sections", F.from_json(_numbers_as_text(F.col("body")), _SECTIONS))
+        .select(
+            "service",
+            "period",
+            "start_idx",
+            _row_list(
+                F.col("_sections"),
+                F.when(F.col("periodised"), F.col("service")).otherwise(_first_key(F.col("_sections"))),
+            ).alias("_rows"),
+        )
     )
     return body_rows.select(
         "service",

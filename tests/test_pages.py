@@ -204,6 +204,27 @@ def test_start_that_never_succeeded_fails(spark):
         _land(spark, pages, svc)
 
 
+def test_start_that_was_never_asked_for_fails_and_is_followed_up(spark):
+    svc = pg.RIDERSHIP_SERVICE
+    pages = [
+        _page(1, svc, "202503", 1, 200, _body(svc, 1000), 0),
+        _page(3, svc, "202503", 2001, 200, _body(svc, 2), 2),
+    ]
+    with pytest.raises(pg.PageFetchError, match="202503@1001"):
+        _land(spark, pages, svc)
+    table = spark.createDataFrame(pages, SCHEMA)
+    assert [tuple(r) for r in pg.followup_requests(table).collect()] == [
+        (svc, "202503", 1001, 2000, "never_succeeded")
+    ]
+
+
+@pytest.mark.parametrize("body", ['{"RESULT":"none"}', "[]", "null"])
+def test_any_json_without_rows_ends_the_data(spark, body):
+    svc = pg.RIDERSHIP_SERVICE
+    pages = [_page(1, svc, "202503", 1, 200, _body(svc, 1000), 0), _page(2, svc, "202503", 1001, 200, body, 1)]
+    assert _land(spark, pages, svc).count() == 1000
+
+
 def test_failure_after_the_end_is_ignored(spark):
     svc = pg.RIDERSHIP_SERVICE
     pages = [
@@ -246,7 +267,7 @@ def _stop_page(page_id: int, at: dt.datetime, record: str) -> tuple:
     return (page_id, "busStopLocationXyInfo", None, 1, 1000, at, 200, body)
 
 
-PAGE_SCHEMA = (
+SCHEMA = (
     "page_id long, service string, period string, start_idx int, end_idx int, "
     "fetched_at timestamp, http_status int, body string"
 )
@@ -254,7 +275,7 @@ PAGE_SCHEMA = (
 
 def test_numbers_keep_their_text(spark):
     record = '{"A": 1.50, "B": 1e7, "C": -12345678901234.1234, "D": "no 1.50 \\" 2", "E": null, "F2": 0}'
-    rows = spark.createDataFrame([_stop_page(1, dt.datetime(2026, 1, 5), record)], PAGE_SCHEMA)
+    rows = spark.createDataFrame([_stop_page(1, dt.datetime(2026, 1, 5), record)], SCHEMA)
     landed = pg.land_records(rows).collect()
     assert landed[0]["record"] == {
         "A": "1.50", "B": "1e7", "C": "-12345678901234.1234", "D": 'no 1.50 " 2', "E": None, "F2": "0",
@@ -263,5 +284,5 @@ def test_numbers_keep_their_text(spark):
 
 def test_second_crawl_with_the_same_page_ids_adds_nothing(spark):
     pages = [_stop_page(1, dt.datetime(2026, 1, day), f'{{"A": {day}}}') for day in (5, 6)]
-    landed = pg.land_records(spark.createDataFrame(pages, PAGE_SCHEMA)).collect()
+    landed = pg.land_records(spark.createDataFrame(pages, SCHEMA)).collect()
     assert [r["record"] for r in landed] == [{"A": "6"}]
