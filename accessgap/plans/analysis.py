@@ -8,6 +8,8 @@ zone assignments against the overall nearest zone.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -217,7 +219,9 @@ def run_dashboard(
     """Read the exported report, re-score it and export the result with a BOM."""
     report = read_csv_named(spark, report_path, pl.REPORT_SCHEMA)
     view = dashboard_view(report, weights=weights, zones=zones)
-    path = f"{out_dir}/scenario"
+    # A folder for each choice, so that one export never replaces another that is still read.
+    choice = json.dumps([[float(w) for w in weights], sorted(set(zones or []))])
+    path = f"{out_dir}/scenario/{hashlib.sha256(choice.encode()).hexdigest()[:16]}"
     export_single_csv(view, path, ["rank"], bom=True)
     return read_csv_named(spark, path, DASHBOARD_SCHEMA)
 

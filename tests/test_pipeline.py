@@ -206,3 +206,12 @@ def test_zone_concentration(spark, case):
         if n_rep:
             assert math.isclose(r["lift"], (under / n_rep) / (len(g) / n_all))
     assert set(got) == set(acc["zone_code"])
+
+
+def test_dashboard_exports_do_not_replace_each_other(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    first = analysis.dashboard_scenario_job(spark, data_dir, weights=(1.0, 0.0, 0.0))
+    second = analysis.dashboard_scenario_job(spark, data_dir, weights=(0.0, 0.0, 1.0))
+    assert first.count() == second.count()
+    assert all(r["dynamic_score"] == r["p_norm"] for r in first.collect())
+    assert all(r["dynamic_score"] == r["d_norm"] for r in second.collect())
