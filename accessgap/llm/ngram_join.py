@@ -95,7 +95,7 @@ def _head_rows(buckets: int):
                 seen.add(key)
                 n = np.int64(len(s))
                 heads.append(s[: n - _needed(n) + _margin(n)])
-                owners.append(np.full(len(heads[-1]), key & 0xFFFFFFFF, np.uint32))
+                owners.append(np.full(len(heads[-1]), max(1, key & 0xFFFFFFFF), np.uint32))
             if not heads:
                 continue
             grams, owner = mixed(np.concatenate(heads)), np.concatenate(owners)
@@ -158,7 +158,7 @@ def possible_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     )
     classes = sets.where("n > 0").groupBy("key", "n").agg(F.min("doc_id").alias("doc_id"))
     least = 1 + F.floor(F.ceil(F.col("n") * 0.75) * HEAD_MARGIN)
-    return classes.join(credits, F.col("key").bitwiseAND(F.lit(0xFFFFFFFF)) == F.col("owner")).where(
+    return classes.join(credits, F.greatest(F.lit(1), F.col("key").bitwiseAND(F.lit(0xFFFFFFFF))) == F.col("owner")).where(
         F.col("shared") >= least
     ).select("key", "n", "doc_id")
 
