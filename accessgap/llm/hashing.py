@@ -62,12 +62,12 @@ def stretch_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np
     return out
 
 
-def text_groups(texts) -> Iterator[slice]:
-    """Cut a batch of texts into neighbouring groups of moderate size."""
+def text_groups(texts, chars: int = GROUP_CHARS) -> Iterator[slice]:
+    """Cut a batch of texts into neighbouring groups of about ``chars`` characters."""
     first = size = 0
     for i, t in enumerate(texts):
         size += len(t or "") + 1
-        if size >= GROUP_CHARS:
+        if size >= chars:
             yield slice(first, i + 1)
             first, size = i + 1, 0
     if size:

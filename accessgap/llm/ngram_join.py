@@ -36,6 +36,17 @@ FRAGMENTS = 4
 HEAD_MARGIN = 0.15
 #: N-grams of heads that one task compares, about.
 BUCKET_GRAMS = 2_000_000
+#: Characters whose n-grams a task holds at once, about.
+PART_CHARS = 1 << 22
+#: An n-gram that so many sets of one part share is sent on once per task.
+COMMON = 16
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Cut batches into parts of bounded size, as n-grams take several times the room of their text."""
+    for b in batches:
+        for part in text_groups(b["text"], PART_CHARS):
+            yield b.iloc[part]
 
 
 def gram_sets(texts, n: int = NGRAM) -> Iterator[np.ndarray]:
@@ -63,7 +74,7 @@ def set_key(grams: np.ndarray) -> int:
 
 
 def _set_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
+    for b in _parts(batches):
         rows = [(len(s), set_key(s) if len(s) else None) for s in gram_sets(b["text"].tolist())]
         yield pd.DataFrame({"doc_id": b["doc_id"], "n": [r[0] for r in rows], "key": pd.array([r[1] for r in rows], "Int64")})
 
@@ -81,12 +92,13 @@ def _head_rows(buckets: int):
     """Heads as packed rows (bucket, grams, owners, credits) for the first pass.
 
     N-grams are cut to 40 bits and owners to 32; a chance match can only keep a
-    document in.  N-grams shared inside the batch are credited at once and sent
-    on once, so one found everywhere makes a row per batch, not per document.
+    document in.  N-grams shared inside a part are credited at once and sent on
+    once, common ones once per task, so that one found everywhere makes few rows.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
+        common = np.empty(0, np.uint64)
+        for b in _parts(batches):
             heads, owners, seen = [], [], set()
             for s in gram_sets(b["text"].tolist()):
                 key = set_key(s) if len(s) else None
@@ -94,7 +106,7 @@ def _head_rows(buckets: int):
                     continue
                 seen.add(key)
                 n = np.int64(len(s))
-                heads.append(s[: n - _needed(n) + _margin(n)])
+                heads.append(s[: n - _needed(n) + _margin(n)].copy())
                 owners.append(np.full(len(heads[-1]), max(1, key & 0xFFFFFFFF), np.uint32))
             if not heads:
                 continue
@@ -102,8 +114,11 @@ def _head_rows(buckets: int):
             order = np.argsort(grams)
             grams, owner = grams[order], owner[order]
             again = grams[1:] == grams[:-1]
-            shared = np.append(again, False) | np.insert(again, 0, False)
-            lone = np.insert(~again, 0, True)
+            sent = np.isin(grams, common)
+            shared = np.append(again, False) | np.insert(again, 0, False) | sent
+            lone = np.insert(~again, 0, True) & ~sent
+            often = grams[COMMON - 1 :] == grams[: max(0, len(grams) - COMMON + 1)]
+            common = np.union1d(common, grams[COMMON - 1 :][often])
             who, times = np.unique(owner[shared], return_counts=True)
             bucket = (grams % np.uint64(buckets)).astype(np.int64)
             first = np.argsort(bucket[lone], kind="stable")
@@ -164,7 +179,7 @@ def possible_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _gram_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in batches:
+    for b in _parts(batches):
         grams = list(gram_sets(b["text"].tolist()))
         keys = [set_key(s) if len(s) else 0 for s in grams]
         yield pd.DataFrame({"key": b["key"], "n": b["n"], "own": keys, "grams": [s.view(np.int64) for s in grams]})

@@ -7,6 +7,7 @@ import os
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from accessgap.llm import chunk_dedup, kneser_ney, masked_lm, ngram_join, phrase_index, pseudonyms, quality_rules, token_counts
@@ -95,6 +96,26 @@ def test_no_link_is_lost_among_many_near_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+@pytest.mark.parametrize("chars", [1, 700, 1 << 22])
+def test_shared_heads_are_counted_alike_in_parts_of_any_size(monkeypatch, chars):
+    monkeypatch.setattr(ngram_join, "PART_CHARS", chars)
+    monkeypatch.setattr(ngram_join, "COMMON", 3)
+    shared = " ".join(f"s{i}" for i in range(30))
+    texts = [f"{shared} " + " ".join(f"w{k % 20}x{i}" for i in range(12 + k)) for k in range(40)] + [None, "", "one"]
+    batches = [pd.DataFrame({"text": texts[:25]}), pd.DataFrame({"text": texts[25:]})]
+    sent = pd.concat(ngram_join._head_rows(3)(iter(batches)))
+    found = pd.concat(ngram_join._credits(g) for _, g in sent.groupby("bucket")).groupby("owner")["shared"].sum()
+
+    heads = {}
+    for s in ngram_join.gram_sets(texts):
+        if len(s):
+            n = np.int64(len(s))
+            heads[ngram_join.set_key(s) & 0xFFFFFFFF] = set(s[: n - ngram_join._needed(n) + ngram_join._margin(n)].tolist())
+    times = collections.Counter(g for head in heads.values() for g in head)
+    expected = {k: sum(times[g] > 1 for g in head) for k, head in heads.items()}
+    assert found[found > 0].to_dict() == {k: v for k, v in expected.items() if v}
+
+
 def test_components_of_chains_and_stars(spark):
     key = lambda n: int(mixed(np.array([n], np.uint64)).view(np.int64)[0])
     links = [(key(i), key(i + 1)) for i in range(40)] + [(key(100), key(200 + i)) for i in range(30)] + [(key(7), key(7))]
