@@ -11,7 +11,8 @@ counts are summed per pair.  Which pairs to count follows from the order:
   a rare n-gram are candidates.  In each such group all are first compared with
   the one that has the fewest n-grams of its own.  Groups of near copies are
   linked through it, so their pairs needn't be listed; only pairs that could
-  still join two components are compared one by one.
+  still join two components are compared one by one, and only where enough
+  n-grams follow the first one they share.
 
 Documents with equal sets are one class from the start.  The links found are
 exact and connect the same documents as all links would.
@@ -249,7 +250,10 @@ def similar_classes(ordered: DataFrame) -> DataFrame:
     own = F.col("n") - F.col("s")
     length = F.col("n") - F.ceil(F.col("n") * 0.75) + 1 - own
     heads = stored(
-        ordered.where(length > 0).select("key", "n", "s", F.explode(F.slice("grams", 1, length.cast("int"))["g"]).alias("g")),
+        ordered.where(length > 0)
+        .select("key", "n", "s", F.posexplode(F.slice("grams", 1, length.cast("int"))["g"]).alias("place", "g"))
+        # The first n-gram that two sets have in common leaves them at most so many.
+        .select("key", "n", "s", "g", (F.col("s") - F.col("place")).alias("rest")),
         "heads",
     )
     cut = stored(fragments(ordered), "fragments")
@@ -266,11 +270,11 @@ def similar_classes(ordered: DataFrame) -> DataFrame:
     # What is left: candidates in different components that are large enough for each other.
     labels = connected_components(found)
     labelled = heads.join(labels, F.col("key") == F.col("node"), "left").select(
-        "key", "n", "s", "g", F.coalesce("component", "key").alias("c")
+        "key", "n", "rest", "g", F.coalesce("component", "key").alias("c")
     )
     least = heads.groupBy("g").agg(F.min("n").alias("least_n")).withColumnRenamed("g", "h")
     viable = stored(
-        labelled.join(least, F.col("g") == F.col("h")).where(_similar(F.col("s"), F.col("n"), F.col("least_n"))).drop("h", "least_n"),
+        labelled.join(least, F.col("g") == F.col("h")).where(_similar(F.col("rest"), F.col("n"), F.col("least_n"))).drop("h", "least_n"),
         "viable",
     )
     mixed_groups = viable.groupBy("g").agg(F.min("c").alias("lo"), F.max("c").alias("hi")).where("lo <> hi").select(F.col("g").alias("h"))
@@ -282,7 +286,7 @@ def similar_classes(ordered: DataFrame) -> DataFrame:
             (F.col("g") == F.col("g2"))
             & (F.col("key") > F.col("key2"))
             & (F.col("c") != F.col("c2"))
-            & _similar(F.least("s", "s2"), F.col("n"), F.col("n2")),
+            & _similar(F.least("rest", "rest2"), F.col("n"), F.col("n2")),
         )
         .select(F.col("key").alias("a"), F.col("key2").alias("b"))
         .distinct()
