@@ -249,10 +249,38 @@ def test_kneser_ney_probabilities_sum_to_one(spark):
 
 def test_masked_network_learns_from_both_sides(spark):
     docs = spark.createDataFrame([(i, chain(i, 400)) for i in range(60)] + [(99, None)], "doc_id long, text string")
-    words = masked_lm.frequent_words(docs)
-    weights = masked_lm.train(docs, words)
-    trained, fresh = (masked_lm.Network(len(words) + masked_lm.LENGTH_CLASSES + 1, w) for w in (weights, None))
+    counts = masked_lm.count_words(docs)
+    vocabulary = masked_lm.Vocabulary(counts)
+    weights = masked_lm.train(docs, vocabulary)
+    trained, fresh = (masked_lm.Network(vocabulary, w) for w in (weights, None))
     held_out = [chain(1000 + i, 300) for i in range(5)]
-    score = lambda network: masked_lm.log_likelihoods(held_out, network, masked_lm.Lookup(words))[1].sum() / 1500
+    lookup = masked_lm.Lookup(vocabulary.words)
+    score = lambda network: masked_lm.log_likelihoods(held_out, network, vocabulary, lookup)[1].sum() / 1500
     assert score(trained) > score(fresh) + 1
-    assert {r.doc_id: r.lm.n_words for r in masked_lm.add_scores(docs, words, weights).collect()}[99] == 0
+    assert {r.doc_id: r.n_words for r in masked_lm.add_scores(docs, counts, vocabulary, weights).collect()}[99] == 0
+
+
+def test_masked_scores_tell_every_word_from_others_of_its_length(spark):
+    rng = np.random.default_rng(4)
+    # Made-up words of one length, from very frequent to seen a few times.
+    words = np.array([f"{a}{b}{c}" for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyzabcd"])
+    share = 1 / np.arange(1, 1001)
+    rows = [(i, " ".join(rng.choice(words, 300, p=share / share.sum()))) for i in range(100)]
+    known = collections.Counter(w for _, t in rows for w in t.split())
+    few = [w for w, n in known.items() if 5 <= n < 12][:60]
+    new = [f"{w[::-1]}" for w in few]
+    rows += [(1000, " ".join(few)), (1001, " ".join(new))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    counts = masked_lm.count_words(docs)
+    vocabulary = masked_lm.Vocabulary(counts)
+    assert vocabulary.predicted > masked_lm.SINGLE_WORDS and vocabulary.groups > 1
+    weights = masked_lm.train(docs, vocabulary)
+    score = {r.doc_id: r.log_likelihood / r.n_words for r in masked_lm.add_scores(docs, counts, vocabulary, weights).collect()}
+    assert score[1000] > score[1001] + 1
+    # The probabilities of all words in one gap sum to one.
+    texts, lookup = [f"{words[0]} {w} {words[1]}" for w in known], masked_lm.Lookup(vocabulary.words)
+    seen = masked_lm.Words(texts, vocabulary, lookup)
+    p = masked_lm.Network(vocabulary, weights).log_probabilities(seen)[1::3]
+    times = np.array([n + (w in few) + (w in new) for w, n in known.items()])
+    p = np.exp(p) * np.where(seen.rare[1::3], times, 1)
+    assert 0.9 < p.sum() < 1.001
