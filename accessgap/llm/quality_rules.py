@@ -4,8 +4,9 @@ Each document is measured by simple rules (too few words, repeated phrases,
 symbols, repeated lines).  Rule failures are then added up per host, the
 ``source`` of a document.  A small host's failure rate says little, so each
 rate is shrunk towards the rate of all hosts with a beta prior fitted to the
-hosts themselves.  Documents of a host whose shrunk rate passes the limit for
-any rule are rejected together with those that fail on their own.
+hosts themselves.  Documents of a host whose shrunk rate stands out from that
+prior, or passes a fixed limit, for any rule are rejected together with those
+that break a rule themselves.
 
 Everything is built-in Spark SQL.  Only one row per host and one row of prior
 figures leave the documents' scan; the hosts join back to the documents by
@@ -14,6 +15,10 @@ whichever join the planner picks for their size.
 
 from __future__ import annotations
 
+from functools import reduce
+from math import sqrt
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +32,8 @@ MAX_REPEAT_PERCENT = 50
 MAX_SYMBOLS_PER_WORD = 0.1
 MAX_DUP_LINE_SHARE = 0.3
 MAX_HOST_RATE = 0.5
+#: A host also stands out when its rate is so many of the prior's standard deviations above the mean.
+MAX_HOST_SPREAD = 3.0
 
 #: Up to so many different repeated windows are looked up one by one.
 FEW = 40
@@ -121,12 +128,12 @@ def rule_failures(f: Column) -> dict[str, Column]:
 
 
 def base_failed(f: Column) -> Column:
-    """True when a document fails on its own: too short, or mostly repeated phrases."""
+    """True for the two gravest failures: too short, or mostly repeated phrases."""
     failures = rule_failures(f)
     return failures["short"] | failures["repeats"]
 
 
-def host_verdicts(features: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataFrame:
+def host_verdicts(features: DataFrame, max_rate: float = MAX_HOST_RATE, max_spread: float = MAX_HOST_SPREAD) -> DataFrame:
     """One row per host: documents, shrunk failure rate per rule, and ``host_rejected``.
 
     ``features`` has ``source`` and the struct ``f``.  The beta prior of a rule
@@ -148,14 +155,15 @@ def host_verdicts(features: DataFrame, max_rate: float = MAX_HOST_RATE) -> DataF
         *[F.sum(r).alias(r) for r in RULES],
         *[F.sum(F.col(r) * F.col(r) / F.col("n")).alias(f"{r}_sq") for r in RULES],
     ).first()
-    rates = []
+    rates, limits = [], {}
     for r in RULES:
         mean, strength = 0.0, 1.0
         if totals["n"]:
             mean, strength = beta_prior(totals["hosts"], totals["n"], totals[r], totals[f"{r}_sq"])
+        limits[r] = min(max_rate, mean + max_spread * sqrt(mean * (1 - mean) / (strength + 1)))
         rates.append(((F.col(r) + mean * strength) / (F.col("n") + strength)).alias(f"{r}_rate"))
     return hosts.select("source", "n", *rates).withColumn(
-        "host_rejected", F.greatest(*[F.col(f"{r}_rate") for r in RULES]) > max_rate
+        "host_rejected", reduce(or_, [F.col(f"{r}_rate") > limits[r] for r in RULES])
     )
 
 
@@ -173,13 +181,16 @@ def beta_prior(hosts: int, n: int, failed: int, squares: float) -> tuple[float,
 
 
 def judge(features: DataFrame, hosts: DataFrame) -> DataFrame:
-    """Join the host verdicts back and add ``base_failed``, ``host_rejected`` and ``kept``."""
+    """Join the host verdicts back and add ``base_failed``, ``host_rejected`` and ``kept``.
+
+    A document is kept when it breaks no rule itself and its host isn't rejected.
+    """
     verdict = hosts.select(F.col("source").alias("_host"), F.col("host_rejected").alias("_rejected"))
-    failed = base_failed(F.col("f"))
+    failed = reduce(or_, rule_failures(F.col("f")).values())
     rejected = F.coalesce(F.col("_rejected"), F.lit(False))
     return (
         features.join(verdict, F.col("source") == F.col("_host"), "left")
-        .withColumns({"base_failed": failed, "host_rejected": rejected, "kept": ~failed & ~rejected})
+        .withColumns({"base_failed": base_failed(F.col("f")), "host_rejected": rejected, "kept": ~failed & ~rejected})
         .drop("_host", "_rejected")
     )
 

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from accessgap.llm import chunk_dedup, kneser_ney, masked_lm, ngram_join, phrase_index, pseudonyms, quality_rules, token_counts
 from accessgap.llm.hashing import mixed, word_hashes
@@ -150,6 +151,18 @@ def test_bad_host_takes_its_documents_along(spark):
     assert kept["bad"] == 0 and kept["host0"] == 20 and kept["host9"] == 19 and kept[None] == 1
 
 
+def test_each_rule_rejects_and_hosts_are_measured_against_each_other(spark):
+    good, marked, lines = " ".join(BASE), " ".join(BASE) + " #" * 40, "\n".join([" ".join(BASE), *["again"] * 4])
+    rows = [(f"host{h}", marked if i < 1 + h % 2 else good) for h in range(40) for i in range(50)]
+    rows += [("worse", marked if i < 20 else good) for i in range(50)] + [(None, marked), (None, lines), (None, good)]
+    features = spark.createDataFrame(rows, "source string, text string").select("source", quality_rules.rule_features(F.col("text")).alias("f"))
+    judged = quality_rules.judge(features, quality_rules.host_verdicts(features)).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.source for r in judged if r.host_rejected} == {"worse"}
+    kept = collections.Counter(r.source for r in judged if r.kept)
+    assert kept[None] == 1 and kept["worse"] == 0 and kept["host0"] == 49 and kept["host1"] == 48
+
+
 def test_benchmark_passages(spark, docs):
     short = "one two"
     items = spark.createDataFrame(
