@@ -4,7 +4,8 @@ Texts are cut where a gear rolling hash over the last 16 bytes has four leading
 zero bits, unless such a place came just before.  Cuts depend on nearby bytes
 alone, so an insertion moves only the cuts around it and equal passages are cut
 alike wherever they stand.  Chunks are compared by digest; neighbouring chunks
-that other documents have too make up a repeated passage.
+that other documents have too, and the same document first, make up a repeated
+passage.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from accessgap.llm.storage import read_table, stored
 CUT_BITS = 4
 #: A place to cut doesn't count within so many bytes after another one.
 MIN_GAP = 8
-#: Passages are reported from this length on.
+#: Passages are reported from this length on, together with those right beside them.
 MIN_PASSAGE_BYTES = 100
 
 _GEAR = (mixed(np.arange(1000, 1256, dtype=np.uint64)) & np.uint64(0xFFFF)).astype(np.uint16)
@@ -73,7 +74,7 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> Da
     """(doc_id, start, end, n_chunks, first_doc_id) for each passage other documents have too.
 
     ``start`` and ``end`` are byte offsets in the UTF-8 text; ``first_doc_id`` is
-    the smallest document that has a part of the passage.  Needs ``doc_id`` and
+    the smallest document that has the passage's chunks, each of them.  Needs ``doc_id`` and
     ``text``.  Rows without a doc_id are left out, rows that share one are one
     document, and NULL or empty texts have no passages.
     """
@@ -88,14 +89,17 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_PASSAGE_BYTES) -> Da
     )
     found = chunks.join(shared, F.col("digest") == F.col("same")).select("doc_id", "start", "end", "first").distinct()
     in_order = Window.partitionBy("doc_id").orderBy("start")
-    broken = (F.col("start") != F.coalesce(F.lag("end").over(in_order), F.lit(-1))).cast("int")
+    apart = F.col("start") != F.coalesce(F.lag("end").over(in_order), F.lit(-1))
+    other = apart | (F.col("first") != F.lag("first").over(in_order))
+    run = Window.partitionBy("doc_id", "run")
     return (
-        found.withColumn("broken", broken)
-        .withColumn("run", F.sum("broken").over(in_order))
-        .groupBy("doc_id", "run")
+        found.withColumns({"apart": apart.cast("int"), "other": other.cast("int")})
+        .withColumns({"run": F.sum("apart").over(in_order), "part": F.sum("other").over(in_order)})
+        .groupBy("doc_id", "run", "part")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.count(F.lit(1)).alias("n_chunks"), F.min("first").alias("first_doc_id"))
-        .where(F.col("end") - F.col("start") >= min_bytes)
-        .drop("run")
+        .withColumn("bytes", F.max("end").over(run) - F.min("start").over(run))
+        .where(F.col("bytes") >= min_bytes)
+        .drop("run", "part", "bytes")
     )
 
 

@@ -190,6 +190,17 @@ def test_repeated_passages_are_found_and_removed(docs):
     assert cleaned[13] == TEXTS[13] and len(cleaned[14].encode()) == len(text) - (end - start) and cleaned[7] is None
 
 
+def test_text_after_a_shared_line_stays_in_one_document(spark):
+    # An invented licence line and body.
+    line, body = " ".join(prose(20, 40)), " ".join(prose(21, 80))
+    rows = [(1, f"{line} {' '.join(prose(22, 50))}"), (2, f"{line} {body}"), (3, f"{line} {body}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    passages = chunk_dedup.repeated_passages(docs)
+    assert {(r.doc_id, r.first_doc_id) for r in passages.collect()} == {(1, 1), (2, 1), (2, 2), (3, 1), (3, 2)}
+    left = {r.doc_id: r.text for r in chunk_dedup.remove_repeats(docs, passages).collect()}
+    assert left[1] == rows[0][1] and body[20:] in left[2] and line not in left[2] and len(left[3]) < 40
+
+
 def test_gear_hash_rolls():
     data = np.frombuffer(b"a gear hash depends on sixteen bytes", np.uint8)
     h, rolled = 0, []
