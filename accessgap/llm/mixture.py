@@ -32,6 +32,8 @@ SHARE = 1.5
 MAX_PASSES = 2.0
 
 SPACES = r"[\x20\x09-\x0D]+"
+#: A word with the white space after it; the first one also has what stands before it.
+SPACED_WORD = r"(?:^[\x20\x09-\x0D]+)?[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"
 
 
 def size_in_words(text: Column) -> Column:
@@ -200,7 +202,7 @@ def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHAR
 
 
 def pieces(laid: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
-    """One row per document and block it reaches into: ``at`` is the first word, ``words`` their number."""
+    """One row per document and block it reaches into: ``at`` is the first word, ``words`` their number, ``place`` the first word's within the source."""
     last = F.greatest(F.col("start") + F.col("size") - 1, F.col("start"))
     block = F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor(last / block_words)))
     begin = F.greatest(F.col("start"), F.col("block") * block_words)
@@ -208,7 +210,7 @@ def pieces(laid: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return (
         laid.where("size > 0")
         .select("doc_id", "text_hash", "source", "start", "size", block.alias("block"))
-        .select("doc_id", "text_hash", "source", "block", (begin - F.col("start")).alias("at"), (end - begin).alias("words"))
+        .select("doc_id", "text_hash", "source", "block", (begin - F.col("start")).alias("at"), (end - begin).alias("words"), begin.alias("place"))
     )
 
 
@@ -217,30 +219,29 @@ def _same_block(left: DataFrame, right: DataFrame) -> Column:
 
 
 def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = SEED) -> DataFrame:
-    """The mixed corpus: shard, slot, part, doc_id, source, text.
+    """The mixed corpus, one row per block: shard, slot, source, doc_ids, text.
 
-    A slot is one block; its parts, in order, are the stretches of documents in
-    it, words joined by single spaces.  Needs doc_id, source and text.
+    The text is made of the stretches of documents in the block, in their order
+    in the source and with their own white space; a line feed parts documents.
+    ``doc_ids`` has the document of each stretch.  Needs doc_id, source and text.
     """
     laid, slots = plan_mix(docs, block_words, shards, seed)
     cut = pieces(laid, block_words)
     drawn = cut.join(slots, _same_block(cut, slots)).select(
-        cut["doc_id"].alias("d"), cut["text_hash"].alias("h"), "shard", "slot", cut["block"], "at", "words"
+        cut["doc_id"].alias("d"), cut["text_hash"].alias("h"), "shard", "slot", "place", "at", "words"
     )
-    per_doc = drawn.groupBy("d", "h").agg(F.collect_list(F.struct("shard", "slot", "at", "words")).alias("takes"))
+    per_doc = drawn.groupBy("d", "h").agg(F.collect_list(F.struct("shard", "slot", "place", "at", "words")).alias("takes"))
     rows = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash")).dropDuplicates(["doc_id", "text_hash"])
-    words = F.array_remove(F.split("text", SPACES), "")
+    words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
+    stretch = F.array_join(F.slice("all_words", (F.col("t.at") + 1).cast("int"), F.col("t.words").cast("int")), "")
     return (
         rows.join(per_doc, rows["doc_id"].eqNullSafe(F.col("d")) & (rows["text_hash"] == F.col("h")))
         .select("doc_id", "source", words.alias("all_words"), "takes")
         .select("doc_id", "source", "all_words", F.explode("takes").alias("t"))
-        .select(
-            "t.shard",
-            "t.slot",
-            "doc_id",
-            "source",
-            F.array_join(F.slice("all_words", (F.col("t.at") + 1).cast("int"), F.col("t.words").cast("int")), " ").alias("text"),
-        )
+        .select("t.shard", "t.slot", "source", F.struct("t.place", "doc_id", stretch.alias("text")).alias("part"))
+        .groupBy("shard", "slot", "source")
+        .agg(F.array_sort(F.collect_list("part")).alias("parts"))
+        .select("shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", "\n").alias("text"))
     )
 
 

@@ -60,6 +60,18 @@ def test_mix_meets_targets_and_repeats_evenly(spark):
     assert sorted(map(str, again.collect())) == sorted(map(str, slots.collect()))
 
 
+def test_mixed_blocks_are_whole_and_keep_white_space(spark):
+    texts = {i: "  " + "".join(f"w{i}x{k}" + ("\n    " if k % 7 == 0 else "\t" if k % 5 == 0 else " ") for k in range(20 + i)) for i in range(30)}
+    docs = spark.createDataFrame([(i, "a", t) for i, t in texts.items()], "doc_id long, source string, text string")
+    laid = {r.doc_id: r.start for r in mixture.plan_mix(docs)[0].collect()}
+    whole = "\n".join(texts[i] for i in sorted(laid, key=laid.get))
+    blocks = mixture.mix_documents(docs).collect()
+    assert len({(r.shard, r.slot) for r in blocks}) == len(blocks)
+    assert all(r.text in whole for r in blocks)
+    assert sum(len(r.text.split()) != mixture.BLOCK_WORDS for r in blocks) <= 2
+    assert all(r.doc_ids == sorted(r.doc_ids, key=laid.get) for r in blocks)
+
+
 def test_permutation_is_one():
     for n in [1, 2, 3, 17, 1000]:
         out = mixture.permuted(np.arange(n), np.full(n, n), np.full(n, 7))
