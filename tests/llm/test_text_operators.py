@@ -263,6 +263,16 @@ def test_kneser_ney_keeps_text_like_the_trusted(spark):
     assert not kept[200] and not kept[201]
 
 
+def test_kneser_ney_trains_on_each_language(spark):
+    rows = [(i, chain(i, 20), "en") for i in range(5000)] + [(10_000 + i, chain(i, 80).replace("w", "v"), "rare") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    parts = collections.Counter((r.lang, r.train) for r in kneser_ney.labelled_documents(docs, labels).collect())
+    assert sum(parts.values()) == len(rows) and 800 < parts["en", True] < 1200 and 10 < parts["rare", True] < 30
+    judged = [r for r in kneser_ney.judge_documents(docs, labels).collect() if r.lang == "rare"]
+    assert sum(r.kept for r in judged) >= 36 and max(r.perplexity for r in judged) < 100
+
+
 def test_kneser_ney_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([("a b c a b d a c", "en"), ("b a c b", "en")], "text string, lang string")
     model = kneser_ney.Model(kneser_ney.fit(docs, 2))
