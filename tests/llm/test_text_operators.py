@@ -263,6 +263,15 @@ def test_kneser_ney_keeps_text_like_the_trusted(spark):
     assert not kept[200] and not kept[201]
 
 
+def test_insults_in_fluent_text_are_rejected(spark):
+    # "pfui" stands for an insult; all texts are made up.
+    rows = [(i, chain(i, 80) + (" pfui " + chain(i, 20) if i >= 200 else ""), "en") for i in range(280)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i >= 200)) for i in [*range(150), *range(200, 240)]], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in kneser_ney.judge_documents(docs, labels).collect()}
+    assert not any(kept[i] for i in range(200, 280)) and sum(kept[i] for i in range(150, 200)) >= 45
+
+
 def test_kneser_ney_trains_on_each_language(spark):
     rows = [(i, chain(i, 20), "en") for i in range(5000)] + [(10_000 + i, chain(i, 80).replace("w", "v"), "rare") for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
