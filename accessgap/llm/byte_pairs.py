@@ -17,7 +17,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,9 +33,9 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: Nodes under each node of the segment tree, and so the pairs of a short piece at most.
 FAN_OUT = 32
 #: Tokens of short pieces are remembered, for up to so many pieces per worker.
-MEMORY = 500_000
-#: Texts are encoded in groups of about so many characters.
-GROUP_CHARS = 1 << 18
+MEMORY = 150_000
+#: Texts are encoded in groups of about so many characters, and decoded in groups of rows.
+GROUP_CHARS, DECODED_ROWS = 1 << 18, 500
 
 _BITS = 32
 _POSITION = (1 << _BITS) - 1
@@ -217,8 +217,8 @@ def add_token_ids(docs: DataFrame, definition: str, text: str = "text", name: st
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = vocabulary(definition)
         for texts in batches:
-            groups = (words.encode(texts[group].tolist()) for group in text_groups(texts, GROUP_CHARS))
-            yield pd.Series(list(chain.from_iterable(groups)), dtype=object)
+            for group in text_groups(texts, GROUP_CHARS):
+                yield pd.Series(words.encode(texts[group].tolist()), dtype=object)
 
     return docs.withColumn(name, encode(F.col(text)))
 
@@ -233,7 +233,9 @@ def add_decoded_text(docs: DataFrame, definition: str, tokens: str = "token_ids"
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         words = vocabulary(definition)
         for ids in batches:
-            yield pd.Series(["" if t is None else words.decode(t.tolist()) for t in ids], dtype=object)
+            for first in range(0, len(ids), DECODED_ROWS):
+                some = ids[first : first + DECODED_ROWS]
+                yield pd.Series(["" if t is None else words.decode(t.tolist()) for t in some], dtype=object)
 
     return docs.withColumn(name, decode(F.col(tokens)))
 
