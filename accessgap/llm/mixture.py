@@ -24,6 +24,8 @@ from accessgap.llm.storage import read_table, stored
 
 BLOCK_WORDS = 64
 SHARDS = 64
+#: Slots are made in runs of so many, and each task makes several runs.
+SLOT_RUN, TASK_SLOTS = 10_000, 100_000
 SEED = 20_250_101
 #: Weights of the sources in the order of their names, repeating; the mix has
 #: SHARE times all words and at most MAX_PASSES times those of a source.
@@ -172,10 +174,13 @@ def draw_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
         key = mixed((source_no.to_numpy() + 1).astype(np.uint64) * np.uint64(1_000_003) + turn.astype(np.uint64) + np.uint64(seed))
         return pd.Series(permuted(k.to_numpy() % n, n, key))
 
+    draws = stored(drawn.where("n > 0"), "draws")
+    tasks = 1 + (draws.agg(F.sum("n")).first()[0] or 0) // TASK_SLOTS
+    last = F.least(F.col("run") + SLOT_RUN, "n") - 1
     return (
-        stored(drawn.where("n > 0"), "draws")
-        .repartition("shard", "source_no")
-        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("i"))
+        draws.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(SLOT_RUN).cast("long"))).alias("run"))
+        .repartition(tasks, "shard", "source_no", "run")
+        .select("*", F.explode(F.sequence("run", last)).alias("i"))
         .select(
             "shard",
             (F.col("first_slot") + F.col("i")).alias("slot"),
@@ -188,13 +193,14 @@ def draw_slots(sources: DataFrame, block_words: int, shards: int, seed: int) ->
 def plan_mix(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int = SHARDS, seed: int = SEED):
     """Documents' places and the drawn slots, as two stored tables.
 
+    Rows with equal doc_id and text are one document, of the first source by name.
+
     The first has doc_id, text_hash, source, size, start, source_size, target;
     the second shard, slot, source, block.
     """
-    sizes = stored(
-        docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), size_in_words(F.col("text")).alias("size")),
-        "sizes",
-    )
+    rows = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), size_in_words(F.col("text")).alias("size"))
+    once = rows.groupBy("doc_id", "text_hash").agg(F.min("source").alias("source"), F.max("size").alias("size"))
+    sizes = stored(once, "sizes")
     sources = stored(with_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "sources")
     targets = sources.withColumnRenamed("source", "t_source")
     laid = lay_end_to_end(sizes).join(targets, F.col("source").eqNullSafe(F.col("t_source"))).drop("t_source")
@@ -228,19 +234,20 @@ def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS, shards: int =
     laid, slots = plan_mix(docs, block_words, shards, seed)
     cut = pieces(laid, block_words)
     drawn = cut.join(slots, _same_block(cut, slots)).select(
-        cut["doc_id"].alias("d"), cut["text_hash"].alias("h"), "shard", "slot", "place", "at", "words"
+        cut["doc_id"].alias("d"), cut["text_hash"].alias("h"), "shard", "slot", slots["source"].alias("from"), "place", "at", "words"
     )
-    per_doc = drawn.groupBy("d", "h").agg(F.collect_list(F.struct("shard", "slot", "place", "at", "words")).alias("takes"))
-    rows = docs.select("doc_id", "source", "text", F.xxhash64("text").alias("text_hash")).dropDuplicates(["doc_id", "text_hash"])
+    per_doc = drawn.groupBy("d", "h").agg(F.collect_list(F.struct("shard", "slot", "from", "place", "at", "words")).alias("takes"))
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     words = F.regexp_extract_all("text", F.lit(SPACED_WORD), F.lit(0))
     stretch = F.array_join(F.slice("all_words", (F.col("t.at") + 1).cast("int"), F.col("t.words").cast("int")), "")
     return (
         rows.join(per_doc, rows["doc_id"].eqNullSafe(F.col("d")) & (rows["text_hash"] == F.col("h")))
-        .select("doc_id", "source", words.alias("all_words"), "takes")
-        .select("doc_id", "source", "all_words", F.explode("takes").alias("t"))
-        .select("t.shard", "t.slot", "source", F.struct("t.place", "doc_id", stretch.alias("text")).alias("part"))
+        .select("doc_id", words.alias("all_words"), "takes")
+        .select("doc_id", "all_words", F.explode("takes").alias("t"))
+        .select("t.shard", "t.slot", F.col("t.from").alias("source"), F.struct("t.place", "doc_id", stretch.alias("text")).alias("part"))
         .groupBy("shard", "slot", "source")
-        .agg(F.array_sort(F.collect_list("part")).alias("parts"))
+        # Repeated rows bring the same stretch more than once.
+        .agg(F.array_sort(F.array_distinct(F.collect_list("part"))).alias("parts"))
         .select("shard", "slot", "source", F.col("parts.doc_id").alias("doc_ids"), F.array_join("parts.text", "\n").alias("text"))
     )
 
@@ -250,8 +257,8 @@ def mixture_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: doc_id, size, source_size, target (both of its source), taken.
     Documents without text or words have size 0 and give nothing; those without
-    a source form one source of their own, last in order; an empty table gives
-    no rows.
+    a source form one source of their own, last in order; a row that stands twice
+    counts and is returned once; an empty table gives no rows.
     """
     laid, slots = plan_mix(read_table(spark, data_dir, "documents"))
     times = slots.groupBy("source", "block").agg(F.count(F.lit(1)).alias("times"))

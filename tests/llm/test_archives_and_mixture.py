@@ -72,6 +72,22 @@ def test_mixed_blocks_are_whole_and_keep_white_space(spark):
     assert all(r.doc_ids == sorted(r.doc_ids, key=laid.get) for r in blocks)
 
 
+def test_taken_words_are_those_of_the_mix_and_repeated_rows_count_once(spark, tmp_path):
+    rows = [(i, "ab"[i % 2] if i % 5 else None, " ".join(f"w{i}x{k}" for k in range(37 * i))) for i in range(12)]
+    schema = "doc_id long, source string, text string"
+    results = []
+    for name, table in (("once", rows), ("repeated", [*rows, rows[7], rows[7], rows[4]])):
+        folder = f"{tmp_path}/{name}"
+        docs = spark.createDataFrame(table, schema)
+        docs.write.parquet(f"{folder}/documents.parquet")
+        mixed = collections.Counter(w[1:].split("x")[0] for r in mixture.mix_documents(docs).collect() for w in r.text.split())
+        plan = mixture.mixture_plan(spark, folder).collect()
+        assert {r.doc_id: r.taken for r in plan} == {i: mixed[str(i)] for i, _, _ in rows}
+        assert all(r.taken <= 2 * r.size and r.size == 37 * r.doc_id for r in plan)
+        results.append(sorted(map(str, plan)))
+    assert results[0] == results[1]
+
+
 def test_permutation_is_one():
     for n in [1, 2, 3, 17, 1000]:
         out = mixture.permuted(np.arange(n), np.full(n, n), np.full(n, 7))
