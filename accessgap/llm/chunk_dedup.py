@@ -1,8 +1,8 @@
 """Find passages that repeat across documents by content-defined chunks.
 
 Texts are cut where a gear rolling hash over the last 16 bytes has four leading
-zero bits, unless such a place came just before.  Cuts depend on nearby bytes
-alone, so an insertion moves only the cuts around it and equal passages are cut
+zero bits, unless such a place came just before.  Cuts depend on nearby bytes of
+the same text alone, so an insertion moves only the cuts around it and equal passages are cut
 alike wherever they stand.  Chunks are compared by digest; neighbouring chunks
 that other documents have too, and the same document first, make up a repeated
 passage.
@@ -29,30 +29,40 @@ MIN_PASSAGE_BYTES = 100
 _GEAR = (mixed(np.arange(1000, 1256, dtype=np.uint64)) & np.uint64(0xFFFF)).astype(np.uint16)
 
 
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The gear hash at every byte: ``h = (h << 1) + gear[byte]`` in 16 bits.
+def gear_hashes(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The gear hash at every byte: ``h = (h << 1) + gear[byte]`` in 16 bits, from 0 at each text.
 
     Bits shifted out are gone, so a value covers 16 bytes; doubling the covered
-    stretch four times gives the same as rolling along.
+    stretch four times gives the same as rolling along.  ``at`` holds where texts
+    start, and the end of the last one.
     """
     h = _GEAR[data]
     for k in (1, 2, 4, 8):
         longer = h.copy()
         longer[k:] += h[:-k] << np.uint16(k)
         h = longer
+    # The first bytes of a text again, without those of the text before.
+    place, end, rolled = at[:-1], at[1:], np.zeros(len(at) - 1, np.uint16)
+    for _ in range(16):
+        inside = place < end
+        place, end, rolled = place[inside], end[inside], rolled[inside]
+        rolled = (rolled << np.uint16(1)) + _GEAR[data[place]]
+        h[place] = rolled
+        place = place + 1
     return h
 
 
-def cut_places(data: np.ndarray) -> np.ndarray:
-    """Where chunks end."""
-    places = np.flatnonzero(gear_hashes(data) >> np.uint16(16 - CUT_BITS) == 0) + 1
-    return places[np.diff(places, prepend=-MIN_GAP) >= MIN_GAP]
+def cut_places(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Where chunks end within their texts."""
+    places = np.flatnonzero(gear_hashes(data, at) >> np.uint16(16 - CUT_BITS) == 0) + 1
+    text = np.searchsorted(at, places, "left")
+    return places[(np.diff(places, prepend=-MIN_GAP) >= MIN_GAP) | (np.diff(text, prepend=-1) != 0)]
 
 
 def chunk_texts(texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, start, end (bytes within the text) and digest of every chunk."""
     data, at = joined(texts)
-    edges = np.union1d(cut_places(data), at)
+    edges = np.union1d(cut_places(data, at), at)
     starts, ends = edges[:-1], edges[1:]
     text = np.searchsorted(at, starts, "right") - 1
     # The line feed that parts the texts belongs to none.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import os
 import re
 
@@ -327,3 +328,50 @@ def test_masked_scores_tell_every_word_from_others_of_its_length(spark):
     times = np.array([n + (w in few) + (w in new) for w, n in known.items()])
     p = np.exp(p) * np.where(seen.rare[1::3], times, 1)
     assert 0.9 < p.sum() < 1.001
+
+
+def plain_chunks(text: str) -> list[tuple[int, int]]:
+    """Chunk bounds of one text by rolling over it byte by byte."""
+    data, h, start, last, out = text.encode(), 0, 0, None, []
+    for i, byte in enumerate(data, 1):
+        h = ((h << 1) + int(chunk_dedup._GEAR[byte])) & 0xFFFF
+        if h >> (16 - chunk_dedup.CUT_BITS) == 0:
+            if last is None or i - last >= chunk_dedup.MIN_GAP:
+                out.append((start, i))
+                start = i
+            last = i
+    return [*out, (start, len(data))] if start < len(data) else out
+
+
+def test_chunks_depend_on_their_own_text_alone():
+    texts = [" ".join(prose(i, i % 40)) for i in range(60)] + [None, "", "a", "é" * 50]
+    for some in (texts, texts[::-1], texts[5:6]):
+        number, start, end, _ = chunk_dedup.chunk_texts(some)
+        for i, t in enumerate(some):
+            assert list(zip(start[number == i], end[number == i])) == plain_chunks(t or "")
+
+
+def test_repeated_passages_equal_a_plain_search(docs):
+    owners = collections.defaultdict(set)
+    cut = {i: [(a, b, (t or "").encode()[a:b]) for a, b in plain_chunks(t or "")] for i, t in TEXTS.items()}
+    for i, chunks in cut.items():
+        for *_, piece in chunks:
+            owners[piece].add(i)
+    expected = set()
+    for i, chunks in cut.items():
+        shared = [(a, b, min(owners[piece])) for a, b, piece in chunks if len(owners[piece]) > 1]
+        runs = []
+        for a, b, first in shared:
+            if not runs or runs[-1][-1][1] != a:
+                runs.append([])
+            runs[-1].append((a, b, first))
+        for run in runs:
+            if run[-1][1] - run[0][0] < chunk_dedup.MIN_PASSAGE_BYTES:
+                continue
+            for first, part in itertools.groupby(run, key=lambda c: c[2]):
+                part = list(part)
+                expected.add((i, part[0][0], part[-1][1], len(part), first))
+    for partitions in (1, 7):
+        found = chunk_dedup.repeated_passages(docs.repartition(partitions))
+        assert {(r.doc_id, r.start, r.end, r.n_chunks, r.first_doc_id) for r in found.collect()} == expected
+    assert len(expected) > 5
