@@ -49,6 +49,12 @@ def planar_km(
     return F.sqrt(F.pow(dlat, 2) + F.pow(dlon, 2))
 
 
+def grid_cell(degrees: str | Column, km_per_deg: float, side_km: float) -> Column:
+    """Number of the cell, ``side_km`` wide, that a coordinate lies in; far outliers share the last ones."""
+    cell = _col(degrees) * F.lit(km_per_deg / side_km)
+    return F.floor(F.greatest(F.lit(-1e12), F.least(F.lit(1e12), cell))).cast("long")
+
+
 @dataclass(frozen=True)
 class TransverseMercator:
     """A transverse Mercator grid on an ellipsoid, inverted with Krueger's series.

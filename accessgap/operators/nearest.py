@@ -17,11 +17,14 @@ value tie with every target, and are compared with all of them.
 
 Coordinates are de-duplicated on both sides first, so one that many rows share
 (a third of a table stacked on 0/0, say) is solved once.
+
+Up to a few thousand targets need no tree: they are packed into one row of blocks,
+each with its bounding box, and every point meets that row in a single pass.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from accessgap.functions.geo import KM_PER_DEG_LAT, KM_PER_DEG_LON, planar_km, valid_point
@@ -35,6 +38,8 @@ _LEVELS = 10
 # Targets per cell at most, where the finest cells allow it, and cells to start from.
 _CELL_TARGETS = 32
 _TOP_CELLS = 64
+# Up to so many targets are packed into one row.
+_PACKED_TARGETS = 4096
 # Cell numbers stop here; boxes hold real coordinates, so outliers stay exact.
 _MAX_CELL = 1e12
 # Scaled coordinates stop here, so that their differences are finite.
@@ -53,9 +58,9 @@ def _parent(cell: str | Column, levels: int = 1) -> Column:
     return F.shiftright(cell, 2 * levels)
 
 
-def _tree_levels(targets: DataFrame) -> tuple[int, int] | None:
-    """The levels of the lowest and highest cells to use; None without targets."""
-    cells = targets.groupBy("_cx", "_cy").agg(F.count(F.lit(1)).alias("_n"))
+def _tree_levels(targets: DataFrame, by: list[str]) -> tuple[int, int]:
+    """The levels of the lowest and highest cells to use."""
+    cells = targets.groupBy(*by, "_cx", "_cy").agg(F.count(F.lit(1)).alias("_n"))
     per_level = cells.select(
         F.explode(
             F.array(
@@ -66,16 +71,17 @@ def _tree_levels(targets: DataFrame) -> tuple[int, int] | None:
             )
         ).alias("cell"),
         "_n",
+        *by,
     )
     rows = (
-        per_level.groupBy("cell")
+        per_level.groupBy(*by, "cell")
         .agg(F.sum("_n").alias("_n"))
-        .groupBy("cell.level")
+        .groupBy(*by, "cell.level")
         .agg(F.count(F.lit(1)).alias("cells"), F.max("_n").alias("fullest"))
+        .groupBy("level")
+        .agg(F.max("cells").alias("cells"), F.max("fullest").alias("fullest"))
         .collect()
     )
-    if not rows:
-        return None
     lowest = max((r["level"] for r in rows if r["fullest"] <= _CELL_TARGETS), default=0)
     highest = min(
         (r["level"] for r in rows if r["cells"] <= _TOP_CELLS and r["level"] >= lowest),
@@ -84,9 +90,9 @@ def _tree_levels(targets: DataFrame) -> tuple[int, int] | None:
     return lowest, highest
 
 
-def _boxes(cells: DataFrame) -> DataFrame:
+def _boxes(cells: DataFrame, by: list[str]) -> DataFrame:
     """The cells one level up, each with the boxes of the cells in it."""
-    return cells.groupBy(_parent("_cx").alias("_px"), _parent("_cy").alias("_py")).agg(
+    return cells.groupBy(*by, _parent("_cx").alias("_px"), _parent("_cy").alias("_py")).agg(
         F.collect_list(_box()).alias("_inside"),
         F.min("_x0").alias("_x0"),
         F.max("_x1").alias("_x1"),
@@ -113,6 +119,27 @@ def _most_km(box: Column) -> Column:
     return F.sqrt(dx * dx + dy * dy)
 
 
+def _packed(spots: DataFrame, by: list[str], fullest: int) -> DataFrame:
+    """All targets in one row (one per group), as blocks of near ones with their boxes.
+
+    Equal shares by longitude are each cut into equal shares by latitude, which suits
+    any spread of the targets.
+    """
+    cuts = max(1, round(fullest**0.25))
+    strips = spots.withColumn("_strip", F.ntile(cuts).over(Window.partitionBy(*by).orderBy("_tx", "_ty")))
+    blocks = strips.withColumn("_block", F.ntile(cuts).over(Window.partitionBy(*by, "_strip").orderBy("_ty", "_tx")))
+    edges = [F.min("_tx").alias("_x0"), F.max("_tx").alias("_x1"), F.min("_ty").alias("_y0"), F.max("_ty").alias("_y1")]
+    inside = F.collect_list(F.struct("_tlon", "_tlat", "_t")).alias("_inside")
+    boxes = blocks.groupBy(*by, "_strip", "_block").agg(inside, *edges)
+    top = boxes.groupBy(*by).agg(F.collect_list(F.struct("_x0", "_x1", "_y0", "_y1", "_inside")).alias("_top"))
+    return top.where(F.size("_top") > 0)
+
+
+def _once(value: Column, body) -> Column:
+    """``body(value)`` with the value worked out once, not for every element that the body visits."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def nearest_neighbours(
     points: DataFrame,
     targets: DataFrame,
@@ -128,9 +155,14 @@ def nearest_neighbours(
     km_per_deg_lat: float = KM_PER_DEG_LAT,
     km_per_deg_lon: float = KM_PER_DEG_LON,
     targets_valid: bool = False,
+    by: tuple[str, ...] = (),
 ) -> DataFrame:
     """For each point, the nearest target (ties: smaller ``target_id``).
 
+    ``by`` names columns of both inputs; a point then only meets targets with equal
+    values there, and the columns come first in the result.  A point may stand in
+    several such groups.
+
     Returns ``point_id``, ``target_id``, the ``carry`` columns of that target
     (of types that can be ordered) and ``distance_col``; one row per point with
     usable coordinates.  Points and targets with a NULL, NaN or infinite
@@ -140,10 +172,12 @@ def nearest_neighbours(
     finite, such as reprojected points, whose long expressions the check would
     otherwise repeat.
     """
+    groups = [f"_g_{i}" for i in range(len(by))]
     pts = points.where(valid_point(point_lon, point_lat)).select(
         F.col(point_id).alias("_pid"),
         F.col(point_lon).alias("_lon"),
         F.col(point_lat).alias("_lat"),
+        *[F.col(c).alias(g) for c, g in zip(by, groups)],
     )
     checked = targets if targets_valid else targets.where(valid_point(target_lon, target_lat))
     carried = [f"_c_{i}" for i in range(len(carry))]
@@ -156,8 +190,9 @@ def nearest_neighbours(
             F.struct(
                 F.col(target_id).alias("_tid"), *[F.col(c).alias(n) for c, n in zip(carry, carried)]
             ).alias("_t"),
+            *[F.col(c).alias(g) for c, g in zip(by, groups)],
         )
-        .groupBy("_tlon", "_tlat")
+        .groupBy(*groups, "_tlon", "_tlat")
         .agg(F.min("_t").alias("_t"))
         .withColumn("_tx", _scaled("_tlon", km_per_deg_lon))
         .withColumn("_ty", _scaled("_tlat", km_per_deg_lat))
@@ -165,13 +200,47 @@ def nearest_neighbours(
         .withColumn("_cy", F.floor(_bounded(F.col("_ty") / size, _MAX_CELL)).cast("long"))
         .persist()
     )
-    # Without targets the tree is empty, and so is the result.
-    lowest, highest = _tree_levels(spots) or (0, 0)
+
+    def distance(target: Column) -> Column:
+        return planar_km(
+            F.col("_lon"), F.col("_lat"), target["_tlon"], target["_tlat"], km_per_deg_lat, km_per_deg_lon
+        )
+
+    def best(inside: str | Column) -> Column:
+        return F.array_min(F.transform(inside, lambda t: F.struct(distance(t).alias("_d"), t["_t"].alias("_t"))))
+
+    def result(found: DataFrame) -> DataFrame:
+        return found.select(
+            *[F.col(g).alias(c) for c, g in zip(by, groups)],
+            F.col("_pid").alias(point_id),
+            F.col("_best._t._tid").alias(target_id),
+            *[F.col(f"_best._t.{n}").alias(c) for c, n in zip(carry, carried)],
+            F.col("_best._d").alias(distance_col),
+        )
+
+    # The work per row is much more than its size suggests, so adaptive execution, which
+    # goes by size, would leave it to too few cores.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    fullest = spots.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+    if fullest <= _PACKED_TARGETS:
+        top = _packed(spots, groups, fullest)
+        scaled = (
+            pts.repartition(cores)
+            .withColumn("_x", _scaled("_lon", km_per_deg_lon))
+            .withColumn("_y", _scaled("_lat", km_per_deg_lat))
+        )
+        met = scaled.join(top, groups) if groups else scaled.crossJoin(F.broadcast(top))
+        near = _once(
+            F.array_min(F.transform("_top", _most_km)) * F.lit(1 + _SAFETY) + F.lit(_SAFETY),
+            lambda reach: F.filter("_top", lambda b: _least_km(b) <= reach),
+        )
+        return result(met.withColumn("_best", best(F.flatten(near["_inside"]))))
+    lowest, highest = _tree_levels(spots, groups)
 
     leaves = (
         spots.withColumn("_cx", _parent("_cx", lowest))
         .withColumn("_cy", _parent("_cy", lowest))
-        .groupBy("_cx", "_cy")
+        .groupBy(*groups, "_cx", "_cy")
         .agg(
             F.collect_list(F.struct("_tlon", "_tlat", "_t")).alias("_inside"),
             F.min("_tx").alias("_x0"),
@@ -182,59 +251,45 @@ def nearest_neighbours(
     )
     levels = [leaves]
     for _ in range(lowest, highest):
-        levels.append(_boxes(levels[-1]))
-    # One row that holds the boxes of the highest level: few, whatever the number of targets.
-    root = levels[-1].agg(F.collect_list(_box()).alias("_top")).where(F.size("_top") > 0)
-    downwards = [level.select("_cx", "_cy", "_inside") for level in reversed(levels)]
-
-    def distance(target: Column) -> Column:
-        return planar_km(
-            F.col("_lon"), F.col("_lat"), target["_tlon"], target["_tlat"], km_per_deg_lat, km_per_deg_lon
-        )
+        levels.append(_boxes(levels[-1], groups))
+    # One row (per group) that holds the boxes of the highest level: few, whatever the number of targets.
+    root = levels[-1].groupBy(*groups).agg(F.collect_list(_box()).alias("_top"))
+    downwards = [level.select(*groups, "_cx", "_cy", "_inside") for level in reversed(levels)]
 
     def most_promising(boxes: str) -> Column:
         return F.array_min(
             F.transform(boxes, lambda b: F.struct(_most_km(b).alias("km"), b["_cx"].alias("x"), b["_cy"].alias("y")))
         )
 
-    # Each distinct coordinate once.  The rows are small and the work per row is not, so
-    # they are spread over all cores, which adaptive execution would not do by size.
+    # Each distinct coordinate once.
+    here = [*groups, "_lon", "_lat"]
     places = (
-        pts.select("_lon", "_lat")
-        .repartition(points.sparkSession.sparkContext.defaultParallelism, "_lon", "_lat")
+        pts.select(*here)
+        .repartition(cores, *here)
         .distinct()
         .withColumn("_x", _scaled("_lon", km_per_deg_lon))
         .withColumn("_y", _scaled("_lat", km_per_deg_lat))
-        .crossJoin(F.broadcast(root))
     )
+    places = places.join(root, groups) if groups else places.crossJoin(F.broadcast(root))
+    cell_keys = [*groups, "_cx", "_cy"]
 
     reached = places
     for depth, level in enumerate(downwards):
         cell = reached.withColumn("_cell", most_promising("_inside" if depth else "_top"))
         reached = cell.select(
-            "_lon", "_lat", "_x", "_y", "_top", F.col("_cell.x").alias("_cx"), F.col("_cell.y").alias("_cy")
-        ).join(level, ["_cx", "_cy"])
+            *here, "_x", "_y", "_top", F.col("_cell.x").alias("_cx"), F.col("_cell.y").alias("_cy")
+        ).join(level, cell_keys)
     bounded = reached.withColumn("_reach", F.array_min(F.transform("_inside", distance))).drop("_inside")
 
     # A filter over exploded rows, not inside the array: there, the distance reached
     # would be worked out again for every box.
-    kept = ["_lon", "_lat", "_x", "_y", "_reach"]
+    kept = [*here, "_x", "_y", "_reach"]
     for depth, level in enumerate(downwards):
         boxes = bounded.select(*kept, F.explode("_inside" if depth else "_top").alias("_b"))
         near_enough = _least_km(F.col("_b")) <= F.col("_reach") * F.lit(1 + _SAFETY) + F.lit(_SAFETY)
-        bounded = boxes.where(near_enough).select(*kept, "_b._cx", "_b._cy").join(level, ["_cx", "_cy"])
-    best_inside = F.array_min(F.transform("_inside", lambda t: F.struct(distance(t).alias("_d"), t["_t"].alias("_t"))))
-    found = (
-        bounded.select("_lon", "_lat", best_inside.alias("_best"))
-        .groupBy("_lon", "_lat")
-        .agg(F.min("_best").alias("_best"))
-    )
-    return pts.join(found, ["_lon", "_lat"]).select(
-        F.col("_pid").alias(point_id),
-        F.col("_best._t._tid").alias(target_id),
-        *[F.col(f"_best._t.{n}").alias(c) for c, n in zip(carry, carried)],
-        F.col("_best._d").alias(distance_col),
-    )
+        bounded = boxes.where(near_enough).select(*kept, "_b._cx", "_b._cy").join(level, cell_keys)
+    found = bounded.select(*here, best("_inside").alias("_best")).groupBy(*here).agg(F.min("_best").alias("_best"))
+    return result(pts.join(found, here))
 
 
 def all_pairs(

@@ -69,8 +69,9 @@ def _random_case(seed: int):
     return points, targets
 
 
-@pytest.mark.parametrize("cell_targets, top_cells", [(32, 64), (2, 4)])
-def test_nearest_neighbours_equals_brute_force(spark, monkeypatch, cell_targets, top_cells):
+@pytest.mark.parametrize("packed, cell_targets, top_cells", [(4096, 32, 64), (0, 32, 64), (0, 2, 4)])
+def test_nearest_neighbours_equals_brute_force(spark, monkeypatch, packed, cell_targets, top_cells):
+    monkeypatch.setattr(nearest, "_PACKED_TARGETS", packed)
     monkeypatch.setattr(nearest, "_CELL_TARGETS", cell_targets)
     monkeypatch.setattr(nearest, "_TOP_CELLS", top_cells)
     points, targets = _random_case(3)
@@ -97,6 +98,20 @@ def test_points_far_from_all_targets_meet_few_of_them(spark):
     assert {r["id"]: r["tid"] for r in got} == {k: v[0] for k, v in exp.items()}
 
 
+@pytest.mark.parametrize("packed", [4096, 0])
+def test_nearest_within_groups(spark, monkeypatch, packed):
+    monkeypatch.setattr(nearest, "_PACKED_TARGETS", packed)
+    points, targets = _random_case(5)
+    points = [(f"g{i % 4}", *p) for i, p in enumerate(points[:300])]
+    targets = [(f"g{i % 3}", *t) for i, t in enumerate(targets)]
+    pdf = spark.createDataFrame(points, "grp string, id string, lon double, lat double")
+    tdf = spark.createDataFrame(targets, "grp string, tid string, lon double, lat double")
+    got = nearest_neighbours(pdf, tdf, point_id="id", target_id="tid", by=("grp",)).collect()
+    for g in ("g0", "g1", "g2", "g3"):
+        exp = _brute([p[1:] for p in points if p[0] == g], [t[1:] for t in targets if t[0] == g]) if g != "g3" else {}
+        assert {r["id"]: r["tid"] for r in got if r["grp"] == g} == {k: v[0] for k, v in exp.items()}
+
+
 def test_nearest_with_no_targets_gives_no_rows(spark):
     pdf = spark.createDataFrame([("a", 127.0, 37.5)], "id string, lon double, lat double")
     tdf = spark.createDataFrame([], "tid string, lon double, lat double")
