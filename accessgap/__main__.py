@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from accessgap.plans import analysis, audit, landing, pipeline, profiles
+from accessgap.plans import analysis, audit, collection, landing, pipeline, profiles, siting
 from accessgap.streaming import jobs as streaming
 
 JOBS = {
@@ -46,6 +46,13 @@ JOBS = {
     "demand_regression": analysis.demand_regression,
     "far_zone_assignments": analysis.far_zone_assignments,
     "underserved_zone_concentration": analysis.underserved_zone_concentration,
+    "stations_within_radius": siting.stations_within_radius,
+    "underserved_areas": siting.underserved_areas,
+    "new_station_sites": siting.new_station_sites,
+    "underserved_feeder_links": siting.underserved_feeder_links,
+    "underserved_zone_summary": siting.underserved_zone_summary,
+    "dense_zones_without_rail": siting.dense_zones_without_rail,
+    "crawl_to_report_job": collection.crawl_to_report_job,
     "row_counts": audit.row_counts,
     "hour_columns": audit.hour_columns,
     "repeated_row_counts": audit.repeated_row_counts,

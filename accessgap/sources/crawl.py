@@ -6,13 +6,13 @@ year) for periodised ones.  Fetching runs in ``mapInPandas`` on the
 executors through a fetch function given by the caller, so the plan's
 partitioning sets the request rate and tests need no server:
 
-* capped services: every page range below the cap is one request, fetched in
-  parallel; pages after the end of the data come back empty and the landing
-  rules ignore them;
-* periodised services: one task pages through a period in order and stops
-  on a short page or a page without the service key (or at the cap).
+* ``fetch_pages`` requests every page range below the cap in parallel; pages
+  after the end of the data come back empty and the landing rules ignore them;
+* ``fetch_series`` pages through each service, or each period of it, in order
+  and stops where its data ends.  Several series are fetched at a time.
 
-A failed request is retried; its failed responses are kept as rows, so the
+A request fails when its status is not 200 or its body is no JSON.  It is
+retried; its failed responses are kept as rows, so the
 crawl table records every fetch exactly as ``api_pages`` does, and the
 landing rules pick the latest successful fetch.  Rows come out in the
 ``api_pages`` layout; land them once and read the landed table, since a
@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 import urllib.error
 import urllib.request
 import zlib
@@ -78,7 +79,7 @@ def page_ranges(spark: SparkSession, service: str, cap: int, page_size: int = PA
 
 
 def period_requests(periods: DataFrame, service: str) -> DataFrame:
-    """One paging task per period of a periodised service."""
+    """One series per period of a periodised service."""
     return periods.select(F.lit(service).alias("service"), "period")
 
 
@@ -88,26 +89,39 @@ def request_path(service: str, period: str | None, start: int, end: int) -> str:
     return f"json/{service}/{start}/{end}{tail}"
 
 
-def _rows_in(body: str, service: str) -> int | None:
-    """Records of the service in a body, or None when the body ends the data."""
+def _json(status: int, body: str):
+    """The parsed body of a successful response, else None."""
     try:
-        doc = json.loads(body)
+        return json.loads(body) if status == 200 else None
     except ValueError:
         return None
-    part = doc.get(service) if isinstance(doc, dict) else None
+
+
+def _rows_in(doc, service: str) -> int | None:
+    """Records in a page, or None when it ends the data.
+
+    Periodised services name their records' key; the others use the first one.
+    """
+    rule = PAGE_RULES.get(service)
+    key = service if rule is None or rule.periodised or not doc else next(iter(doc))
+    part = doc.get(key) if isinstance(doc, dict) else None
     rows = part.get("row") if isinstance(part, dict) else None
     return len(rows) if isinstance(rows, list) else None
 
 
-def _fetch_with_retries(fetch: Fetch, retries: int, service, period, start, end):
-    """Fetch until a 200 response or the attempts run out; keep every response."""
-    out = []
-    for _ in range(retries + 1):
+def _responses(fetch: Fetch, retries: int, pause_s: float, service, period, start, end):
+    """Fetch until a success or until the attempts run out: one (row, parsed body) per response."""
+    for attempt in range(retries + 1):
         status, body = fetch(service, period, start, end)
-        out.append((dt.datetime.now(dt.timezone.utc), int(status), body))
-        if int(status) == 200:
-            break
-    return out
+        at, doc = dt.datetime.now(dt.timezone.utc), _json(int(status), body)
+        yield (_page_id(service, period, start, attempt), service, period, start, end, at, int(status), body), doc
+        time.sleep(pause_s)
+        if doc is not None:
+            return
+
+
+def _frame(row: tuple) -> pd.DataFrame:
+    return pd.DataFrame([row], columns=[c.split()[0] for c in PAGES_SCHEMA.split(", ")])
 
 
 def _page_id(service: str, period: str | None, start: int, attempt: int) -> int:
@@ -116,56 +130,51 @@ def _page_id(service: str, period: str | None, start: int, attempt: int) -> int:
     return (base << 40) | ((start // PAGE_SIZE) << 8) | (attempt & 0xFF)
 
 
-def fetch_pages(requests: DataFrame, fetch: Fetch, *, retries: int = 2) -> DataFrame:
+def fetch_pages(requests: DataFrame, fetch: Fetch, *, retries: int = 2, pause_s: float = 0.0) -> DataFrame:
     """Fetch capped-service requests (one request per row) on the executors."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for r in pdf.itertuples(index=False):
-                responses = _fetch_with_retries(fetch, retries, r.service, r.period, int(r.start_idx), int(r.end_idx))
-                for attempt, (at, status, body) in enumerate(responses):
-                    rows.append(
-                        (_page_id(r.service, r.period, int(r.start_idx), attempt), r.service, r.period,
-                         int(r.start_idx), int(r.end_idx), at, status, body)
-                    )
-            yield pd.DataFrame(rows, columns=["page_id", "service", "period", "start_idx", "end_idx", "fetched_at", "http_status", "body"])
+                for row, _ in _responses(fetch, retries, pause_s, r.service, r.period, int(r.start_idx), int(r.end_idx)):
+                    yield _frame(row)
 
     return requests.mapInPandas(run, PAGES_SCHEMA)
 
 
-def fetch_periods(
-    requests: DataFrame, fetch: Fetch, *, retries: int = 2, page_size: int = PAGE_SIZE
+def fetch_series(
+    series: DataFrame,
+    fetch: Fetch,
+    *,
+    retries: int = 2,
+    page_size: int = PAGE_SIZE,
+    pause_s: float = 0.0,
+    at_once: int = 16,
 ) -> DataFrame:
-    """Page through each period in order on the executors (one task per period row).
+    """Page through each row's service and period in order, on the executors.
 
-    A period ends on a page with fewer than ``page_size`` records, a page
-    without the service key, the service's cap, or a request that still
-    fails after its retries.
+    A series ends at the service's cap, at a page without records, in periodised
+    services also at one with fewer than ``page_size``, and at a request that still
+    fails after its retries.  ``at_once`` tasks share the series and each waits
+    ``pause_s`` seconds after a request, which together bound the load on the API.
+    Responses are passed on one at a time.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
             for r in pdf.itertuples(index=False):
-                cap = PAGE_RULES[r.service].cap if r.service in PAGE_RULES else None
-                start = 1
+                rule = PAGE_RULES.get(r.service)
+                start, cap = 1, rule.cap if rule else None
                 while cap is None or start < cap:
-                    end = start + page_size - 1
-                    responses = _fetch_with_retries(fetch, retries, r.service, r.period, start, end)
-                    for attempt, (at, status, body) in enumerate(responses):
-                        rows.append(
-                            (_page_id(r.service, r.period, start, attempt), r.service, r.period,
-                             start, end, at, status, body)
-                        )
-                    status, body = responses[-1][1], responses[-1][2]
-                    n = _rows_in(body, r.service) if status == 200 else None
-                    if n is None or n < page_size:
+                    doc = None
+                    for row, doc in _responses(fetch, retries, pause_s, r.service, r.period, start, start + page_size - 1):
+                        yield _frame(row)
+                    n = None if doc is None else _rows_in(doc, r.service)
+                    if n is None or (n < page_size and (rule is None or rule.periodised)):
                         break
                     start += page_size
-            yield pd.DataFrame(rows, columns=["page_id", "service", "period", "start_idx", "end_idx", "fetched_at", "http_status", "body"])
 
-    return requests.repartition("service", "period").mapInPandas(run, PAGES_SCHEMA)
+    return series.repartition(at_once, "service", "period").mapInPandas(run, PAGES_SCHEMA)
 
 
 def http_fetcher(base_url: str, api_key: str, timeout_s: float = 30.0) -> Fetch:
@@ -206,9 +215,12 @@ def crawl_plan(spark: SparkSession, year: int, *, days: int | None = None) -> tu
     return capped, periodic
 
 
-def crawl(spark: SparkSession, year: int, fetch: Fetch, *, days: int | None = None, retries: int = 2) -> DataFrame:
+def crawl_series(spark: SparkSession, year: int) -> DataFrame:
+    """All series of the study's crawl: each service once, or once per period of the year."""
+    capped, periodic = crawl_plan(spark, year)
+    return capped.select("service", "period").distinct().unionByName(periodic)
+
+
+def crawl(spark: SparkSession, year: int, fetch: Fetch, *, retries: int = 2, pause_s: float = 0.0, at_once: int = 16) -> DataFrame:
     """Every response of the study's crawl for ``year``, in the ``api_pages`` layout."""
-    capped, periodic = crawl_plan(spark, year, days=days)
-    return fetch_pages(capped, fetch, retries=retries).unionByName(
-        fetch_periods(periodic, fetch, retries=retries)
-    )
+    return fetch_series(crawl_series(spark, year), fetch, retries=retries, pause_s=pause_s, at_once=at_once)

@@ -62,7 +62,7 @@ def test_crawl_then_land(spark):
     periodic = crawl.period_requests(months, pg.RIDERSHIP_SERVICE).unionByName(
         crawl.period_requests(days, pg.POPULATION_SERVICE)
     )
-    pages = crawl.fetch_pages(capped, fake_fetch).unionByName(crawl.fetch_periods(periodic, fake_fetch)).persist()
+    pages = crawl.fetch_pages(capped, fake_fetch).unionByName(crawl.fetch_series(periodic, fake_fetch)).persist()
     assert pages.where("http_status = 500").count() == 1
     records = pg.land_records(pages, list(pg.PAGE_RULES))
     counts = {(r["service"], r["period"]): r["n"] for r in records.groupBy("service", "period").count().withColumnRenamed("count", "n").collect()}
