@@ -247,7 +247,7 @@ def log_likelihoods(texts, network: Network, vocabulary: Vocabulary, lookup: Loo
 
 
 def add_scores(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
-    """``docs`` with n_words and log_likelihood in place of the text."""
+    """``docs`` with n_words and log_likelihood in place of the text and of columns of those names."""
 
     @F.pandas_udf("n_words long, log_likelihood double, rare array<long>")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -258,8 +258,8 @@ def add_scores(docs: DataFrame, counts: DataFrame, vocabulary: Vocabulary, weigh
             n, total, rare = zip(*parts) if parts else ([[]], [[]], [[]])
             yield pd.DataFrame({"n_words": np.concatenate(n), "log_likelihood": np.concatenate(total), "rare": [r for part in rare for r in part]})
 
-    scored = docs.withColumn("lm", score("text")).drop("text").withColumn("_row", F.monotonically_increasing_id())
-    scored = stored(scored.select("*", "lm.*").drop("lm"), "scored")
+    scored = docs.withColumn("_lm", score("text")).drop("text", "n_words", "log_likelihood", "rare").withColumn("_row", F.monotonically_increasing_id())
+    scored = stored(scored.select("*", "_lm.*").drop("_lm"), "scored")
     # The log of a count of one is 0.
     more = counts.where((F.col("n") > 1) & (F.col("n") < vocabulary.shared_from)).select("word", F.log("n").alias("more"))
     rare = scored.select(F.col("_row").alias("_r"), F.explode("rare").alias("w"))

@@ -74,7 +74,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: Column) -> None:
     """
     size = F.coalesce(F.octet_length("html"), F.lit(0)).cast("long")
     digest = F.sha2(F.encode(F.coalesce("html", F.lit("")), "UTF-8"), 256)
-    facts = pages.select("page_id", "url", "html", size.alias("size"), digest.alias("digest"), F.date_format(captured_at, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("time"))
+    in_utc = F.to_utc_timestamp(captured_at, F.current_timezone())
+    facts = pages.select("page_id", "url", "html", size.alias("size"), digest.alias("digest"), F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("time"))
     first = stored(
         facts.where(F.col("size") >= MIN_REVISIT_BYTES)
         .groupBy(F.col("digest").alias("same"))

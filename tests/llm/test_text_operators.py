@@ -259,7 +259,7 @@ def test_kneser_ney_keeps_text_like_the_trusted(spark):
     rows += [(100 + i, " ".join(rng.permutation(chain(i, 80).split())), "en") for i in range(20)] + [(200, None, None), (201, "", "en")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int")
-    kept = {r.doc_id: r.kept for r in kneser_ney.judge_documents(docs, labels).collect()}
+    kept = {r.doc_id: r.kept for r in kneser_ney.judge_documents(docs.withColumn("id", F.lit("own")), labels).collect()}
     assert sum(kept[i] for i in range(60, 80)) >= 18 and sum(kept[i] for i in range(100, 120)) <= 2
     assert not kept[200] and not kept[201]
 
@@ -301,7 +301,7 @@ def test_masked_network_learns_from_both_sides(spark):
     lookup = masked_lm.Lookup(vocabulary.words)
     score = lambda network: masked_lm.log_likelihoods(held_out, network, vocabulary, lookup)[1].sum() / 1500
     assert score(trained) > score(fresh) + 1
-    assert {r.doc_id: r.n_words for r in masked_lm.add_scores(docs, counts, vocabulary, weights).collect()}[99] == 0
+    assert {r.doc_id: r.n_words for r in masked_lm.add_scores(docs.withColumn("n_words", F.lit("own")), counts, vocabulary, weights).collect()}[99] == 0
 
 
 def test_masked_scores_tell_every_word_from_others_of_its_length(spark):
