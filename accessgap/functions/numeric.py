@@ -31,6 +31,9 @@ def strip_space(c: str | Column) -> Column:
 #: hexadecimal forms, which a cast would take, are not among them.
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
+#: The values of a double that are no numbers, as text.
+NOT_FINITE_PATTERN = r"(?i)^[+-]?(nan|inf|infinity)$"
+
 
 def lenient_double(c: str | Column) -> Column:
     """Parse text as a double; empty, unparsable or non-finite text gives NULL."""
@@ -70,12 +73,11 @@ def truncate_to_long(c: str | Column) -> Column:
 def normalize_weights(w_pop: float, w_on: float, w_dist: float) -> tuple[float, float, float]:
     """Scale user weights to sum to one; a zero total gives 0.333 each.
 
-    Negative weights are rejected: the score would reward the opposite of
-    what the factor measures.
+    Weights outside 0 to 1 are rejected, and so is NaN.
     """
     weights = (float(w_pop), float(w_on), float(w_dist))
-    if any(w < 0 for w in weights):
-        raise ValueError(f"weights must not be negative: {weights}")
+    if not all(0 <= w <= 1 for w in weights):
+        raise ValueError(f"weights must lie between 0 and 1: {weights}")
     total = weights[0] + weights[1] + weights[2]
     if total > 0:
         return (weights[0] / total, weights[1] / total, weights[2] / total)

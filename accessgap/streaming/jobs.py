@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from accessgap.functions.numeric import require_hour_columns, row_total
 from accessgap.sources import pages as pg
 from accessgap.sources import tables as tb
-from accessgap.workspace import job_dir
+from accessgap.workspace import job_dir, path_exists
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -104,7 +104,8 @@ def latest_totals(
     """
     updates, snapshots = f"{out_dir}/updates", f"{out_dir}/snapshots"
     batch_ids = _numbered(spark, updates, "batch_id")
-    taken = _numbered(spark, snapshots, "upto")
+    # A snapshot that was stopped while being written has no success mark.
+    taken = [n for n in _numbered(spark, snapshots, "upto") if path_exists(spark, f"{snapshots}/upto={n}/_SUCCESS")]
     upto = max(taken) if taken else -1
     later = spark.read.parquet(updates).where(F.col("batch_id") > upto).select("_key", "_total", "batch_id")
     if upto >= 0:

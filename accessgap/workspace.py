@@ -60,6 +60,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, jvm_path = _fs(spark, path)
+    return fs.exists(jvm_path)
+
+
 def input_signature(spark: SparkSession, paths: list[str]) -> str:
     """A digest of every file under ``paths``: name, length and modification time."""
     digest = hashlib.sha1()

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from accessgap.plans import analysis, pipeline
+from accessgap.plans import analysis, audit, pipeline
 
 HOURS = [f"HR_{h}_GET_{s}_NOPE" for h in range(24) for s in ("ON", "OFF")]
 BANDS = [f"{sex}_{b}_LVPOP_CO" for sex in ("MALE", "FEMALE") for b in ["F0T9"] + [f"F{a}T{a + 4}" for a in range(10, 75, 5)]]
@@ -141,3 +141,20 @@ def test_dashboard_weights_and_selection(spark, city):
     assert {r["zone_name"] for r in chosen} == {zone}
     with pytest.raises(ValueError):
         analysis.dashboard_scenario_job(spark, city, weights=(-1.0, 0.5, 0.5))
+    for weights in ((float("nan"), 0.5, 0.5), (float("inf"), 0.5, 0.5), (5.0, 0.5, 0.5)):
+        with pytest.raises(ValueError):
+            analysis.dashboard_scenario_job(spark, city, weights=weights)
+
+
+def test_quarantine_takes_only_decimal_numbers_for_numbers(spark):
+    texts = {"suffix": "197736d", "hex": "0x1p3", "dash": "-", "empty": " ", "nan": "NaN", "inf": "-Infinity", "good": " 1.5e3 ", "null": None, "zero": "0"}
+    zones = spark.createDataFrame([(k, t, "0" if k == "zero" else "7") for k, t in texts.items()], "ADSTRD_CD string, XCNTS_VALUE string, YDNTS_VALUE string")
+    stops = spark.createDataFrame([], "STOPS_NO string, XCRD double, YCRD double")
+    stations = spark.createDataFrame([], "BLDN_ID string, LOT double, LAT double")
+    reasons = {r.row_key: r.reason for r in audit.quarantine(stops, stations, zones).collect()}
+    assert reasons == {
+        **dict.fromkeys(["suffix", "hex", "dash", "empty"], "unparsable"),
+        **dict.fromkeys(["nan", "inf"], "not_finite"),
+        "null": "null",
+        "zero": "zero",
+    }

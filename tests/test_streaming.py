@@ -85,3 +85,13 @@ def test_snapshots_keep_totals_exact(spark, data_root, monkeypatch):
         same_rows(spark_rows(got), spark_rows(audit.stop_demand_totals(spark, folder)))
     snapshots = os.path.join(job_dir(spark, "stream_stop_demand", folder), "snapshots")
     assert len(os.listdir(snapshots)) >= 2
+
+
+def test_half_written_snapshots_are_left_out(spark, tmp_path):
+    rows = "_key string, _total long"
+    spark.createDataFrame([("a", 5), ("b", 6)], rows).write.parquet(f"{tmp_path}/updates/batch_id=0")
+    spark.createDataFrame([("a", 7)], rows).write.parquet(f"{tmp_path}/updates/batch_id=1")
+    # As a stopped write leaves it: a part of the rows and no success mark.
+    spark.createDataFrame([("a", 1)], rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/snapshots/upto=1")
+    totals = jobs.latest_totals(spark, str(tmp_path), "k", "n", "long").collect()
+    assert {r.k: r.n for r in totals} == {"a": 7, "b": 6}
