@@ -15,7 +15,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from accessgap.plans import analysis, audit, collection, landing, pipeline, profiles, siting
+from accessgap.plans import analysis, audit, collection, coverage, landing, pipeline, profiles, siting
 from accessgap.streaming import jobs as streaming
 
 JOBS = {
@@ -53,6 +53,9 @@ JOBS = {
     "underserved_zone_summary": siting.underserved_zone_summary,
     "dense_zones_without_rail": siting.dense_zones_without_rail,
     "crawl_to_report_job": collection.crawl_to_report_job,
+    "stop_key_coverage": coverage.stop_key_coverage,
+    "population_coverage": coverage.population_coverage,
+    "marginal_distributions": coverage.marginal_distributions,
     "row_counts": audit.row_counts,
     "hour_columns": audit.hour_columns,
     "repeated_row_counts": audit.repeated_row_counts,

@@ -27,15 +27,15 @@ def ridership_row_totals(ridership: DataFrame, hour_prefix: str = "HR_") -> Data
     )
 
 
-def stop_demand_totals(ridership: DataFrame, hour_prefix: str = "HR_") -> DataFrame:
-    """Boardings plus alightings per ridership stop id over all routes and months.
+def stop_demand_totals(ridership: DataFrame, hour_prefix: str = "HR_", key: str = "STOPS_ID") -> DataFrame:
+    """Boardings plus alightings per ridership stop id (``key``) over all routes and months.
 
     A stop whose every row total is NULL gets a NULL demand (``sum`` skips
     NULLs and gives NULL for an all-NULL group).
     """
     cols = require_hour_columns(ridership, hour_prefix)
     return (
-        ridership.select(F.col("STOPS_ID").alias("stop_id"), row_total(cols).alias("row_total"))
+        ridership.select(F.col(key).alias("stop_id"), row_total(cols).alias("row_total"))
         .groupBy("stop_id")
         .agg(F.sum("row_total").cast("long").alias("total_passengers"))
     )
@@ -50,20 +50,20 @@ def zone_population_totals(population: DataFrame) -> DataFrame:
     )
 
 
-def distinct_stops(stops: DataFrame) -> DataFrame:
-    """One row per non-NULL NODE_ID: the stop row with the smallest STOPS_NO.
+def distinct_stops(stops: DataFrame, key: str = "NODE_ID") -> DataFrame:
+    """One row per non-NULL ``key``: the stop row with the smallest STOPS_NO.
 
     Columns: stop_id, stop_no, stop_name, lon, lat, stop_type. Remaining ties
-    (same NODE_ID and STOPS_NO) are broken on the other columns so that the
+    (same key and STOPS_NO) are broken on the other columns so that the
     choice never depends on row order.
     """
     best = F.min(F.struct("STOPS_NO", "STOPS_NM", "XCRD", "YCRD", "STOPS_TYPE")).alias("s")
     return (
-        stops.where(F.col("NODE_ID").isNotNull())
-        .groupBy("NODE_ID")
+        stops.where(F.col(key).isNotNull())
+        .groupBy(F.col(key).alias("stop_id"))
         .agg(best)
         .select(
-            F.col("NODE_ID").alias("stop_id"),
+            "stop_id",
             F.col("s.STOPS_NO").alias("stop_no"),
             F.col("s.STOPS_NM").alias("stop_name"),
             F.col("s.XCRD").alias("lon"),
@@ -73,14 +73,21 @@ def distinct_stops(stops: DataFrame) -> DataFrame:
     )
 
 
-def stop_demand(stops: DataFrame, ridership: DataFrame, hour_prefix: str = "HR_") -> DataFrame:
+def stop_demand(
+    stops: DataFrame,
+    ridership: DataFrame,
+    hour_prefix: str = "HR_",
+    *,
+    stop_key: str = "NODE_ID",
+    ridership_key: str = "STOPS_ID",
+) -> DataFrame:
     """Each stop with ridership, with its name, position and total demand.
 
-    Inner match on NODE_ID = STOPS_ID: ridership ids without a stop and stops
-    without ridership are absent.
+    Inner match on ``stop_key`` = ``ridership_key``: ridership ids without a stop
+    and stops without ridership are absent.
     """
-    totals = stop_demand_totals(ridership, hour_prefix)
-    return distinct_stops(stops).join(totals, "stop_id", "inner").select(
+    totals = stop_demand_totals(ridership, hour_prefix, ridership_key)
+    return distinct_stops(stops, stop_key).join(totals, "stop_id", "inner").select(
         "stop_id", "stop_no", "stop_name", "lon", "lat", "total_passengers"
     )
 
