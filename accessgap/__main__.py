@@ -49,6 +49,7 @@ JOBS = {
     "stations_within_radius": siting.stations_within_radius,
     "underserved_areas": siting.underserved_areas,
     "new_station_sites": siting.new_station_sites,
+    "new_station_impact": siting.new_station_impact,
     "underserved_feeder_links": siting.underserved_feeder_links,
     "underserved_zone_summary": siting.underserved_zone_summary,
     "dense_zones_without_rail": siting.dense_zones_without_rail,

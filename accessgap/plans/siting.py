@@ -14,7 +14,8 @@ from accessgap.operators.nearest import nearest_neighbours
 from accessgap.operators.within import covering_sites, linked_areas, pairs_within
 from accessgap.plans import pipeline as pl
 from accessgap.sources import tables as tb
-from accessgap.workspace import cut_lineage
+from accessgap.sources.csv_io import export_single_csv, read_csv_named
+from accessgap.workspace import cut_lineage, job_dir
 
 RADIUS_KM = 1.0
 LINK_KM = 0.5
@@ -136,6 +137,37 @@ def dense_far_zones(zones: DataFrame, population: DataFrame, stations: DataFrame
     return found.select(F.row_number().over(order).alias("rank"), *found.columns)
 
 
+def with_new_stations(access: DataFrame, sites: DataFrame) -> DataFrame:
+    """The accessibility table as it would be with a rail station at each site (``stop_id``, ``lon``, ``lat``)."""
+    new = nearest_neighbours(
+        access, sites.withColumnRenamed("stop_id", "_site"), point_id="stop_id", target_id="_site", distance_col="_new_km"
+    ).select("stop_id", "_new_km")
+    nearer = F.least("distance_km", F.round("_new_km", 2))
+    return access.join(new, "stop_id", "left").withColumn("distance_km", nearer).select(access.columns)
+
+
+def report_changes(access: DataFrame, changed: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each stop of either report with its rank and distance from rail in both accessibility tables."""
+    ranks = before.select("stop_id", F.col("rank").alias("rank_before")).join(
+        after.select("stop_id", F.col("rank").alias("rank_after")), "stop_id", "full"
+    )
+    then = changed.select("stop_id", F.col("distance_km").alias("distance_after"))
+    return (
+        ranks.join(access, "stop_id")
+        .join(then, "stop_id")
+        .select(
+            "stop_id",
+            "stop_name",
+            "zone_name",
+            "total_passengers",
+            "rank_before",
+            "rank_after",
+            F.col("distance_km").alias("distance_before"),
+            "distance_after",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Queries: functions of (spark, data_dir).
 
@@ -157,6 +189,19 @@ def new_station_sites(spark: SparkSession, data_dir: str, sites: int = SITES) ->
     return station_sites(_underserved(spark, data_dir), sites)
 
 
+def new_station_impact(spark: SparkSession, data_dir: str, sites: int = SITES) -> DataFrame:
+    """Which stops leave, enter or move in the underserved report once the proposed stations stand.
+
+    The report with the new stations is exported as one CSV file in rank order.
+    """
+    access = cut_lineage(pl.access_frame(spark, data_dir))
+    chosen = station_sites(pl.eligible(access).where("not (lon = 0 and lat = 0)"), sites)
+    changed = cut_lineage(with_new_stations(access, chosen.select("stop_id", "lon", "lat")))
+    path = f"{job_dir(spark, 'new_station_impact', data_dir)}/report"
+    export_single_csv(pl.underserved_report(changed), path, ["rank"])
+    return report_changes(access, changed, pl.underserved_report(access), read_csv_named(spark, path, pl.REPORT_SCHEMA))
+
+
 def underserved_feeder_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every underserved stop, the routes to stops near rail and the closest place to change."""
     access = cut_lineage(pl.access_frame(spark, data_dir))

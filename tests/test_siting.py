@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from accessgap.plans import analysis, siting
+from accessgap.plans.pipeline import ACCESS_TABLE_SQL, UNDERSERVED_REPORT_SQL
+from tests.helpers import duck, duck_rows, same_rows, spark_rows
 from tests.test_within import km, plain_areas
 
 
@@ -32,3 +34,26 @@ def test_areas_and_sites_of_the_tables(spark, data_root, folder):
         assert site.served_stops == len(served)
         left = [q for q in left if q not in served]
     assert len(sites) == 10 or not any(q[3] for q in left)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_with_the_new_stations(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    con = duck(data_dir)
+    for when in ("before", "after"):
+        con.execute(f"CREATE TABLE report_{when} AS {UNDERSERVED_REPORT_SQL}")
+        con.execute(f"CREATE TABLE access_{when} AS {ACCESS_TABLE_SQL}")
+        if when == "before":
+            con.execute("CREATE TABLE stations AS SELECT BLDN_ID, LAT, LOT FROM rail_stations")
+            sites = [(f"new {r.site_no}", r.lat, r.lon) for r in siting.new_station_sites(spark, data_dir).collect()]
+            con.executemany("INSERT INTO stations VALUES (?, ?, ?)", sites)
+            con.execute("CREATE OR REPLACE VIEW rail_stations AS SELECT * FROM stations")
+    changes = siting.new_station_impact(spark, data_dir)
+    columns, expected = duck_rows(con, """
+        SELECT stop_id, a.stop_name, a.zone_name, a.total_passengers, r.rank AS rank_before, s.rank AS rank_after,
+               a.distance_km AS distance_before, b.distance_km AS distance_after
+        FROM report_before r FULL JOIN report_after s USING (stop_id)
+        JOIN access_before a USING (stop_id) JOIN access_after b USING (stop_id)""")
+    assert changes.columns == columns
+    same_rows(spark_rows(changes), expected)
+    assert any(r.distance_after < r.distance_before for r in changes.collect())
