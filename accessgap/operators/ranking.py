@@ -130,6 +130,24 @@ def add_norms(df: DataFrame, cols: dict[str, str], n_rows: int) -> DataFrame:
     return out
 
 
+def add_norms_within(df: DataFrame, group: str, cols: dict[str, str]) -> DataFrame:
+    """Add a percent-rank norm for each ``{column: output}`` among the rows with the same ``group``.
+
+    All groups take one running count, in order of group and value; what stands before a
+    group's first value is then taken off.  So a group may be of any size.  ``df`` is read
+    several times.  NULL counts as smaller than every value; a row alone in its group gets 0.
+    """
+    out = df
+    for col, name in cols.items():
+        values = df.groupBy(F.col(group).alias("_g"), F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+        ranked = rows_below(values, ["_g", "_v"], "_n", "_below")
+        groups = ranked.groupBy(F.col("_g").alias("_h")).agg(F.min("_below").alias("_first"), F.sum("_n").alias("_size"))
+        norm = F.when(F.col("_size") > 1, (F.col("_below") - F.col("_first")) / (F.col("_size") - 1)).otherwise(0.0)
+        table = ranked.join(groups, F.col("_g") == F.col("_h")).select("_g", "_v", norm.alias(name))
+        out = out.join(table, (F.col(group) == F.col("_g")) & F.col(col).eqNullSafe(F.col("_v"))).drop("_g", "_v")
+    return out
+
+
 def percent_rank_norm(df: DataFrame, col: str, out: str, n_rows: int) -> DataFrame:
     """Add ``out`` = (rows with a strictly smaller ``col``) / (N - 1), 0 when N = 1.
 

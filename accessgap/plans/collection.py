@@ -16,7 +16,7 @@ from accessgap.plans import pipeline as pl
 from accessgap.sources import pages as pg
 from accessgap.sources import tables as tb
 from accessgap.sources.crawl import Fetch, crawl
-from accessgap.workspace import job_dir, run_stage
+from accessgap.workspace import cut_lineage, job_dir, run_stage
 
 
 def crawl_to_table(
@@ -88,3 +88,53 @@ def crawl_to_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The underserved report from raw crawl pages alone; every stage's output is written."""
     pages = tb.read_table(spark, data_dir, tb.API_PAGES)
     return pages_to_report(spark, pages, tb.table_path(data_dir, tb.API_PAGES), job_dir(spark, "crawl_to_report_job", data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Refreshing stored tables with a later crawl.
+
+# Tables that grow by period: their service, how its records are typed, and the period's column.
+PERIODIC = {
+    tb.BUS_RIDERSHIP: (pg.RIDERSHIP_SERVICE, pg.typed_ridership, "USE_YM"),
+    tb.LIVING_POPULATION: (pg.POPULATION_SERVICE, pg.typed_population, "STDR_DE_ID"),
+}
+
+
+def replace_periods(stored: DataFrame, landed: DataFrame, period_column: str) -> DataFrame:
+    """``stored`` with every period that ``landed`` has records of replaced by those records.
+
+    Periods without landed records keep their stored rows.  Columns that the API doesn't
+    give are NULL in the new ones.  The stored rows are not shuffled.
+    """
+    # One row per month or day crawled.
+    renewed = F.broadcast(landed.select(F.col("period").alias("_renewed")).distinct())
+    kept = stored.join(renewed, F.col(period_column) == F.col("_renewed"), "left_anti")
+    return kept.unionByName(landed.drop("period", "start_idx", "row_pos"), allowMissingColumns=True)
+
+
+def refresh_tables(spark: SparkSession, data_dir: str, pages_path: str, out_dir: str) -> str:
+    """Write the study's raw tables under ``out_dir``, renewed by the crawl in ``pages_path``; returns ``out_dir``.
+
+    The tables in ``data_dir`` stay as they are, so a refresh that was stopped can run
+    again; it skips the tables that it had finished.
+    """
+    for name in tb.RAW_TABLES:
+        path, stored_path = tb.table_path(out_dir, name), tb.table_path(data_dir, name)
+
+        def write(name=name, path=path) -> None:
+            table = tb.read_table(spark, data_dir, name)
+            if name in PERIODIC:
+                service, typed, period_column = PERIODIC[name]
+                landed = cut_lineage(typed(pg.land_records(spark.read.parquet(pages_path), [service])))
+                table = replace_periods(table, landed, period_column)
+            table.write.mode("overwrite").parquet(path)
+
+        run_stage(spark, path, [stored_path, pages_path] if name in PERIODIC else [stored_path], write)
+    return out_dir
+
+
+def refresh_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Renew the stored ridership and population by the crawl's periods and export the report anew."""
+    out_dir = job_dir(spark, "refresh_report_job", data_dir)
+    renewed = refresh_tables(spark, data_dir, tb.table_path(data_dir, tb.API_PAGES), f"{out_dir}/tables")
+    return pl.run_all_stages(spark, renewed, out_dir)
