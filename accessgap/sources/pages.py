@@ -18,9 +18,9 @@ Which pages count, per service and period, read in ``start_idx`` order:
 * a start before the end that never had a successful fetch, asked for or not, fails
   the job.
 
-Bodies are parsed map-side; the page choice works on small per-page
-metadata with aggregates only, so no window or single task ever sees a whole
-service.  Records keep their values as text; typed tables parse numbers
+Bodies are parsed where they are read and aren't shuffled; the page choice works
+on small per-page metadata with aggregates only, so no window or single task
+ever sees a whole service.  Records keep their values as text; typed tables parse numbers
 leniently.
 """
 
@@ -110,8 +110,16 @@ def _first_key(sections: Column) -> Column:
     return F.try_element_at(F.map_keys(sections), F.lit(1))
 
 
-def page_metadata(pages: DataFrame) -> DataFrame:
-    """Small per-page facts: success, whether it holds a row list, how many records."""
+def _page_rows(key: Column) -> Column:
+    """The records of a body under ``key``, every value as the text it was written as."""
+    return _row_list(F.from_json(_numbers_as_text(F.col("body")), _SECTIONS), key)
+
+
+def page_metadata(pages: DataFrame, *, with_rows: bool = False) -> DataFrame:
+    """Small per-page facts: success, whether it holds a row list, how many records.
+
+    ``with_rows`` adds the page's records as ``rows``.
+    """
     periodised, cap, known = _rule_columns()
     parsed = pages.select(
         "page_id",
@@ -122,9 +130,11 @@ def page_metadata(pages: DataFrame) -> DataFrame:
         "http_status",
         F.try_parse_json("body").isNotNull().alias("_json"),
         F.from_json("body", _SECTIONS).alias("_sections"),
+        *(["body"] if with_rows else []),
     )
     key = F.when(periodised, F.col("service")).otherwise(_first_key(F.col("_sections")))
     rows = _row_list(F.col("_sections"), key)
+    records = [_page_rows(key).alias("rows")] if with_rows else []
     return parsed.select(
         "page_id",
         "service",
@@ -139,6 +149,7 @@ def page_metadata(pages: DataFrame) -> DataFrame:
         periodised.alias("periodised"),
         cap.alias("cap"),
         known.alias("known"),
+        *records,
     )
 
 
@@ -202,13 +213,50 @@ def page_choice(meta: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     return accepted, ends, missing
 
 
-def _check_missing(missing: DataFrame) -> None:
+def check_missing(missing: DataFrame) -> None:
+    """Fail when a page start that the data needs was never fetched successfully."""
     bad = missing.select("service", "_pkey", "start_idx").limit(5).collect()
     if bad:
         where = ", ".join(f"{r['service']}/{r['_pkey'] or '-'}@{r['start_idx']}" for r in bad)
         raise PageFetchError(f"page starts never fetched successfully: {where}")
 
 
+#: So many page ids, 16 bytes each, are sent to every task at most.
+MAX_SENT_PAGES = 1_000_000
+
+
+def keep_accepted(pages: DataFrame, meta: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The rows of ``pages`` that were accepted; ``meta`` has the facts of the same pages.
+
+    Nearly every page of a crawl is accepted, so the few others (failed, repeated or
+    behind the end of the data) are left out while reading and the bodies stay
+    where they are.  Only a crawl with more than ``MAX_SENT_PAGES`` of those joins its
+    pages by a shuffle.
+    """
+    # Crawls of the same requests share page ids; the fetch time tells them apart.
+    key = ["page_id", "fetched_at"]
+    others = meta.select(*key).join(accepted.select(*key), key, "left_anti").persist()
+    if others.limit(MAX_SENT_PAGES + 1).count() > MAX_SENT_PAGES:
+        return pages.join(accepted.select(*key), key, "left_semi")
+    return pages.join(F.broadcast(others), key, "left_anti")
+
+
+def explode_rows(pages: DataFrame) -> DataFrame:
+    """One row per record of ``pages`` (service, period, start_idx, rows), numbered from 1."""
+    return pages.select(
+        "service",
+        "period",
+        F.col("start_idx").cast("int").alias("start_idx"),
+        F.posexplode("rows").alias("_pos", "record"),
+    ).select(
+        "service",
+        "period",
+        "start_idx",
+        (F.col("_pos") + 1).cast("int").alias("row_pos"),
+        "record",
+    )
+
+
 def land_records(pages: DataFrame, services: list[str] | None = None, *, check: bool = True) -> DataFrame:
     """One row per record of every accepted page: service, period, start_idx, row_pos, record.
 
@@ -222,33 +270,12 @@ def land_records(pages: DataFrame, services: list[str] | None = None, *, check:
     meta = page_metadata(scoped).persist()
     accepted, _, missing = page_choice(meta)
     if check:
-        _check_missing(missing)
-    # Crawls of the same requests share page ids; the fetch time tells them apart.
-    chosen = accepted.select("page_id", "fetched_at", "periodised")
-    body_rows = (
-        scoped.join(chosen, ["page_id", "fetched_at"])
-        .withColumn("_sections", F.from_json(_numbers_as_text(F.col("body")), _SECTIONS))
-        .select(
-            "service",
-            "period",
-            "start_idx",
-            _row_list(
-                F.col("_sections"),
-                F.when(F.col("periodised"), F.col("service")).otherwise(_first_key(F.col("_sections"))),
-            ).alias("_rows"),
-        )
-    )
-    return body_rows.select(
-        "service",
-        "period",
-        F.col("start_idx").cast("int").alias("start_idx"),
-        F.posexplode("_rows").alias("_pos", "record"),
-    ).select(
-        "service",
-        "period",
-        "start_idx",
-        (F.col("_pos") + 1).cast("int").alias("row_pos"),
-        "record",
+        check_missing(missing)
+    periodised, _, _ = _rule_columns()
+    first_key = _first_key(F.from_json("body", _SECTIONS))
+    key = F.when(periodised, F.col("service")).otherwise(first_key)
+    return explode_rows(
+        keep_accepted(scoped, meta, accepted).select("service", "period", "start_idx", _page_rows(key).alias("rows"))
     )
 
 

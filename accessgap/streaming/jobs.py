@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from accessgap.functions.numeric import require_hour_columns, row_total
 from accessgap.sources import pages as pg
@@ -154,29 +155,73 @@ def stream_zone_population(spark: SparkSession, data_dir: str, out_dir: str | No
     ).withColumnRenamed("ADSTRD_CODE_SE", "zone_code")
 
 
+def _staged_pages(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
+    """Every page read so far, parsed, with the batch it came in."""
+    folders = T.StructType().add("batch_id", "long").add("folder", "string").add("month", "string")
+    return spark.read.schema(T.StructType(schema.fields + folders.fields)).parquet(f"{out}/pages")
+
+
+def _page_lander(out: str):
+    """Land a batch of pages: parse them once, then land the periods they belong to anew.
+
+    The parsed pages are kept by service and month, so that a late page makes Spark
+    read the pages of its own month only.
+    """
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        parsed = pg.page_metadata(batch, with_rows=True).where("known")
+        (
+            parsed.withColumn("folder", F.col("service"))
+            .withColumn("month", F.concat(F.lit("m"), F.substring("_pkey", 1, 6)))
+            .write.mode("overwrite")
+            .partitionBy("folder", "month")
+            .parquet(f"{out}/pages/batch_id={batch_id}")
+        )
+        staged = _staged_pages(spark, out, parsed.schema)
+        # One row per service and period, as many as the calendar has.
+        group = ["folder", "month", "service", "_pkey"]
+        touched = staged.where(F.col("batch_id") == batch_id).select(*group).distinct()
+        pages = staged.join(F.broadcast(touched), group, "left_semi")
+        meta = pages.drop("rows").persist()
+        accepted, _, _ = pg.page_choice(meta)
+        records = pg.explode_rows(pg.keep_accepted(pages, meta, accepted))
+        records.write.mode("overwrite").parquet(f"{out}/landed/batch_id={batch_id}")
+        meta.unpersist()
+
+    return land
+
+
 def stream_land_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land crawl pages as they arrive, for all five services, restartable.
 
-    Pages are staged exactly once per micro-batch; the landed records are
-    the page-choice rules applied to every staged page, so pages may arrive
-    in any order and retries or repeats that arrive late still resolve to the
-    latest successful fetch.
+    Every micro-batch lands the services and periods anew that it has pages of, from
+    all their pages so far, and leaves the others alone.  Pages may thus arrive in any
+    order, and late retries and repeats still resolve to the latest successful fetch.
+    A batch replayed after a stop rewrites its own folders.  The result has each period
+    from the last batch that touched it.  Once all pages are read, a start that is
+    still missing fails the job; the next run goes on from there.
     """
     out = out_dir or job_dir(spark, "stream_land_pages", data_dir)
-    staged = f"{out}/pages"
     stream = _stream_of(spark, data_dir, tb.API_PAGES)
     query = (
-        stream.writeStream.foreachBatch(_batch_writer(staged))
+        stream.writeStream.foreachBatch(_page_lander(out))
         .option("checkpointLocation", f"{out}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     _run_to_end(query)
-    if _is_folder(spark, staged):
-        pages = spark.read.parquet(staged).drop("batch_id")
-    else:
-        pages = spark.createDataFrame([], stream.schema)
-    records = pg.land_records(pages, list(pg.PAGE_RULES))
-    path = f"{out}/landed"
-    records.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    no_pages = spark.createDataFrame([], stream.schema)
+    if not _is_folder(spark, f"{out}/landed"):
+        return pg.land_records(no_pages, check=False)
+    staged = _staged_pages(spark, out, pg.page_metadata(no_pages, with_rows=True).schema)
+    pg.check_missing(pg.page_choice(staged.drop("rows"))[2])
+    group = [F.col("service").alias("_service"), F.col("_pkey")]
+    newest = staged.groupBy(*group).agg(F.max("batch_id").alias("_newest"))
+    landed = spark.read.parquet(f"{out}/landed")
+    is_newest = (
+        (F.col("service") == F.col("_service"))
+        & (F.coalesce("period", F.lit("")) == F.col("_pkey"))
+        & (F.col("batch_id") == F.col("_newest"))
+    )
+    return landed.join(F.broadcast(newest), is_newest, "left_semi").drop("batch_id")

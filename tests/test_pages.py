@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 
@@ -286,3 +287,16 @@ def test_second_crawl_with_the_same_page_ids_adds_nothing(spark):
     pages = [_stop_page(1, dt.datetime(2026, 1, day), f'{{"A": {day}}}') for day in (5, 6)]
     landed = pg.land_records(spark.createDataFrame(pages, SCHEMA)).collect()
     assert [r["record"] for r in landed] == [{"A": "6"}]
+
+
+def test_bodies_are_not_shuffled(spark, sf001, capsys):
+    """However small the broadcast limit, no exchange carries the page bodies."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pg.land_records(spark.read.parquet(f"{sf001}/api_pages.parquet")).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    nodes = re.split(r"\n\(\d+\) ", capsys.readouterr().out)
+    assert any("body#" in n for n in nodes if n.startswith("Scan parquet"))
+    assert not [n for n in nodes if re.match(r"\w*Exchange", n) and "body#" in n]

@@ -7,8 +7,10 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from accessgap.plans import audit, landing
+from accessgap.sources import pages as pg
 from accessgap.streaming import jobs
 from accessgap.workspace import job_dir
 from tests.helpers import same_rows, spark_rows
@@ -49,6 +51,24 @@ def test_stream_land_pages_equals_batch(spark, copy_dir):
     assert got == sorted((_record_key(r), dict(r["record"])) for r in batch.collect())
 
 
+def test_a_late_page_lands_only_its_own_period_anew(spark, data_root, tmp_path):
+    pages = spark.read.parquet(f"{data_root}/sf0.01/api_pages.parquet")
+    batch = pg.page_choice(pg.page_metadata(pages))[0].where("service = 'CardBusTimeNew'")
+    late = batch.orderBy("_pkey", F.col("start_idx").desc()).first()
+    source, out = f"{tmp_path}/in", f"{tmp_path}/out"
+    pages.where(F.col("page_id") != late.page_id).write.parquet(f"{source}/api_pages.parquet")
+    try:
+        jobs.stream_land_pages(spark, source, out)
+    except pg.PageFetchError:
+        pass  # The late page may be one that the others need.
+    pages.where(F.col("page_id") == late.page_id).write.mode("append").parquet(f"{source}/api_pages.parquet")
+    streamed = jobs.stream_land_pages(spark, source, out)
+    again = spark.read.parquet(f"{out}/landed").where("batch_id = 1").select("service", "period").distinct().collect()
+    assert [tuple(r) for r in again] == [(late.service, late.period)]
+    got = sorted((_record_key(r), dict(r["record"])) for r in streamed.collect())
+    assert got == sorted((_record_key(r), dict(r["record"])) for r in pg.land_records(pages).collect())
+
+
 def test_stream_over_a_folder_table_resumes_after_new_parts(spark, data_root):
     """A table stored as a folder of parts; a part arriving later is added once."""
     folder = tempfile.mkdtemp(prefix="stream-folder-")
