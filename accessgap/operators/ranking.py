@@ -12,7 +12,9 @@ single running sum, which is the same computation with one bucket.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -266,3 +268,40 @@ def approx_percent_rank_norm(
 ) -> DataFrame:
     """Approximate ``percent_rank_norm`` for one column; see ``approx_norms``."""
     return approx_norms(df, {col: out}, n_rows, levels=levels, accuracy=accuracy)
+
+
+#: Norms are told apart by their gap to 1, in half powers of two down to a millionth.
+GAP_STEPS, SMALLEST_GAP = 2, 2.0**-20
+
+
+def contenders(rows: DataFrame, norms: Sequence[str], k: int) -> DataFrame:
+    """Leave out rows that can't be among the ``k`` best under any weights.
+
+    ``norms`` names three columns between 0 and 1.  A row that ``k`` others beat on
+    all three stays behind them however the norms are weighted.  The rows are counted
+    in a grid whose cells get finer towards 1, where the best ones are; running sums
+    over the grid then give how many rows lie above a cell in all three directions.
+    The grid's size is fixed, so only its counts come to the driver.  Rows with a
+    missing norm are kept.
+    """
+    size = int(-GAP_STEPS * np.log2(SMALLEST_GAP)) + 1
+    cell = [f"_cell_{c}" for c in norms]
+    placed = rows.withColumns(
+        {
+            name: F.floor(-GAP_STEPS * F.log2(F.greatest(1 - F.col(c), F.lit(SMALLEST_GAP)))).cast("int")
+            for name, c in zip(cell, norms)
+        }
+    ).persist()
+    counts = np.zeros((size + 1,) * 3, np.int64)
+    for *at, n in placed.dropna(subset=cell).groupBy(*cell).count().collect():
+        counts[tuple(at)] = n
+    # Rows in the same cell or above it, and from there the rows above it in every direction.
+    for axis in range(3):
+        counts = np.flip(np.cumsum(np.flip(counts, axis), axis), axis)
+    beaten_by = counts[1:, 1:, 1:]
+    lowest = (beaten_by >= k).sum(axis=2)
+    limits = rows.sparkSession.createDataFrame(
+        [(i, j, int(low)) for (i, j), low in np.ndenumerate(lowest) if low], "_i int, _j int, _lowest int"
+    )
+    beaten = (F.col(cell[0]) == F.col("_i")) & (F.col(cell[1]) == F.col("_j")) & (F.col(cell[2]) < F.col("_lowest"))
+    return placed.join(F.broadcast(limits), beaten, "left_anti").drop(*cell)

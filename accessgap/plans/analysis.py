@@ -25,7 +25,7 @@ from accessgap.functions.numeric import (
     weighted_score_columns,
 )
 from accessgap.operators.nearest import nearest_neighbours
-from accessgap.operators.ranking import approx_norms, ordinal_rank
+from accessgap.operators.ranking import approx_norms, contenders, ordinal_rank
 from accessgap.operators.rollup import hierarchy_rollup
 from accessgap.operators.stats import correlation, linear_fit
 from accessgap.plans import pipeline as pl
@@ -425,10 +425,17 @@ def dashboard_scenario_job(
     return run_dashboard(spark, f"{out}/report", out, weights=weights, zones=zones)
 
 
-def scenario_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 100 best of all eligible stops under each of the planners' weightings."""
+def scenario_ranking(
+    spark: SparkSession, data_dir: str, k: int = pl.TOP_K, zones: Sequence[str] | None = None
+) -> DataFrame:
+    """The ``k`` best of all eligible stops under each of the planners' weightings.
+
+    Only stops that can be among the ``k`` best at all are scored under every weighting.
+    """
     scored, _ = score_eligible(pl.access_frame(spark, data_dir))
-    return rank_scenarios(scored, tb.read_table(spark, data_dir, tb.SCENARIO_WEIGHTS))
+    stops = select_zones(scored, zones).select("stop_id", "p_norm", "b_norm", "d_norm")
+    stops = contenders(stops, ["p_norm", "b_norm", "d_norm"], k)
+    return rank_scenarios(stops, tb.read_table(spark, data_dir, tb.SCENARIO_WEIGHTS), k=k)
 
 
 def report_scenario_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -322,6 +322,31 @@ def test_scenarios_are_ranked_by_their_shares(spark):
             analysis.rank_scenarios(df, spark.createDataFrame([(1, bad, 0.5, 0.6)], columns)).collect()
 
 
+def test_rows_left_out_as_beaten_are_in_no_ranking(spark):
+    rng = np.random.default_rng(8)
+    # Norms in steps of 1/400, so that many tie.
+    norms = rng.integers(0, 401, (6000, 3)) / 400
+    rows = [(f"s{i:04}", *map(float, n)) for i, n in enumerate(norms)]
+    stops = spark.createDataFrame(rows, "stop_id string, p_norm double, b_norm double, d_norm double")
+    weights = [(1.0, 0.0, 0.0), (0.0, 1.0, 0.0), (0.0, 0.0, 1.0), (0.0, 0.0, 0.0), *map(tuple, rng.random((40, 3)).tolist())]
+    scenarios = spark.createDataFrame(
+        [(i, *w) for i, w in enumerate(weights)], "scenario_id long, w_pop double, w_on double, w_dist double"
+    )
+    few = ranking.contenders(stops, ["p_norm", "b_norm", "d_norm"], 10)
+    assert few.columns == stops.columns
+    assert few.count() < len(rows) / 5
+    ranked = [sorted(map(tuple, analysis.rank_scenarios(s, scenarios, k=10).collect())) for s in (stops, few)]
+    assert ranked[0] == ranked[1] and len(ranked[0]) == 10 * len(weights)
+
+
+def test_fewer_rows_than_wanted_are_all_kept(spark):
+    rows = [("a", 1.0, 1.0, 1.0), ("b", 0.0, 0.0, 0.0), ("c", None, 0.0, 0.0)]
+    stops = spark.createDataFrame(rows, "stop_id string, p double, b double, d double")
+    assert ranking.contenders(stops, ["p", "b", "d"], 2).count() == 3
+    assert sorted(r.stop_id for r in ranking.contenders(stops, ["p", "b", "d"], 1).collect()) == ["a", "c"]
+    assert ranking.contenders(stops.limit(0), ["p", "b", "d"], 1).count() == 0
+
+
 def test_csv_view_binds_columns_by_position(spark):
     from accessgap.sources.csv_io import register_csv_view
 
