@@ -273,6 +273,17 @@ def test_insults_in_fluent_text_are_rejected(spark):
     assert not any(kept[i] for i in range(200, 280)) and sum(kept[i] for i in range(150, 200)) >= 45
 
 
+def test_insults_are_known_in_every_language_and_spelling(spark):
+    # As above, but no document of the second language is labelled toxic.
+    en = [(i, chain(i, 80) + (" pfui " + chain(i, 20) if i >= 200 else ""), "en") for i in range(240)]
+    other = [(1000 + i, chain(i, 80).replace("w", "v") + (" (PFUI!!) " + chain(i, 20).replace("w", "v") if i >= 150 else ""), "xx") for i in range(170)]
+    docs = spark.createDataFrame(en + other, "doc_id long, text string, lang string")
+    toxic = spark.createDataFrame([(i, 0, 1) for i in range(200, 240)], "doc_id long, quality int, toxic int")
+    good = spark.createDataFrame([(i, 1, 0) for i in [*range(150), *range(1000, 1120)]], toxic.schema)
+    kept = {r.doc_id: r.kept for r in kneser_ney.judge_documents(docs, good.union(toxic)).collect()}
+    assert not any(kept[1000 + i] for i in range(150, 170)) and sum(kept[1000 + i] for i in range(120, 150)) >= 26
+
+
 def test_kneser_ney_trains_on_each_language(spark):
     rows = [(i, chain(i, 20), "en") for i in range(5000)] + [(10_000 + i, chain(i, 80).replace("w", "v"), "rare") for i in range(40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
