@@ -1,12 +1,16 @@
 """Tell good prose by its perplexity under an n-gram model of trusted text.
 
 The model is an interpolated modified Kneser-Ney model of word n-grams, one per
-language, trained on documents that people labelled as good.  Counting and the
-joins that turn counts into probabilities are Spark jobs over tables that hash
-into shards by context.  Each language's training sample is bounded, so the finished tables
-are too; they go to all tasks, where each document's n-grams look them up.  A
-document is kept when its perplexity is below a quantile of the perplexities
-that all trusted documents of its language, but those trained on, have.
+language, trained on documents that people labelled as good.  Of these, one half is
+counted and the other half, which the model hasn't seen, sets the limits: a document
+is kept when its perplexity is below a quantile of theirs in its language.
+
+Counting and the joins that turn counts into probabilities are Spark jobs.  The model
+grows with the trusted text, so it stays a distributed table too.  A text's log
+probability is a sum over its n-grams: each adds its gain over the next shorter one,
+and what it gives away to words that never followed it.  So one join of the documents'
+n-grams with a table of such weights scores them all.  Only the table of single words
+goes to all tasks.
 
 A few insults hardly move a mean.  Two more models, of single words, are trained on
 trusted documents and on documents labelled toxic, and the word that the second
@@ -18,7 +22,7 @@ models take all languages together, and words without punctuation.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -29,8 +33,8 @@ from accessgap.llm.hashing import Lookup, mixed, text_groups, word_hashes
 from accessgap.llm.storage import read_table, stored
 
 ORDER = 3
-#: About the most documents of one language that a model is fitted on; half of fewer are.
-TRAINING_DOCS = 1_000
+#: Characters whose n-grams a task holds at once, about.
+PART_CHARS = 1 << 20
 QUANTILE = 0.995
 #: The same for the worst word of each trusted document, over all languages.
 TOXIC_QUANTILE = 0.98
@@ -89,8 +93,8 @@ def _training_rows(order: int):
     return rows
 
 
-def fit(docs: DataFrame, order: int = ORDER) -> list[dict[str, np.ndarray]]:
-    """The model of ``docs`` (text, lang): per order the n-grams' shares and the contexts' back-off weights.
+def ngram_tables(docs: DataFrame, order: int = ORDER) -> list[tuple[DataFrame, DataFrame]]:
+    """The model of ``docs`` (text, lang): per order, the n-grams' shares and the contexts' back-off weights.
 
     The longest n-grams count by occurrence, shorter ones by the different words
     they follow, as Kneser and Ney have it.  Discounts for n-grams seen once,
@@ -102,28 +106,70 @@ def fit(docs: DataFrame, order: int = ORDER) -> list[dict[str, np.ndarray]]:
         .agg(F.count(F.lit(1)).alias("c")),
         "ngrams",
     )
-    levels = []
+    tables = []
     for n in range(order, 0, -1):
         level = grams.where(F.col("n") == n)
         if n < order:
             follows = grams.where(F.col("n") == n + 1).groupBy(F.col("shorter").alias("k")).agg(F.count(F.lit(1)).alias("after"))
-            level = level.join(follows, F.col("key") == F.col("k")).select("key", "context", F.col("after").alias("c"))
+            level = level.join(follows, F.col("key") == F.col("k")).select("key", "context", "shorter", F.col("after").alias("c"))
         times = {r["c"]: r["count"] for r in level.where("c <= 4").groupBy("c").count().collect()}
         discount = _discount(F.col("c"), times)
         totals = level.groupBy(F.col("context").alias("k")).agg(F.sum("c").alias("total"), F.sum(discount).alias("left"))
-        share = ((F.col("c") - discount) / F.col("total")).cast("float")
-        # Arrow tables take 12 bytes a row here, rows as Python objects some hundred.
-        a = level.join(totals, F.col("context") == F.col("k")).select("key", share.alias("share")).toArrow()
-        b = totals.select("k", (F.col("left") / F.col("total")).cast("float").alias("weight")).toArrow()
-        levels.append(
-            {
-                "keys": a["key"].to_numpy().view(np.uint64),
-                "share": a["share"].to_numpy(),
-                "contexts": b["k"].to_numpy().view(np.uint64),
-                "weight": b["weight"].to_numpy(),
-            }
-        )
-    return levels[::-1]
+        weight = (F.col("left") / F.col("total")).cast("float").alias("weight")
+        share = ((F.col("c") - discount) / F.col("total")).cast("float").alias("share")
+        shares = level.join(totals, F.col("context") == F.col("k")).select("key", "shorter", share, weight)
+        tables.append((shares, totals.select("k", weight)))
+    return tables[::-1]
+
+
+def _collected(shares: DataFrame | None, contexts: DataFrame) -> dict[str, np.ndarray]:
+    """One order's tables as arrays, which take 12 bytes a row; rows as Python objects take some hundred."""
+    a = shares.select("key", "share").toArrow() if shares is not None else None
+    b = contexts.toArrow()
+    return {
+        "keys": a["key"].to_numpy().view(np.uint64) if a else np.empty(0, np.uint64),
+        "share": a["share"].to_numpy() if a else np.empty(0, np.float32),
+        "contexts": b["k"].to_numpy().view(np.uint64),
+        "weight": b["weight"].to_numpy(),
+    }
+
+
+def fit(docs: DataFrame, order: int = ORDER) -> list[dict[str, np.ndarray]]:
+    """The whole model of a few ``docs`` (text, lang) as arrays; see :func:`ngram_tables`."""
+    return [_collected(*table) for table in ngram_tables(docs, order)]
+
+
+def word_part(tables: list[tuple[DataFrame, DataFrame]]) -> list[dict[str, np.ndarray]]:
+    """What a model says of texts by their single words alone: a model without longer n-grams.
+
+    It has the words' shares and the weights of all contexts that are a word or a text's start.
+    """
+    languages = tables[0][1].select(F.col("k").alias("start"))
+    starts = [contexts.join(languages, F.col("k") == F.col("start"), "left_semi") for _, contexts in tables[2:]]
+    return [_collected(*tables[0]), *[_collected(None, c) for c in [contexts for _, contexts in tables[1:2]] + starts]]
+
+
+def ngram_weights(tables: list[tuple[DataFrame, DataFrame]], unseen: float) -> DataFrame:
+    """(key, weight): what each n-gram of two or more words adds to a text's log probability.
+
+    That is its gain over the next shorter n-gram and, where a word follows, its weight
+    as a context.  Odd keys are for the end of a text, where none does; see :func:`_text_rows`.
+    """
+    weights = []
+    for n, (shares, _) in enumerate(tables):
+        rows, below = (shares.join(shorter, F.col("shorter") == F.col("s")), F.col("p")) if n else (shares, F.lit(unseen))
+        p = F.col("share") + F.col("weight") * below
+        rows = rows.select("key", p.alias("q"), F.log(p / (F.col("weight") * below)).alias("gain"))
+        shorter = rows.select(F.col("key").alias("s"), F.col("q").alias("p"))
+        even = F.col("key").bitwiseAND(F.lit(-2))
+        if n and n + 1 < len(tables):
+            follow = tables[n + 1][1].select("k", F.log("weight").alias("back_off"))
+            both = rows.join(follow, F.col("key") == F.col("k"), "left")
+            weights.append(both.select(even.alias("key"), (F.col("gain") + F.coalesce("back_off", F.lit(0.0))).alias("weight")))
+            weights.append(rows.select(even.bitwiseOR(F.lit(1)).alias("key"), F.col("gain").alias("weight")))
+        elif n:
+            weights.append(rows.select(even.alias("key"), F.col("gain").alias("weight")))
+    return reduce(DataFrame.unionByName, weights).select("key", F.col("weight").cast("float").alias("weight"))
 
 
 def _discount(c: Column, times: dict[int, int]) -> Column:
@@ -145,7 +191,7 @@ def fit_words(docs: DataFrame) -> list[dict[str, np.ndarray]]:
     A word counts by the different words it follows, so one document that repeats a
     phrase over and over doesn't make its words frequent.
     """
-    return fit(docs.select(bare_words(F.col("text")).alias("text"), F.lit(None).cast("string").alias("lang")), 2)[:1]
+    return [_collected(*ngram_tables(docs.select(bare_words(F.col("text")).alias("text"), F.lit(None).cast("string").alias("lang")), 2)[0])]
 
 
 class Model:
@@ -192,50 +238,83 @@ def worst_words(ratio: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
+def _text_rows(order: int):
+    """(text_key, key) for every n-gram of two or more words; the last bit of ``key`` tells whether the text goes on."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            for group in text_groups(b["text"], PART_CHARS):
+                part = b.iloc[group]
+                keys, at = ngram_keys(part["text"].tolist(), part["lang"].tolist(), order)
+                text_key = np.repeat(part["text_key"].to_numpy(), np.diff(at))
+                last = np.zeros(len(text_key), np.uint64)
+                last[at[1:][np.diff(at) > 0] - 1] = 1
+                for n in range(2, order + 1):
+                    key = keys[n - 1] & ~np.uint64(1)
+                    yield pd.DataFrame({"text_key": text_key, "key": (key | last if n < order else key).view(np.int64)})
+
+    return rows
+
+
 def add_perplexity(
     docs: DataFrame,
-    levels: list[dict[str, np.ndarray]],
+    tables: list[tuple[DataFrame, DataFrame]],
     words: list[dict[str, np.ndarray]],
     toxic: list[dict[str, np.ndarray]],
 ) -> DataFrame:
-    """Add ``perplexity`` and ``toxic_ratio`` to ``docs`` (text, lang).
+    """``docs`` (text, lang) with ``perplexity`` and ``toxic_ratio`` in place of the text.
 
     ``perplexity`` is NULL for texts without words.  ``toxic_ratio`` is the worst
     word's log ratio between ``toxic`` and ``words``, the models of single words; it is
     0 where no toxic document has any of the text's words.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((levels, words, toxic))
+    single = word_part(tables)
+    shared = docs.sparkSession.sparkContext.broadcast((single, words, toxic))
 
-    @F.pandas_udf("perplexity double, toxic_ratio double")
+    @F.pandas_udf("words long, log_p double, toxic_ratio double")
     def score(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        levels, words, toxic = shared.value
-        trusted, usual_words, toxic_words = Model(levels), Model(words), Model(toxic, 1e-30)
+        single, words, toxic = shared.value
+        trusted, usual_words, toxic_words = Model(single), Model(words), Model(toxic, 1e-30)
         for texts, langs, bare in batches:
             texts, langs, bare = texts.tolist(), langs.tolist(), bare.tolist()
-            parts = [np.empty((2, 0))]
+            parts = [np.empty((3, 0))]
             for group in text_groups(texts):
                 log_p, at = trusted.log_probabilities(texts[group], langs[group])
                 no_langs = [None] * len(bare[group])
                 (usual, bare_at), (other, _) = (m.log_probabilities(bare[group], no_langs) for m in (usual_words, toxic_words))
-                parts.append(np.stack([perplexities(log_p, at), worst_words(other - usual, bare_at)]))
-            yield pd.DataFrame(np.concatenate(parts, axis=1).T, columns=["perplexity", "toxic_ratio"])
-
-    none = F.lit(None).cast("double")
-    scored = docs.withColumn("_s", score("text", "lang", bare_words(F.col("text"))))
-    return scored.withColumns({c: F.nanvl(F.col("_s")[c], none) for c in ("perplexity", "toxic_ratio")}).drop("_s")
+                total = np.append(0.0, np.cumsum(log_p))
+                parts.append(np.stack([np.diff(at), total[at[1:]] - total[at[:-1]], worst_words(other - usual, bare_at)]))
+            found = np.concatenate(parts, axis=1)
+            yield pd.DataFrame({"words": found[0].astype(np.int64), "log_p": found[1], "toxic_ratio": found[2]})
+
+    # Equal texts of one language have equal perplexities, so their sums may be taken together.
+    text_key = F.xxhash64("text", "lang")
+    by_words = stored(
+        docs.withColumn("_s", score("text", "lang", bare_words(F.col("text")))).withColumn("_text_key", text_key).drop("text"), "words"
+    )
+    weights = stored(ngram_weights(tables, 1 / (len(single[0]["keys"]) + 1)), "weights")
+    rows = docs.select("text", "lang", text_key.alias("text_key")).mapInPandas(_text_rows(len(tables)), "text_key long, key long")
+    by_ngrams = rows.join(weights, "key").groupBy("text_key").agg(F.sum("weight").alias("_more"))
+    copies = by_words.groupBy(F.col("_text_key").alias("text_key")).agg(F.count(F.lit(1)).alias("_copies"))
+    more = copies.join(by_ngrams, "text_key").select("text_key", (F.col("_more") / F.col("_copies")).alias("_more"))
+    log_p = F.col("_s.log_p") + F.coalesce("_more", F.lit(0.0))
+    perplexity = F.when(F.col("_s.words") > 0, F.exp(-log_p / F.col("_s.words")))
+    return (
+        by_words.join(more, F.col("_text_key") == F.col("text_key"), "left")
+        .withColumns({"perplexity": perplexity, "toxic_ratio": F.col("_s.toxic_ratio")})
+        .drop("_s", "_text_key", "text_key", "_more")
+    )
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame, training: int = TRAINING_DOCS) -> DataFrame:
+def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """id and lang of the documents that ``labels`` names, and ``train`` true or false.
 
-    About ``training`` documents of each language, half of them at most, are to
-    be trained on.  Hashed ids pick them, so they are the same each time.
+    One half is to be trained on, the other to set limits by.  Hashed ids part them, so
+    the halves are the same each time.
     """
     ids = labels.select(F.col("doc_id").alias("id")).distinct()
-    rows = stored(docs.select("doc_id", "lang").join(ids, F.col("doc_id") == F.col("id")).select("id", "lang").distinct(), "labelled")
-    share = rows.groupBy(F.col("lang").alias("_lang")).agg(F.least(F.lit(0.5), training / F.count(F.lit(1))).alias("share"))
-    part = F.pmod(F.xxhash64("id", F.lit("part")), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    return rows.join(F.broadcast(share), F.col("lang").eqNullSafe(F.col("_lang"))).select("id", "lang", part.alias("train"))
+    rows = docs.select("doc_id", "lang").join(ids, F.col("doc_id") == F.col("id")).select("id", "lang").distinct()
+    return rows.withColumn("train", F.pmod(F.xxhash64("id", F.lit("part")), F.lit(1_000_000)) < 500_000)
 
 
 def training_documents(docs: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -253,7 +332,7 @@ def judge_documents(docs: DataFrame, labels: DataFrame, quantile: float = QUANTI
     trusted = stored(labelled_documents(docs, labels.where("quality = 1 and coalesce(toxic, 0) = 0")), "trusted")
     toxic = stored(labelled_documents(docs, labels.where("toxic = 1")), "toxic")
     good, bad = training_documents(docs, trusted), training_documents(docs, toxic)
-    scored = stored(add_perplexity(docs, fit(good), fit_words(good), fit_words(bad)).drop("text"), "perplexities")
+    scored = stored(add_perplexity(docs, ngram_tables(good), fit_words(good), fit_words(bad)), "perplexities")
     others = trusted.where("not train").select(F.col("id").alias("_id")).distinct()
     held_out = scored.join(others, F.col("doc_id") == F.col("_id"))
     limit_of = lambda column, share: F.percentile_approx(column, share, 10_000)

@@ -208,7 +208,7 @@ def test_gear_hash_rolls():
     for byte in data:
         h = ((h << 1) + int(chunk_dedup._GEAR[byte])) & 0xFFFF
         rolled.append(h)
-    assert chunk_dedup.gear_hashes(data).tolist() == rolled
+    assert chunk_dedup.gear_hashes(data, np.array([0, len(data)])).tolist() == rolled
 
 
 def test_pseudonyms_keep_format_and_links(docs):
@@ -289,7 +289,7 @@ def test_kneser_ney_trains_on_each_language(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
     parts = collections.Counter((r.lang, r.train) for r in kneser_ney.labelled_documents(docs, labels).collect())
-    assert sum(parts.values()) == len(rows) and 800 < parts["en", True] < 1200 and 10 < parts["rare", True] < 30
+    assert sum(parts.values()) == len(rows) and 2300 < parts["en", True] < 2700 and 10 < parts["rare", True] < 30
     judged = [r for r in kneser_ney.judge_documents(docs, labels).collect() if r.lang == "rare"]
     assert sum(r.kept for r in judged) >= 36 and max(r.perplexity for r in judged) < 100
 
@@ -302,6 +302,21 @@ def test_kneser_ney_probabilities_sum_to_one(spark):
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_joined_weights_give_the_perplexities_of_the_whole_model(spark):
+    texts = [*(chain(i, 40) for i in range(20)), "w0", "new", "new words w0", "", None]
+    langs = ["en", "xx", None]
+    trusted = spark.createDataFrame([(chain(100 + i, 60), langs[i % 2]) for i in range(30)], "text string, lang string")
+    rows = [(i, t, lang) for i, (t, lang) in enumerate((t, lang) for t in texts for lang in langs)]
+    # Some rows stand twice.
+    docs = spark.createDataFrame(rows + rows[:9], "doc_id long, text string, lang string")
+    words = kneser_ney.fit_words(trusted)
+    scored = kneser_ney.add_perplexity(docs, kneser_ney.ngram_tables(trusted), words, words).collect()
+    whole = kneser_ney.Model(kneser_ney.fit(trusted)).perplexities([r[1] for r in rows], [r[2] for r in rows])
+    assert len(scored) == len(rows) + 9
+    for r in scored:
+        assert r.perplexity == pytest.approx(whole[r.doc_id], rel=1e-4) if r.perplexity else np.isnan(whole[r.doc_id])
+
+
 def test_masked_network_learns_from_both_sides(spark):
     docs = spark.createDataFrame([(i, chain(i, 400)) for i in range(60)] + [(99, None)], "doc_id long, text string")
     counts = masked_lm.count_words(docs)
