@@ -380,3 +380,14 @@ def test_jobs_that_sum_hours_fail_without_hour_columns(spark):
 
     with pytest.raises(ValueError):
         ridership_row_totals(df)
+
+
+def _grid(spark, n: int, name: str):
+    return spark.range(n).selectExpr(f"cast(id as string) as {name}", "127 + id / 1000 as lon", "37 + id / 500 as lat")
+
+
+def test_all_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_PAIRS_PER_TASK", 50)
+    pairs = nearest.all_pairs(_grid(spark, 60, "a").coalesce(1), _grid(spark, 20, "b"), point_id="a", target_id="b")
+    made = [len(part) for part in pairs.rdd.glom().collect()]
+    assert sum(made) == 60 * 20 and max(made) <= 200 and pairs.distinct().count() == 60 * 20
