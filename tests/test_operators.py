@@ -391,3 +391,15 @@ def test_all_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     pairs = nearest.all_pairs(_grid(spark, 60, "a").coalesce(1), _grid(spark, 20, "b"), point_id="a", target_id="b")
     made = [len(part) for part in pairs.rdd.glom().collect()]
     assert sum(made) == 60 * 20 and max(made) <= 200 and pairs.distinct().count() == 60 * 20
+
+
+def test_all_pairs_move_the_inputs_only(spark, capsys):
+    # As with targets that Spark expects to be large.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        nearest.all_pairs(_grid(spark, 60, "a"), _grid(spark, 20, "b"), point_id="a", target_id="b").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
