@@ -291,7 +291,7 @@ def nearest_neighbours(
         near_enough = _least_km(F.col("_b")) <= F.col("_reach") * F.lit(1 + _SAFETY) + F.lit(_SAFETY)
         bounded = boxes.where(near_enough).select(*kept, "_b._cx", "_b._cy").join(level, cell_keys)
     found = bounded.select(*here, best("_inside").alias("_best")).groupBy(*here).agg(F.min("_best").alias("_best"))
-    return result(pts.join(found, here))
+    return result(pts.join(found.hint("merge"), here))
 
 
 def all_pairs(

@@ -87,7 +87,7 @@ def stop_demand(
     and stops without ridership are absent.
     """
     totals = stop_demand_totals(ridership, hour_prefix, ridership_key)
-    return distinct_stops(stops, stop_key).join(totals, "stop_id", "inner").select(
+    return distinct_stops(stops, stop_key).join(totals.hint("merge"), "stop_id", "inner").select(
         "stop_id", "stop_no", "stop_name", "lon", "lat", "total_passengers"
     )
 

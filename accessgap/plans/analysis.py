@@ -310,7 +310,7 @@ def far_assignments(access: DataFrame, zones_all: DataFrame) -> DataFrame:
             F.col("zone_code").alias("assigned_zone_code"),
             F.col("zone_distance_km").alias("assigned_km"),
         )
-        .join(nearest, "stop_id")
+        .join(nearest.hint("merge"), "stop_id")
         .where(F.col("assigned_zone_code") != F.col("nearest_zone_code"))
         .select("stop_id", "assigned_zone_code", "assigned_km", "nearest_zone_code", "nearest_km")
     )
@@ -410,7 +410,7 @@ def underserved_zone_concentration(spark: SparkSession, data_dir: str) -> DataFr
 
 def far_zone_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops assigned to a populated zone that is not the nearest zone point overall."""
-    return far_assignments(pl.access_frame(spark, data_dir), pl.reproject_zones(spark, data_dir))
+    return far_assignments(pl.access_frame(spark, data_dir).persist(), pl.reproject_zones(spark, data_dir))
 
 
 def dashboard_scenario_job(

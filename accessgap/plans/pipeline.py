@@ -187,9 +187,10 @@ def access_table(stop_dem: DataFrame, zones_ll: DataFrame, stations: DataFrame)
     points = stop_dem.where(valid_point("lon", "lat")).persist()
     nz = nearest_zone_of(points.select("stop_id", "lon", "lat"), zones_ll)
     ns = nearest_station_of(points.select("stop_id", "lon", "lat"), stations)
+    # Tables with a row per stop meet by a shuffle; a broadcast would pass them through the driver.
     return (
-        points.join(nz, "stop_id")
-        .join(ns.select("stop_id", "station_distance_km"), "stop_id")
+        points.join(nz.hint("merge"), "stop_id")
+        .join(ns.select("stop_id", "station_distance_km").hint("merge"), "stop_id")
         .select(
             "stop_id",
             "stop_name",

@@ -215,3 +215,8 @@ def test_dashboard_exports_do_not_replace_each_other(spark, data_root):
     assert first.count() == second.count()
     assert all(r["dynamic_score"] == r["p_norm"] for r in first.collect())
     assert all(r["dynamic_score"] == r["d_norm"] for r in second.collect())
+
+
+def test_far_zones_do_not_pass_the_stops_through_the_driver(spark, sf001, capsys):
+    analysis.far_zone_assignments(spark, sf001).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out.split("InMemoryRelation")[0]
