@@ -23,7 +23,7 @@ from accessgap.workspace import cut_lineage
 # Distinct keys per bucket of the running sum.
 ROWS_PER_BUCKET = 2_000_000
 # Distinct values small enough to broadcast back to the rows.
-BROADCAST_VALUES = 1_000_000
+BROADCAST_VALUES = 50_000
 # Row counts small enough to rank in a single task with a plain window.
 SINGLE_TASK_ROWS = 200_000
 
@@ -107,8 +107,7 @@ def attach_values(rows: DataFrame, table: DataFrame, col: str, n_values: int) ->
     where adaptive execution splits a hot value's partition.
     """
     right = table.withColumnRenamed(col, "_v")
-    if n_values <= BROADCAST_VALUES:
-        right = F.broadcast(right)
+    right = F.broadcast(right) if n_values <= BROADCAST_VALUES else right.hint("merge")
     return rows.join(right, F.col(col).eqNullSafe(F.col("_v"))).drop("_v")
 
 

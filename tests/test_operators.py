@@ -403,3 +403,9 @@ def test_all_pairs_move_the_inputs_only(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     plan = capsys.readouterr().out
     assert "BroadcastNestedLoopJoin" in plan and "CartesianProduct" not in plan
+
+
+def test_many_ranked_values_do_not_pass_through_the_driver(spark, capsys):
+    rows = spark.range(100).select("id")
+    ranking.attach_values(rows, rows.selectExpr("id", "id / 99 as norm"), "id", 60_000).explain()
+    assert "Broadcast" not in capsys.readouterr().out
