@@ -169,7 +169,7 @@ def ngram_weights(tables: list[tuple[DataFrame, DataFrame]], unseen: float) -> D
             weights.append(rows.select(even.bitwiseOR(F.lit(1)).alias("key"), F.col("gain").alias("weight")))
         elif n:
             weights.append(rows.select(even.alias("key"), F.col("gain").alias("weight")))
-    return reduce(DataFrame.unionByName, weights).select("key", F.col("weight").cast("float").alias("weight"))
+    return reduce(DataFrame.unionByName, weights)
 
 
 def _discount(c: Column, times: dict[int, int]) -> Column:
@@ -288,7 +288,7 @@ def add_perplexity(
             yield pd.DataFrame({"words": found[0].astype(np.int64), "log_p": found[1], "toxic_ratio": found[2]})
 
     # Equal texts of one language have equal perplexities, so their sums may be taken together.
-    text_key = F.xxhash64("text", "lang")
+    text_key = F.xxhash64(F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit("-")))
     by_words = stored(
         docs.withColumn("_s", score("text", "lang", bare_words(F.col("text")))).withColumn("_text_key", text_key).drop("text"), "words"
     )
