@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +42,10 @@ BUCKET_GRAMS = 2_000_000
 PART_CHARS = 1 << 22
 #: An n-gram that so many sets of one part share is sent on once per task.
 COMMON = 16
+#: Bits that mark documents, at most.  With more documents to mark, others pass as well until an exact join.
+MARKS = 1 << 26
+#: Bits in one row of marks, as Spark's bitmaps have it.
+MARK_ROW = 1 << 15
 
 
 def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -179,11 +184,52 @@ def possible_sets(docs: DataFrame, sets: DataFrame) -> DataFrame:
     ).select("key", "n", "doc_id")
 
 
-def _gram_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for b in _parts(batches):
-        grams = list(gram_sets(b["text"].tolist()))
-        keys = [set_key(s) if len(s) else 0 for s in grams]
-        yield pd.DataFrame({"key": b["key"], "n": b["n"], "own": keys, "grams": [s.view(np.int64) for s in grams]})
+def _place(size: int) -> Column:
+    """The bit that stands for a row's document among ``size``."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(size))
+
+
+def marked(ids: DataFrame) -> np.ndarray:
+    """A bitmap with the documents in ``ids`` marked, as bytes; some others share their bits."""
+    size = min(MARKS, max(MARK_ROW, 1 << (64 * ids.count()).bit_length()))
+    rows = (
+        ids.select(_place(size).alias("place"))
+        .groupBy(F.floor(F.col("place") / MARK_ROW).alias("row"))
+        .agg(F.bitmap_construct_agg(F.col("place") % MARK_ROW).alias("bits"))
+    )
+    marks = np.zeros((size // MARK_ROW, MARK_ROW // 8), np.uint8)
+    for r in rows.toLocalIterator():
+        marks[r["row"]] = np.frombuffer(r["bits"], np.uint8)
+    return marks.ravel()
+
+
+def _gram_rows(marks: Broadcast):
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bits = marks.value
+
+        def needed(b: pd.DataFrame) -> pd.DataFrame:
+            place = b["place"].to_numpy()
+            return b[(bits[place >> 3] >> (place & 7)) & 1 == 1]
+
+        for b in _parts(map(needed, batches)):
+            grams = [s for s in gram_sets(b["text"].tolist()) if len(s)]
+            yield pd.DataFrame({"key": [set_key(s) for s in grams], "n": [len(s) for s in grams], "grams": [s.view(np.int64) for s in grams]})
+
+    return rows
+
+
+def class_grams(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """(key, n, grams) of each class, from the text of its document ``doc_id``.
+
+    Texts stay where they are read: marks tell there which are needed, so only
+    the n-grams of those are moved.
+    """
+    classes = classes.where("doc_id is not null")
+    marks = marked(classes.select("doc_id"))
+    rows = docs.select("text", _place(8 * len(marks)).alias("place")).mapInPandas(
+        _gram_rows(docs.sparkSession.sparkContext.broadcast(marks)), "key long, n long, grams array<long>"
+    )
+    return rows.join(classes.select("key"), "key", "left_semi").dropDuplicates(["key"])
 
 
 def ordered_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
@@ -192,15 +238,7 @@ def ordered_sets(docs: DataFrame, classes: DataFrame) -> DataFrame:
     ``grams`` are the ``s`` n-grams that other classes have too, in global order:
     by document frequency, then by hash; each is a struct (df, g).
     """
-    chosen = classes.select(F.col("doc_id").alias("chosen"), "key", "n")
-    texts = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen")).select("key", "n", "text")
-    grams = stored(
-        texts.mapInPandas(_gram_rows, "key long, n long, own long, grams array<long>")
-        .where("key = own")
-        .dropDuplicates(["key"])
-        .select("key", "n", "grams"),
-        "grams",
-    )
+    grams = stored(class_grams(docs, classes), "grams")
     each = grams.select("key", "n", F.explode("grams").alias("g"))
     shared = each.groupBy("g").agg(F.count(F.lit(1)).alias("df")).where("df > 1").withColumnRenamed("g", "h")
     return stored(

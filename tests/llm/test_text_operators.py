@@ -98,6 +98,22 @@ def test_no_link_is_lost_among_many_near_copies(spark):
     assert {r.doc_id: r.component_id for r in found} == group
 
 
+def test_texts_are_not_moved_to_find_the_ngrams_of_a_few(spark, monkeypatch):
+    rows = [(i, " ".join(prose(i // 2, 40 + i // 2))) for i in range(40)] + [(4, "another text"), (None, "a text without a number")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = {i: next(ngram_join.gram_sets([t])) for i, t in rows[:40]}
+    chosen = [(ngram_join.set_key(sets[i]), i) for i in (0, 4, 22)] + [(ngram_join.set_key(next(ngram_join.gram_sets([rows[-1][1]]))), None)]
+    classes = spark.createDataFrame(chosen, "key long, doc_id long")
+    expected = {key: sets[i].view(np.int64).tolist() for key, i in chosen[:3]}
+
+    grams = ngram_join.class_grams(docs, classes)
+    assert "Exchange" not in grams._jdf.queryExecution().executedPlan().toString().split("MapInPandas")[1].split("Scan")[0]
+    assert sorted((r.key, r.grams) for r in grams.collect()) == sorted(expected.items())
+    # Marks that let every document pass don't change the result.
+    monkeypatch.setattr(ngram_join, "marked", lambda ids: np.full(4096, 255, np.uint8))
+    assert sorted((r.key, r.grams) for r in ngram_join.class_grams(docs, classes).collect()) == sorted(expected.items())
+
+
 @pytest.mark.parametrize("chars", [1, 700, 1 << 22])
 def test_shared_heads_are_counted_alike_in_parts_of_any_size(monkeypatch, chars):
     monkeypatch.setattr(ngram_join, "PART_CHARS", chars)
