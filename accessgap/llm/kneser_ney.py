@@ -5,12 +5,11 @@ language, trained on documents that people labelled as good.  Of these, one half
 counted and the other half, which the model hasn't seen, sets the limits: a document
 is kept when its perplexity is below a quantile of theirs in its language.
 
-Counting and the joins that turn counts into probabilities are Spark jobs.  The model
-grows with the trusted text, so it stays a distributed table too.  A text's log
-probability is a sum over its n-grams: each adds its gain over the next shorter one,
-and what it gives away to words that never followed it.  So one join of the documents'
-n-grams with a table of such weights scores them all.  Only the table of single words
-goes to all tasks.
+The model grows with the trusted text, so it stays distributed; only the table of single
+words goes to all tasks.  All that the probability of a word depends on, besides that
+table, are trusted trigrams with the same middle word as its own.  So trigrams meet by
+their middle words: those of the trusted text are counted there, and those of all
+documents looked up.  They travel as arrays of word numbers, many to a row.
 
 A few insults hardly move a mean.  Two more models, of single words, are trained on
 trusted documents and on documents labelled toxic, and the word that the second
@@ -23,18 +22,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from accessgap.llm.hashing import Lookup, mixed, text_groups, word_hashes
-from accessgap.llm.storage import read_table, stored
+from accessgap.llm.storage import read_table, shuffles_removed, stored
 
 ORDER = 3
 #: Characters whose n-grams a task holds at once, about.
 PART_CHARS = 1 << 20
+#: Different trusted word pairs that are looked up in one group, about.
+GROUP_PAIRS = 500_000
+#: Documents are looked up in so many turns, so only a part of their trigrams is on disk at once.
+TURNS = 4
 QUANTILE = 0.995
 #: The same for the worst word of each trusted document, over all languages.
 TOXIC_QUANTILE = 0.98
@@ -93,7 +98,7 @@ def _training_rows(order: int):
     return rows
 
 
-def ngram_tables(docs: DataFrame, order: int = ORDER) -> list[tuple[DataFrame, DataFrame]]:
+def level_tables(docs: DataFrame, order: int = ORDER) -> list[tuple[DataFrame, DataFrame]]:
     """The model of ``docs`` (text, lang): per order, the n-grams' shares and the contexts' back-off weights.
 
     The longest n-grams count by occurrence, shorter ones by the different words
@@ -122,62 +127,199 @@ def ngram_tables(docs: DataFrame, order: int = ORDER) -> list[tuple[DataFrame, D
     return tables[::-1]
 
 
-def _collected(shares: DataFrame | None, contexts: DataFrame) -> dict[str, np.ndarray]:
+def _collected(shares: DataFrame, contexts: DataFrame) -> dict[str, np.ndarray]:
     """One order's tables as arrays, which take 12 bytes a row; rows as Python objects take some hundred."""
-    a = shares.select("key", "share").toArrow() if shares is not None else None
+    a = shares.select("key", "share").toArrow()
     b = contexts.toArrow()
     return {
-        "keys": a["key"].to_numpy().view(np.uint64) if a else np.empty(0, np.uint64),
-        "share": a["share"].to_numpy() if a else np.empty(0, np.float32),
+        "keys": a["key"].to_numpy().view(np.uint64),
+        "share": a["share"].to_numpy(),
         "contexts": b["k"].to_numpy().view(np.uint64),
         "weight": b["weight"].to_numpy(),
     }
 
 
 def fit(docs: DataFrame, order: int = ORDER) -> list[dict[str, np.ndarray]]:
-    """The whole model of a few ``docs`` (text, lang) as arrays; see :func:`ngram_tables`."""
-    return [_collected(*table) for table in ngram_tables(docs, order)]
+    """The whole model of a few ``docs`` (text, lang) as arrays; see :func:`level_tables`."""
+    return [_collected(*table) for table in level_tables(docs, order)]
 
 
-def word_part(tables: list[tuple[DataFrame, DataFrame]]) -> list[dict[str, np.ndarray]]:
-    """What a model says of texts by their single words alone: a model without longer n-grams.
+def _discounts(times: dict[int, int]) -> list[float]:
+    """Modified Kneser-Ney discounts for counts of 1, 2 and from 3 on; ``times`` tells how often counts up to 4 occur."""
+    n = [max(times.get(k, 0), 1) for k in range(1, 5)]
+    y = n[0] / (n[0] + 2 * n[1])
+    return [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)]
+
+
+def _discount(c: Column, times: dict[int, int]) -> Column:
+    d = _discounts(times)
+    return F.when(c == 1, d[0]).when(c == 2, d[1]).otherwise(d[2])
+
+
+def _times(counts: np.ndarray) -> dict[int, int]:
+    return dict(enumerate(np.bincount(np.minimum(counts, 5), minlength=5)[:5].tolist()))
 
-    It has the words' shares and the weights of all contexts that are a word or a text's start.
+
+def _shares(counts: np.ndarray, context: np.ndarray, discounts: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    """The share of each n-gram in its context, given as a number, and what each context leaves to others."""
+    off = np.array(discounts)[np.minimum(counts, 3) - 1]
+    total = np.bincount(context, counts)
+    return (counts - off) / total[context], np.bincount(context, off) / total
+
+
+def _word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for b in batches:
+        for group in text_groups(b["text"], PART_CHARS):
+            part = b.iloc[group]
+            (words, pairs), at = ngram_keys(part["text"], part["lang"], 2)
+            lang = np.repeat(np.array([hash_of(x) for x in part["lang"]], np.uint64), np.diff(at))
+            pairs, first = np.unique(pairs, return_index=True)
+            yield pd.DataFrame({"lang": lang[first].view(np.int64), "word": words[first].view(np.int64), "pair": pairs.view(np.int64)})
+
+
+def word_level(docs: DataFrame) -> dict[str, np.ndarray]:
+    """The single words of ``docs`` (text, lang), frequent ones first, as the lowest level of a model.
+
+    A word counts by the different words it follows; ``pairs`` is the sum of these counts.
+    ``lang`` has each word's row in ``contexts``, the languages.
     """
-    languages = tables[0][1].select(F.col("k").alias("start"))
-    starts = [contexts.join(languages, F.col("k") == F.col("start"), "left_semi") for _, contexts in tables[2:]]
-    return [_collected(*tables[0]), *[_collected(None, c) for c in [contexts for _, contexts in tables[1:2]] + starts]]
+    pairs = docs.mapInPandas(_word_pairs, "lang long, word long, pair long").distinct()
+    with shuffles_removed(docs.sparkSession):
+        found = pairs.groupBy("lang", "word").agg(F.count(F.lit(1)).alias("c")).toArrow()
+    lang, keys, counts = (found[x].to_numpy() for x in ("lang", "word", "c"))
+    order = np.lexsort((keys, -counts))
+    keys, counts = keys[order].view(np.uint64), counts[order]
+    contexts, lang = np.unique(lang[order].view(np.uint64), return_inverse=True)
+    share, weight = _shares(counts, lang, _discounts(_times(counts)))
+    lang = lang.astype(np.min_scalar_type(len(contexts)))
+    return {"keys": keys, "share": share.astype(np.float32), "contexts": contexts, "weight": weight, "lang": lang, "pairs": counts.sum()}
+
 
+def word_probabilities(level: dict[str, np.ndarray]) -> np.ndarray:
+    """Of each word by itself, then of an unseen word in each language and in any other."""
+    unseen = np.append(level["weight"], 1.0) / (len(level["keys"]) + 1)
+    return np.concatenate([level["share"] + unseen[level["lang"]], unseen])
 
-def ngram_weights(tables: list[tuple[DataFrame, DataFrame]], unseen: float) -> DataFrame:
-    """(key, weight): what each n-gram of two or more words adds to a text's log probability.
 
-    That is its gain over the next shorter n-gram and, where a word follows, its weight
-    as a context.  Odd keys are for the end of a text, where none does; see :func:`_text_rows`.
+class Words:
+    """Numbers and probabilities of a model's words.
+
+    Behind the words come, for each language and for all that the model doesn't know,
+    a number for its unseen words, and then one for the start of its texts.
     """
-    weights = []
-    for n, (shares, _) in enumerate(tables):
-        rows, below = (shares.join(shorter, F.col("shorter") == F.col("s")), F.col("p")) if n else (shares, F.lit(unseen))
-        p = F.col("share") + F.col("weight") * below
-        rows = rows.select("key", p.alias("q"), F.log(p / (F.col("weight") * below)).alias("gain"))
-        shorter = rows.select(F.col("key").alias("s"), F.col("q").alias("p"))
-        even = F.col("key").bitwiseAND(F.lit(-2))
-        if n and n + 1 < len(tables):
-            follow = tables[n + 1][1].select("k", F.log("weight").alias("back_off"))
-            both = rows.join(follow, F.col("key") == F.col("k"), "left")
-            weights.append(both.select(even.alias("key"), (F.col("gain") + F.coalesce("back_off", F.lit(0.0))).alias("weight")))
-            weights.append(rows.select(even.bitwiseOR(F.lit(1)).alias("key"), F.col("gain").alias("weight")))
-        elif n:
-            weights.append(rows.select(even.alias("key"), F.col("gain").alias("weight")))
-    return reduce(DataFrame.unionByName, weights)
 
+    def __init__(self, level: dict[str, np.ndarray]):
+        self._words, self._langs = Lookup(level["keys"]), Lookup(level["contexts"])
+        self.size, self._unknown = len(level["keys"]), len(level["contexts"])
+        self.p = word_probabilities(level)
+
+    def trigrams(self, texts, langs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The word numbers of the trigram that ends at each word, where texts start, and which middle words are known."""
+        keys, at = ngram_keys(texts, langs, 1)
+        counts = np.diff(at)
+        lang = self._langs.find(np.array([hash_of(x) for x in langs], np.uint64))
+        lang = np.repeat(np.where(lang >= 0, lang, self._unknown), counts)
+        row = self._words.find(keys[0])
+        word = np.where(row >= 0, row, self.size + lang).astype(np.uint32)
+        start = (self.size + self._unknown + 1 + lang).astype(np.uint32)
+        place = np.arange(len(word)) - np.repeat(at[:-1], counts)
+        before = [np.where(place >= k, np.roll(word, k), start) for k in (2, 1)]
+        known = (before[1] < self.size) | ((place == 0) & (lang < self._unknown))
+        return np.stack([*before, word]), at, known
+
+
+class Trigrams(NamedTuple):
+    """A model of trusted text: its words, its trigrams packed by middle word, and the discounts for pairs and trigrams."""
+
+    level: dict[str, np.ndarray]
+    packed: DataFrame
+    groups: int
+    discounts: list[list[float]]
+
+
+PACKED = "part int, grams binary, texts binary, sizes binary"
+
+
+def _packed_trigrams(shared, groups: int):
+    """Rows of trigrams whose middle words belong to one group; ``texts`` and ``sizes`` tell whose they are."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        words = Words(shared.value)
+        for b in batches:
+            for group in text_groups(b["text"], PART_CHARS):
+                texts = b.iloc[group]
+                grams, at, known = words.trigrams(texts["text"].tolist(), texts["lang"].tolist())
+                text = np.repeat(texts["text_key"].to_numpy(), np.diff(at))[known]
+                part = (mixed(grams[1, known].astype(np.uint64)) % np.uint64(groups)).astype(np.uint16)
+                order = np.argsort(part, kind="stable")
+                grams, text, part = grams[:, known][:, order], text[order], part[order]
+                runs = np.flatnonzero(np.append(True, (np.diff(part) != 0) | (np.diff(text) != 0))[: len(part)])
+                sizes = np.diff(runs, append=len(part)).astype(np.uint32)
+                parts, first = np.unique(part, return_index=True)
+                ends = np.append(first[1:], len(part))
+                spans = list(zip(first, ends, np.searchsorted(runs, first), np.searchsorted(runs, ends)))
+                yield pd.DataFrame(
+                    {
+                        "part": parts.astype(np.int32),
+                        "grams": [_compressed(grams[:, i:j]) for i, j, _, _ in spans],
+                        "texts": [text[runs[k:m]].tobytes() for _, _, k, m in spans],
+                        "sizes": [sizes[k:m].tobytes() for _, _, k, m in spans],
+                    }
+                )
+
+    return rows
+
+
+def _compressed(grams: np.ndarray) -> bytes:
+    """Word numbers with their bytes of equal weight together, as they compress better so."""
+    return pa.compress(np.ascontiguousarray(grams).view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(grams: bytes, sizes: bytes) -> np.ndarray:
+    size = 12 * int(np.frombuffer(sizes, np.uint32).sum())
+    data = np.frombuffer(pa.decompress(grams, size, codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(data.reshape(4, -1).T).view(np.uint32).reshape(3, -1).astype(np.uint64)
+
+
+def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A key for two word numbers, spread as :class:`Lookup` needs it."""
+    return mixed(first << np.uint64(32) | second)
 
-def _discount(c: Column, times: dict[int, int]) -> Column:
-    """Modified Kneser-Ney discounts for counts of 1, 2 and from 3 on."""
-    n = [max(times.get(k, 0), 1) for k in range(1, 5)]
-    y = n[0] / (n[0] + 2 * n[1])
-    d = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), k - 0.05) for k in (1, 2, 3)]
-    return F.when(c == 1, d[0]).when(c == 2, d[1]).otherwise(d[2])
+
+def _trigram_keys(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
+    return mixed(_pair(b, c) + a)
+
+
+def _counted(packed: pd.DataFrame) -> tuple[np.ndarray, ...]:
+    """Keys, first pairs and counts of the different trigrams; keys, first words and counts of the pairs that end them."""
+    grams = np.concatenate([np.empty((3, 0), np.uint64), *map(_unpacked, packed["grams"], packed["sizes"])], axis=1)
+    keys, first, counts = np.unique(_trigram_keys(*grams), return_index=True, return_counts=True)
+    a, b, c = grams[:, first]
+    pairs, first, follows = np.unique(_pair(b, c), return_index=True, return_counts=True)
+    return keys, _pair(a, b), counts, pairs, mixed(b[first]), follows
+
+
+def _count_times(packed: pd.DataFrame) -> pd.DataFrame:
+    _, _, counts, _, _, follows = _counted(packed)
+    times = [(n, c, t) for n, found in ((2, follows), (3, counts)) for c, t in _times(found).items()]
+    return pd.DataFrame(times, columns=["n", "c", "times"])
+
+
+def ngram_tables(docs: DataFrame) -> Trigrams:
+    """The model of ``docs`` (text, lang).
+
+    Trigrams count by occurrence, pairs and words by the different words they follow,
+    as Kneser and Ney have it.  Discounts for those seen once, twice and more often come
+    from how many there are of each.
+    """
+    with shuffles_removed(docs.sparkSession):
+        level = word_level(docs)
+        groups = min(max(32, int(level["pairs"]) // GROUP_PAIRS), 1 << 16)
+        shared = docs.sparkSession.sparkContext.broadcast(level)
+        packed = stored(docs.withColumn("text_key", F.lit(0).cast("long")).mapInPandas(_packed_trigrams(shared, groups), PACKED), "trigrams")
+        found = packed.groupBy("part").applyInPandas(_count_times, "n int, c int, times long").groupBy("n", "c").agg(F.sum("times").alias("times"))
+        times = {(r.n, r.c): r.times for r in found.collect()}
+    return Trigrams(level, packed, groups, [_discounts({c: t for (m, c), t in times.items() if m == n}) for n in (2, 3)])
 
 
 def bare_words(text: Column) -> Column:
@@ -191,7 +333,7 @@ def fit_words(docs: DataFrame) -> list[dict[str, np.ndarray]]:
     A word counts by the different words it follows, so one document that repeats a
     phrase over and over doesn't make its words frequent.
     """
-    return [_collected(*ngram_tables(docs.select(bare_words(F.col("text")).alias("text"), F.lit(None).cast("string").alias("lang")), 2)[0])]
+    return [word_level(docs.select(bare_words(F.col("text")).alias("text"), F.lit(None).cast("string").alias("lang")))]
 
 
 class Model:
@@ -202,7 +344,7 @@ class Model:
         self._unseen = unseen or 1 / (len(levels[0]["keys"]) + 1)
 
     @staticmethod
-    def _value(table: Lookup, values: np.ndarray, keys: np.ndarray, missing: float) -> np.ndarray:
+    def value(table: Lookup, values: np.ndarray, keys: np.ndarray, missing: float) -> np.ndarray:
         if not len(values):
             return np.full(len(keys), missing)
         row = table.find(keys)
@@ -215,7 +357,7 @@ class Model:
         p = np.full(len(keys[0]), self._unseen)
         for n, (grams, share, contexts, weight) in enumerate(self._levels):
             context = _context(keys[n - 1], at, langs) if n else lang
-            p = self._value(grams, share, keys[n], 0.0) + self._value(contexts, weight, context, 1.0) * p
+            p = self.value(grams, share, keys[n], 0.0) + self.value(contexts, weight, context, 1.0) * p
         return np.log(p), at
 
     def perplexities(self, texts, langs) -> np.ndarray:
@@ -238,27 +380,33 @@ def worst_words(ratio: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def _text_rows(order: int):
-    """(text_key, key) for every n-gram of two or more words; the last bit of ``key`` tells whether the text goes on."""
+def _looked_up(shared, discounts: list[list[float]]):
+    """(text_key, log_p): what the trigrams of one group add to each text's log probability."""
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            for group in text_groups(b["text"], PART_CHARS):
-                part = b.iloc[group]
-                keys, at = ngram_keys(part["text"].tolist(), part["lang"].tolist(), order)
-                text_key = np.repeat(part["text_key"].to_numpy(), np.diff(at))
-                last = np.zeros(len(text_key), np.uint64)
-                last[at[1:][np.diff(at) > 0] - 1] = 1
-                for n in range(2, order + 1):
-                    key = keys[n - 1] & ~np.uint64(1)
-                    yield pd.DataFrame({"text_key": text_key, "key": (key | last if n < order else key).view(np.int64)})
+    def look_up(trusted: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        p_word = word_probabilities(shared.value)
+        keys, contexts, counts, pairs, middles, follows = _counted(trusted)
+        contexts, context = np.unique(contexts, return_inverse=True)
+        share, weight = _shares(counts, context, discounts[1])
+        middles, middle = np.unique(middles, return_inverse=True)
+        pair_share, pair_weight = _shares(follows, middle, discounts[0])
+        keys, contexts, pairs, middles = map(Lookup, (keys, contexts, pairs, middles))
+        texts, sums = [np.empty(0, np.int64)], [np.empty(0)]
+        for row in asked.itertuples():
+            a, b, c = _unpacked(row.grams, row.sizes)
+            p = Model.value(pairs, pair_share, _pair(b, c), 0.0) + Model.value(middles, pair_weight, mixed(b), 1.0) * p_word[c]
+            p = Model.value(keys, share, _trigram_keys(a, b, c), 0.0) + Model.value(contexts, weight, _pair(a, b), 1.0) * p
+            sizes = np.frombuffer(row.sizes, np.uint32).astype(np.int64)
+            texts.append(np.frombuffer(row.texts, np.int64))
+            sums.append(np.add.reduceat(np.log(p), np.cumsum(sizes) - sizes))
+        return pd.DataFrame({"text_key": np.concatenate(texts), "log_p": np.concatenate(sums)})
 
-    return rows
+    return look_up
 
 
 def add_perplexity(
     docs: DataFrame,
-    tables: list[tuple[DataFrame, DataFrame]],
+    tables: Trigrams,
     words: list[dict[str, np.ndarray]],
     toxic: list[dict[str, np.ndarray]],
 ) -> DataFrame:
@@ -268,18 +416,21 @@ def add_perplexity(
     word's log ratio between ``toxic`` and ``words``, the models of single words; it is
     0 where no toxic document has any of the text's words.
     """
-    single = word_part(tables)
-    shared = docs.sparkSession.sparkContext.broadcast((single, words, toxic))
+    spark = docs.sparkSession
+    level = spark.sparkContext.broadcast(tables.level)
+    shared = spark.sparkContext.broadcast((words, toxic))
 
     @F.pandas_udf("words long, log_p double, toxic_ratio double")
     def score(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        single, words, toxic = shared.value
-        trusted, usual_words, toxic_words = Model(single), Model(words), Model(toxic, 1e-30)
+        words, toxic = shared.value
+        trusted, usual_words, toxic_words = Words(level.value), Model(words), Model(toxic, 1e-30)
         for texts, langs, bare in batches:
             texts, langs, bare = texts.tolist(), langs.tolist(), bare.tolist()
             parts = [np.empty((3, 0))]
             for group in text_groups(texts):
-                log_p, at = trusted.log_probabilities(texts[group], langs[group])
+                grams, at, known = trusted.trigrams(texts[group], langs[group])
+                # After an unknown word, a word's own probability is all there is.
+                log_p = np.where(known, 0.0, np.log(trusted.p[grams[2]]))
                 no_langs = [None] * len(bare[group])
                 (usual, bare_at), (other, _) = (m.log_probabilities(bare[group], no_langs) for m in (usual_words, toxic_words))
                 total = np.append(0.0, np.cumsum(log_p))
@@ -289,12 +440,17 @@ def add_perplexity(
 
     # Equal texts of one language have equal perplexities, so their sums may be taken together.
     text_key = F.xxhash64(F.coalesce("text", F.lit("")), F.coalesce("lang", F.lit("-")))
-    by_words = stored(
-        docs.withColumn("_s", score("text", "lang", bare_words(F.col("text")))).withColumn("_text_key", text_key).drop("text"), "words"
-    )
-    weights = stored(ngram_weights(tables, 1 / (len(single[0]["keys"]) + 1)), "weights")
-    rows = docs.select("text", "lang", text_key.alias("text_key")).mapInPandas(_text_rows(len(tables)), "text_key long, key long")
-    by_ngrams = rows.join(weights, "key").groupBy("text_key").agg(F.sum("weight").alias("_more"))
+    scored = docs.withColumn("_s", score("text", "lang", bare_words(F.col("text")))).withColumn("_text_key", text_key).drop("text")
+    asked = docs.select("text", "lang", text_key.alias("text_key"))
+    turns = []
+    with shuffles_removed(spark):
+        by_words = stored(scored, "words")
+        for turn in range(TURNS):
+            rows = asked.where(F.pmod("text_key", F.lit(TURNS)) == turn).mapInPandas(_packed_trigrams(level, tables.groups), PACKED)
+            found = tables.packed.groupBy("part").cogroup(rows.groupBy("part"))
+            sums = found.applyInPandas(_looked_up(level, tables.discounts), "text_key long, log_p double")
+            turns.append(stored(sums.groupBy("text_key").agg(F.sum("log_p").alias("_more")), "sums"))
+    by_ngrams = reduce(DataFrame.unionByName, turns)
     copies = by_words.groupBy(F.col("_text_key").alias("text_key")).agg(F.count(F.lit(1)).alias("_copies"))
     more = copies.join(by_ngrams, "text_key").select("text_key", (F.col("_more") / F.col("_copies")).alias("_more"))
     log_p = F.col("_s.log_p") + F.coalesce("_more", F.lit(0.0))

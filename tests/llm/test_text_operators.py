@@ -333,6 +333,12 @@ def test_joined_weights_give_the_perplexities_of_the_whole_model(spark):
         assert r.perplexity == pytest.approx(whole[r.doc_id], rel=1e-4) if r.perplexity else np.isnan(whole[r.doc_id])
 
 
+def test_trigrams_are_packed_in_a_few_bytes_a_word(spark):
+    docs = spark.createDataFrame([(chain(i, 400), "en") for i in range(50)], "text string, lang string")
+    packed = kneser_ney.ngram_tables(docs).packed
+    assert packed.selectExpr("sum(length(grams) + length(texts) + length(sizes))").first()[0] < 6 * 50 * 400
+
+
 def test_masked_network_learns_from_both_sides(spark):
     docs = spark.createDataFrame([(i, chain(i, 400)) for i in range(60)] + [(99, None)], "doc_id long, text string")
     counts = masked_lm.count_words(docs)
