@@ -164,7 +164,7 @@ def _shares(counts: np.ndarray, context: np.ndarray, discounts: list[float]) ->
     """The share of each n-gram in its context, given as a number, and what each context leaves to others."""
     off = np.array(discounts)[np.minimum(counts, 3) - 1]
     total = np.bincount(context, counts)
-    return (counts - off) / total[context], np.bincount(context, off) / total
+    return ((counts - off) / total[context]).astype(np.float32), (np.bincount(context, off) / total).astype(np.float32)
 
 
 def _word_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,7 +192,7 @@ def word_level(docs: DataFrame) -> dict[str, np.ndarray]:
     contexts, lang = np.unique(lang[order].view(np.uint64), return_inverse=True)
     share, weight = _shares(counts, lang, _discounts(_times(counts)))
     lang = lang.astype(np.min_scalar_type(len(contexts)))
-    return {"keys": keys, "share": share.astype(np.float32), "contexts": contexts, "weight": weight, "lang": lang, "pairs": counts.sum()}
+    return {"keys": keys, "share": share, "contexts": contexts, "weight": weight, "lang": lang, "pairs": counts.sum()}
 
 
 def word_probabilities(level: dict[str, np.ndarray]) -> np.ndarray:
